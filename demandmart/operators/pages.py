@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from demandmart.functions.text import code_points, resolve_text, url_slug
+from demandmart.operators.minhash import minhash_udf
 
 STATUS_LOADED, STATUS_EMPTY, STATUS_FAILED = "loaded", "empty", "failed"
 
@@ -89,7 +90,7 @@ def source_health(attempts: DataFrame, short_chars: int = 300) -> DataFrame:
     counts = attempts.groupBy("source_name").agg(
         F.count(F.lit(1)).alias("attempts"), F.count_if(loaded).alias("loaded"),
         F.count_if(st == STATUS_EMPTY).alias("empty"), F.count_if(st == STATUS_FAILED).alias("failed"),
-        F.count_if(loaded & (code_points(F.trim(F.col("content"), " \t\n\r\f\u000b")) < short_chars))
+        F.count_if(loaded & (code_points(F.trim(F.col("content"), F.lit(" \t\n\r\f\u000b"))) < short_chars))
         .alias("short_pages"),
     )
     lengths = attempts.where(loaded).select("source_name", code_points(F.col("content")).alias("_len"))
@@ -147,17 +148,20 @@ def corpus_index(history: DataFrame) -> DataFrame:
 TOKEN_PATTERN = "[\\p{L}\\p{Nd}]+"
 
 
-def shingles(text: Column, k: int = 5) -> Column:
-    """Distinct runs of ``k`` consecutive lower-cased letter/digit tokens (NULL below k tokens)."""
-    tokens = F.regexp_extract_all(F.lower(text), F.lit(TOKEN_PATTERN), 0)
-    n = F.size(tokens)
-    runs = F.transform(F.sequence(F.lit(1), n - F.lit(k - 1)),
-                       lambda i: F.array_join(F.slice(tokens, i, k), " "))
-    return F.when(n >= k, F.array_distinct(runs))
+def tokens(text: Column) -> Column:
+    """Maximal runs of Unicode letters or digits, lower-cased."""
+    return F.regexp_extract_all(F.lower(text), F.lit(TOKEN_PATTERN), 0)
+
 
+def shingles(token_col: str, k: int = 5) -> Column:
+    """Distinct runs of ``k`` consecutive tokens of an array column (NULL below k tokens).
 
-def _seeded_hash(seed: int):
-    return lambda x: F.xxhash64(x, F.lit(seed))
+    Takes a column name so the tokens are computed once per row, not once per shingle.
+    """
+    t = F.col(token_col)
+    n = F.size(t)
+    runs = F.transform(F.sequence(F.lit(1), n - F.lit(k - 1)), lambda i: F.array_join(F.slice(t, i, k), " "))
+    return F.when(n >= k, F.array_distinct(runs))
 
 
 def near_duplicate_pages(history: DataFrame, k: int = 5, bands: int = 16, rows: int = 6,
@@ -167,17 +171,20 @@ def near_duplicate_pages(history: DataFrame, k: int = 5, bands: int = 16, rows:
 
     Pages with identical shingle sets are first collapsed into one representative, so
     mirrored and generic pages do not flood the buckets.  Representatives get a MinHash
-    signature of ``bands * rows`` values; pages sharing a band are candidates (with 16 bands
+    signature of ``bands * rows`` values (:func:`minhash_udf`); pages sharing a band are
+    candidates (with 16 bands
     of 6 rows a pair at 0.9 is missed with probability below 1e-5), and every candidate's
     similarity is computed exactly from the shingle sets.
     """
     latest = history.groupBy("url").agg(F.max(F.struct("scraped_at", "content")).alias("_l"))
-    pages = latest.select("url", shingles(F.col("_l.content"), k).alias("sh")).where(F.col("sh").isNotNull())
+    tokenized = latest.select("url", tokens(F.col("_l.content")).alias("_t"))
+    # Filter on the token count, never on the shingle column: a filter on it would be
+    # pushed below the projection and repeat the tokenisation inside the shingle lambda.
+    pages = tokenized.where(F.size("_t") >= k).select("url", shingles("_t", k).alias("sh"))
     pages = pages.withColumn("set_id", F.xxhash64(F.array_sort("sh")))
     groups = pages.groupBy("set_id").agg(F.min("url").alias("rep"), F.first("sh").alias("sh"))
-    hashed = groups.select("set_id", "sh", F.transform("sh", lambda s: F.xxhash64(s)).alias("_h"))
-    sig = F.array(*[F.array_min(F.transform("_h", _seeded_hash(i))) for i in range(bands * rows)])
-    signed = hashed.select("set_id", sig.alias("_sig"))
+    hashed = groups.select("set_id", F.transform("sh", lambda s: F.xxhash64(s)).alias("_h"))
+    signed = hashed.select("set_id", minhash_udf(bands * rows)(F.col("_h")).alias("_sig"))
     band_keys = signed.select(
         "set_id",
         F.posexplode(F.array(*[F.xxhash64(F.slice("_sig", b * rows + 1, rows)) for b in range(bands)])).alias("band", "bucket"),
@@ -237,4 +244,4 @@ def html_to_markdown(html: Column) -> Column:
         x = F.replace(x, F.lit(ent), F.lit(ch))
     x = F.regexp_replace(x, "[ \\t]+\n", "\n")
     x = F.regexp_replace(x, "\n{3,}", "\n\n")
-    return F.trim(x, " \n\t\r")
+    return F.trim(x, F.lit(" \n\t\r"))
