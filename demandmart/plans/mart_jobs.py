@@ -114,3 +114,19 @@ def demand_volatility_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def peak_month_by_year_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.peak_month_by_year(_sales(spark, data_dir, True))
+
+
+INCREMENTAL_CUTOFF = "2026-01-01 00:00:00"
+
+
+def incremental_mart_refresh_job(spark: SparkSession, data_dir: str, root: str | None = None,
+                                 cutoff: str = INCREMENTAL_CUTOFF) -> DataFrame:
+    """Build the mart from loads before ``cutoff``, then apply the later loads
+    incrementally; returns the fact, equal to a full rebuild over every load."""
+    from demandmart.plans.incremental import apply_loads, read_fact
+
+    root = root or new_work_folder(spark, "incremental_mart")
+    raw = raw_series(spark, data_dir)
+    apply_loads(spark, raw.where(F.col("_loaded_at") < F.lit(cutoff).cast("timestamp_ntz")), root)
+    apply_loads(spark, raw, root)
+    return read_fact(spark, root)
