@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from demandmart.operators.staging import RAW_COLUMNS, RECORD_KEY, current_records
+from demandmart.schemas import RAW_SERIES
 from demandmart.plans.common import raw_series
 from demandmart.session import new_work_folder
 from demandmart.sources.api import decode_errors, decode_payloads
@@ -39,7 +40,7 @@ def load_series_snapshot_job(spark: SparkSession, data_dir: str, root: str | Non
     snapshot_version, rows = overwrite_snapshot(decode_payloads(payloads), f"{root}/raw_series", "raw series snapshot")
     report = spark.createDataFrame([(snapshot_version, rows, rows)], "version string, records_fetched long, rows_loaded long")
     report.coalesce(1).write.mode("append").parquet(f"{root}/load_reports")
-    return read_current(spark, f"{root}/raw_series")
+    return read_current(spark, f"{root}/raw_series", schema=RAW_SERIES)
 
 
 def merge_records_with_report(target: DataFrame, source: DataFrame) -> DataFrame:
@@ -68,17 +69,16 @@ def merge_payloads_into_series_job(spark: SparkSession, data_dir: str, root: str
     target = current_records(raw_series(spark, data_dir))
     source = decode_payloads(scan_table(spark, data_dir, "api_payloads"))
     merged = merge_records_with_report(target, source)
-    obs = Observation("merge")
-    counted = merged.observe(
-        obs, F.count_if(F.col("outcome") == "inserted").alias("inserted"),
-        F.count_if(F.col("outcome") == "updated").alias("updated"),
-        F.count_if(F.col("outcome") == "unchanged").alias("unchanged"),
-    )
     version = new_version_name()
-    write_version(counted.select(*RAW_COLUMNS), f"{root}/raw_series", version)
-    counts = obs.get
+    # Each stored row keeps the outcome of the merge that produced it; readers of the
+    # table read it with the raw series schema and never see that column.
+    path = write_version(merged.select(*RAW_COLUMNS, "outcome"), f"{root}/raw_series", version)
+    outcome = F.col("outcome")
+    counts = spark.read.parquet(path).agg(
+        F.count_if(outcome == "inserted").alias("inserted"), F.count_if(outcome == "updated").alias("updated"),
+        F.count_if(outcome == "unchanged").alias("unchanged")).first()
     commit_version(spark, f"{root}/raw_series", version)
     spark.createDataFrame([(version, counts["inserted"], counts["updated"], counts["unchanged"])],
                           "version string, inserted long, updated long, unchanged long") \
         .coalesce(1).write.mode("append").parquet(f"{root}/merge_reports")
-    return read_current(spark, f"{root}/raw_series")
+    return read_current(spark, f"{root}/raw_series", schema=RAW_SERIES)

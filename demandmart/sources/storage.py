@@ -14,7 +14,7 @@ import uuid
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from demandmart.functions.text import url_slug, utf8_bytes
@@ -75,14 +75,13 @@ def read_current(spark: SparkSession, root: str, table: str | None = None, schem
 def overwrite_snapshot(df: DataFrame, root: str, name: str = "snapshot") -> tuple[str, int]:
     """Replace a snapshot table in one visible switch and return (version, rows written).
 
-    Rows are counted while they are written.  An empty result is refused: the new version
-    is never committed and the previous snapshot stays current.
+    Rows are counted from the written files (a footer-only read).  An empty result is
+    refused: the new version is never committed and the previous snapshot stays current.
     """
     spark = df.sparkSession
     version = new_version_name()
-    obs = Observation(f"{name}_{version}")
-    write_version(df.observe(obs, F.count(F.lit(1)).alias("rows")), root, version)
-    rows = int(obs.get["rows"])
+    path = write_version(df, root, version)
+    rows = spark.read.parquet(path).count()
     if rows <= 0:
         raise ValueError(f"refusing to publish an empty {name}; the previous version stays current")
     commit_version(spark, root, version)
