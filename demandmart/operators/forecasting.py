@@ -79,7 +79,8 @@ def seasonal_naive(fact: DataFrame, series: Sequence[str] = SERIES, horizon: int
     vals = monthly_values(fact, keys, history_end)
     stats = vals.groupBy(*keys).agg(F.max("idx").alias("last_idx"), F.sum("n_values").alias("n")).where(
         F.col("n") >= min_values)
-    targets = stats.select(*keys, (F.col("last_idx") + F.explode(F.sequence(F.lit(1), F.lit(horizon)))).alias("idx"))
+    targets = stats.select(*keys, "last_idx", F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("h")).select(
+        *keys, (F.col("last_idx") + F.col("h")).alias("idx"))
     base = vals.select(*keys, (F.col("idx") + 12).alias("idx"), F.col("v").alias("forecast"))
     return targets.join(base, keys + ["idx"]).select(*keys, index_to_period(F.col("idx")).alias("period"), "forecast")
 
