@@ -164,25 +164,30 @@ def shingles(token_col: str, k: int = 5) -> Column:
     return F.when(n >= k, F.array_distinct(runs))
 
 
-def near_duplicate_pages(history: DataFrame, k: int = 5, bands: int = 16, rows: int = 6,
-                         min_similarity: float = 0.8) -> DataFrame:
-    """Pairs of different URLs whose latest contents have shingle-set Jaccard similarity of at
-    least ``min_similarity``, with the exact similarity.
-
-    Pages with identical shingle sets are first collapsed into one representative, so
-    mirrored and generic pages do not flood the buckets.  Representatives get a MinHash
-    signature of ``bands * rows`` values (:func:`minhash_udf`); pages sharing a band are
-    candidates (with 16 bands
-    of 6 rows a pair at 0.9 is missed with probability below 1e-5), and every candidate's
-    similarity is computed exactly from the shingle sets.
-    """
+def page_shingles(history: DataFrame, k: int = 5) -> DataFrame:
+    """(url, sh, set_id): the shingle set of each URL's latest content (ties to the greatest
+    content) and a hash identifying identical sets; pages with fewer than ``k`` tokens are
+    left out."""
     latest = history.groupBy("url").agg(F.max(F.struct("scraped_at", "content")).alias("_l"))
     tokenized = latest.select("url", tokens(F.col("_l.content")).alias("_t"))
     # Filter on the token count, never on the shingle column: a filter on it would be
     # pushed below the projection and repeat the tokenisation inside the shingle lambda.
     pages = tokenized.where(F.size("_t") >= k).select("url", shingles("_t", k).alias("sh"))
-    pages = pages.withColumn("set_id", F.xxhash64(F.array_sort("sh")))
-    groups = pages.groupBy("set_id").agg(F.min("url").alias("rep"), F.first("sh").alias("sh"))
+    return pages.withColumn("set_id", F.xxhash64(F.array_sort("sh")))
+
+
+def near_duplicate_pairs(pages: DataFrame, bands: int = 16, rows: int = 6, min_similarity: float = 0.8) -> DataFrame:
+    """Pairs of URLs from :func:`page_shingles` rows with Jaccard similarity of at least
+    ``min_similarity`` and the exact similarity.
+
+    Pages with identical shingle sets are collapsed into one representative, so mirrored
+    and generic pages do not flood the buckets.  Representatives get a MinHash signature
+    of ``bands * rows`` values (:func:`minhash_udf`); pages sharing a band are candidates
+    (with 16 bands of 6 rows a pair at 0.9 is missed with probability below 1e-5), and
+    every candidate's similarity is computed exactly from the shingle sets.  URL pairs
+    within one identical set have similarity 1.
+    """
+    groups = pages.groupBy("set_id").agg(F.first("sh").alias("sh"))
     hashed = groups.select("set_id", F.transform("sh", lambda s: F.xxhash64(s)).alias("_h"))
     signed = hashed.select("set_id", minhash_udf(bands * rows)(F.col("_h")).alias("_sig"))
     band_keys = signed.select(
@@ -199,17 +204,22 @@ def near_duplicate_pages(history: DataFrame, k: int = 5, bands: int = 16, rows:
     sim = inter / (F.size("sx") + F.size("sy") - inter)
     set_pairs = cand.join(sx, "x").join(sy, "y").select("x", "y", sim.alias("similarity")).where(
         F.col("similarity") >= min_similarity)
-    members = pages.select("set_id", "url")
-    ma = members.select(F.col("set_id").alias("x"), F.col("url").alias("ua"))
-    mb = members.select(F.col("set_id").alias("y"), F.col("url").alias("ub"))
+    ma = pages.select(F.col("set_id").alias("x"), F.col("url").alias("ua"))
+    mb = pages.select(F.col("set_id").alias("y"), F.col("url").alias("ub"))
     across = set_pairs.join(ma, "x").join(mb, "y").select("ua", "ub", "similarity")
-    within = (ma.join(members.select(F.col("set_id").alias("x"), F.col("url").alias("ub")), "x")
-              .where(F.col("ua") != F.col("ub")).select("ua", "ub", F.lit(1.0).alias("similarity")))
+    within = (ma.join(pages.select(F.col("set_id").alias("x"), F.col("url").alias("ub")), "x")
+              .where(F.col("ua") < F.col("ub")).select("ua", "ub", F.lit(1.0).alias("similarity")))
     both = across.unionByName(within)
     return both.select(F.least("ua", "ub").alias("url_a"), F.greatest("ua", "ub").alias("url_b"), "similarity").where(
         F.col("url_a") < F.col("url_b")).dropDuplicates(["url_a", "url_b"])
 
 
+def near_duplicate_pages(history: DataFrame, k: int = 5, bands: int = 16, rows: int = 6,
+                         min_similarity: float = 0.8) -> DataFrame:
+    """Near-duplicate URL pairs of the page history (see :func:`near_duplicate_pairs`)."""
+    return near_duplicate_pairs(page_shingles(history, k), bands, rows, min_similarity)
+
+
 # --- HTML to markdown --------------------------------------------------------------------
 
 # Named character references decoded after tags are removed (ampersand last).

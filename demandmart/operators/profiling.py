@@ -63,13 +63,20 @@ def growth_coverage(fact: DataFrame, staged: DataFrame) -> DataFrame:
 
 
 def recent_periods(fact: DataFrame, code: str = "448", measure: str = "SM", n: int = 5,
-                   by: Sequence[str] = ("region_code",)) -> DataFrame:
-    """The ``n`` latest rows of one category and measure per region (a top-n report)."""
-    w = Window.partitionBy(*by).orderBy(F.col("period").desc(), F.col("seasonally_adj").asc_nulls_first())
-    picked = (fact.where((F.col("category_code") == code) & (F.col("data_type_code") == measure))
-              .withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") <= n))
-    return picked.select(*by, "period", "seasonally_adj", "sales_millions", "month_over_month_pct",
-                         "year_over_year_pct")
+                   by: Sequence[str] = ("region_code",), series: Sequence[str] = SERIES) -> DataFrame:
+    """The ``n`` latest rows of one category and measure per region (a top-n report).
+
+    Every row of a region's top ``n`` is also in the top ``n`` of its own series, so the
+    top ``n`` is taken per series first (where growth is computed anyway) and only those
+    few rows are ranked per region; a large region never sorts all its rows in one task.
+    """
+    order = [F.col("period").desc(), F.col("seasonally_adj").asc_nulls_first()]
+    rows = fact.where((F.col("category_code") == code) & (F.col("data_type_code") == measure))
+    per_series = rows.withColumn("_rs", F.row_number().over(Window.partitionBy(*series).orderBy(*order)))
+    survivors = per_series.where(F.col("_rs") <= n)
+    ranked = survivors.withColumn("_rn", F.row_number().over(Window.partitionBy(*by).orderBy(*order)))
+    return ranked.where(F.col("_rn") <= n).select(*by, "period", "seasonally_adj", "sales_millions",
+                                                  "month_over_month_pct", "year_over_year_pct")
 
 
 def null_measure_rows(raw: DataFrame) -> DataFrame:

@@ -8,9 +8,19 @@ from pyspark.sql import functions as F
 from demandmart.operators.mart import fact_sales
 from demandmart.operators.seasonality import DEFAULT_CODES, DEFAULT_YEARS, sales_slice, with_calendar
 from demandmart.operators.staging import current_records, stage_series
+from demandmart.session import new_work_folder
 from demandmart.sources.tables import scan_table
 
 
+def materialize(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once as a Parquet table in a fresh folder under the shared folder and read
+    it back, so several consumers scan a stored table instead of each recomputing (and
+    reshuffling) its lineage; lost executors never lose it."""
+    path = new_work_folder(spark, name)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def raw_series(spark: SparkSession, data_dir: str) -> DataFrame:
     return scan_table(spark, data_dir, "raw_series")
 

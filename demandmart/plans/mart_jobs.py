@@ -9,7 +9,7 @@ from demandmart.operators import profiling
 from demandmart.operators.mart import REFERENCE_SERIES_KEYS, dim_category, dim_date, dim_region, fact_sales
 from demandmart.operators.quality import run_checks
 from demandmart.operators.staging import current_records, stage_series
-from demandmart.plans.common import mart_fact, raw_series, staged_current
+from demandmart.plans.common import mart_fact, materialize, raw_series, staged_current
 from demandmart.session import new_work_folder
 from demandmart.sources.storage import commit_version, new_version_name, read_current, write_version
 
@@ -50,7 +50,7 @@ def dim_category_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dimension_profile_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    staged = staged_current(spark, data_dir)
+    staged = materialize(spark, staged_current(spark, data_dir).select("period", "category_code"), "staged_keys")
     return profiling.dimension_profile({
         "dim_date": (dim_date(staged), "period"),
         "dim_category": (dim_category(staged), "category_code"),
@@ -58,18 +58,20 @@ def dimension_profile_job(spark: SparkSession, data_dir: str) -> DataFrame:
     })
 
 
-def quality_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The fourteen declared checks over the tables built from the landed series."""
-    staged = staged_current(spark, data_dir)
-    tables = {
-        "stg_series": staged, "dim_date": dim_date(staged), "dim_category": dim_category(staged),
-        "dim_region": dim_region(spark), "fact_sales": fact_sales(staged),
-    }
-    return run_checks(tables)
+def quality_report_job(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """The fourteen declared checks over the tables built from the landed series.
+
+    The mart is built once into a new version (staging written first, the dimensions and
+    the fact read from it), and the checks run on the written tables, so the landed series
+    is scanned and reduced to current records once, not once per check.
+    """
+    root = root or new_work_folder(spark, "quality")
+    build_mart_version(spark, raw_series(spark, data_dir), root)
+    return read_current(spark, root, "checks")
 
 
 def growth_coverage_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    staged = staged_current(spark, data_dir)
+    staged = materialize(spark, staged_current(spark, data_dir), "staged")
     return profiling.growth_coverage(fact_sales(staged), staged)
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from demandmart.functions.text import url_slug
 from demandmart.operators import pages as P
+from demandmart.plans.common import materialize
 from demandmart.session import new_work_folder
 from demandmart.sources.storage import append_history, export_markdown
 from demandmart.sources.tables import scan_table
@@ -99,5 +100,7 @@ def corpus_index_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def near_duplicate_pages_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return P.near_duplicate_pages(scan_table(spark, data_dir, "raw_pages"))
+    """Near-duplicate URL pairs; the shingle sets are stored once and feed every later step."""
+    shingled = materialize(spark, P.page_shingles(scan_table(spark, data_dir, "raw_pages")), "page_shingles")
+    return P.near_duplicate_pairs(shingled)
 
