@@ -28,3 +28,14 @@ def run_query(spark: SparkSession, sql: str, args: dict | None = None) -> DataFr
     """SQL over published views with bound parameters (lists bind as arrays:
     ``array_contains(:codes, category_code)``)."""
     return spark.sql(sql, args=args or {})
+
+
+def ensure_table(spark: SparkSession, name: str, schema: StructType, location: str | None = None) -> DataFrame:
+    """Create the namespace and a Parquet catalog table if they are missing; an existing
+    table and its rows are left as they are."""
+    if "." in name:
+        spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {name.rsplit('.', 1)[0]}")
+    cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
+    where = f" LOCATION '{location}'" if location else ""
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({cols}) USING parquet{where}")
+    return spark.table(name)
