@@ -141,8 +141,8 @@ def export_markdown(pages: DataFrame, directory: str) -> DataFrame:
     and return the manifest ``(file_name, url, n_bytes)``.
 
     Files are written by the tasks themselves to the shared folder; a retried task writes
-    the same bytes again, so reruns leave the same files.  The returned manifest is read
-    back from a stored copy, so it never triggers a second export.
+    the same bytes again, so reruns leave the same files.  The manifest is lazy: every
+    evaluation exports again, so store it once (as the jobs do) before reading it twice.
     """
     winners = latest_per_slug(pages).select(
         F.concat("slug", F.lit(".md")).alias("file_name"), "url", "content"
