@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from demandmart.functions.text import ZERO_TOKENS, parse_measure
@@ -23,18 +23,18 @@ STAGED_COLUMNS = ("period", "geo_level", "category_code", "data_type_code", "sea
 
 
 def latest_per_key(df: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """One row per ``key`` (NULL equal to NULL): the row greatest in ``order``, NULL lowest.
+    """One row per ``key`` (NULL equal to NULL): the row greatest in ``order``, NULL lowest,
+    remaining columns breaking ties so identical winners collapse to one.
 
-    Implemented as a max over a struct, a plain aggregate with a partial (map-side) step, so
-    a hot key is reduced inside each task before the shuffle instead of being gathered whole.
-    ``order`` should end with every non-key column so identical winners collapse to one.
+    ``row_number() == 1`` over the key: Spark inserts a partial group limit before the
+    shuffle, so every task keeps at most one row per key and a hot key is reduced where it
+    lands instead of being gathered whole (measured faster than a max over a struct, which
+    needs a sort-based aggregate).
     """
     others = [c for c in df.columns if c not in key]
     rank = list(order) + [c for c in others if c not in order]
-    winner = F.max(F.struct(*[F.col(c) for c in rank])).alias("_w")
-    out = df.groupBy(*key).agg(winner)
-    return out.select(*[(F.col(f"_w.{c}") if c in others else F.col(c)).alias(c) for c in df.columns
-                        if c in others or c in key])
+    w = Window.partitionBy(*key).orderBy(*[F.col(c).desc_nulls_last() for c in rank])
+    return df.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
 
 
 def current_records(raw: DataFrame, key: Sequence[str] = RECORD_KEY) -> DataFrame:
