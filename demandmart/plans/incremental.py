@@ -61,41 +61,50 @@ def _read_buckets(spark: SparkSession, paths: list[str], schema) -> DataFrame:
     return spark.read.schema(schema).parquet(*paths)
 
 
-def apply_loads(spark: SparkSession, raw: DataFrame, root: str, n_buckets: int = DEFAULT_BUCKETS) -> str | None:
-    """Apply every raw row loaded after the last applied load; returns the new version, or
-    None when there was nothing new."""
+def merge_rows(spark: SparkSession, new_rows: DataFrame, root: str, version: str, n_buckets: int = DEFAULT_BUCKETS,
+               build_fact: bool = True) -> str | None:
+    """Merge raw rows into the bucketed current records (and fact) under ``root`` as
+    ``version``; only buckets holding a new row are rewritten.  Returns the version, or
+    None when there were no rows.  The merge keeps the latest load per record key, so it
+    is idempotent and independent of the order rows arrive in."""
     prev_version = current_version(spark, root)
     manifest, last_loaded, buckets = _manifest(spark, root, prev_version)
     n_buckets = buckets if prev_version else n_buckets
-    new_rows = raw.select(*RAW_COLUMNS)
-    if last_loaded is not None:
-        new_rows = new_rows.where(F.col("_loaded_at") > F.lit(last_loaded))
-    new_rows = new_rows.withColumn("_bucket", series_bucket(n_buckets))
-    summary = new_rows.agg(F.max("_loaded_at").alias("hi"), F.collect_set("_bucket").alias("b")).first()
+    rows = new_rows.select(*RAW_COLUMNS).withColumn("_bucket", series_bucket(n_buckets))
+    summary = rows.agg(F.max("_loaded_at").alias("hi"), F.collect_set("_bucket").alias("b")).first()
     if summary["hi"] is None:
         return None
     affected = sorted(summary["b"])
-    version = new_version_name()
     base = f"{root}/{version}"
     old_current = _read_buckets(spark, [manifest[("current", b)] for b in affected if ("current", b) in manifest], RAW_SERIES)
-    merged = current_records(old_current.unionByName(new_rows.drop("_bucket")))
-    merged = merged.withColumn("_bucket", series_bucket(n_buckets))
-    merged.write.partitionBy("_bucket").parquet(f"{base}/current")
-    current = spark.read.parquet(f"{base}/current")
-    fact = fact_sales(stage_series(current.select(*RAW_COLUMNS))).withColumn("_bucket", _fact_bucket(n_buckets))
-    fact.write.partitionBy("_bucket").parquet(f"{base}/fact")
+    merged = current_records(old_current.unionByName(rows.drop("_bucket")))
+    merged.withColumn("_bucket", series_bucket(n_buckets)).write.mode("overwrite").partitionBy("_bucket").parquet(
+        f"{base}/current")
     new_paths = {("current", b): p for b, p in _bucket_folders(spark, f"{base}/current").items()}
-    new_paths.update({("fact", b): p for b, p in _bucket_folders(spark, f"{base}/fact").items()})
+    if build_fact:
+        current = spark.read.parquet(f"{base}/current").select(*RAW_COLUMNS)
+        fact = fact_sales(stage_series(current)).withColumn("_bucket", _fact_bucket(n_buckets))
+        fact.write.mode("overwrite").partitionBy("_bucket").parquet(f"{base}/fact")
+        new_paths.update({("fact", b): p for b, p in _bucket_folders(spark, f"{base}/fact").items()})
     out = {k: v for k, v in manifest.items() if k[1] not in set(affected)}
     out.update(new_paths)
     spark.createDataFrame([(t, b, p) for (t, b), p in sorted(out.items())], "table string, bucket int, path string") \
-        .coalesce(1).write.parquet(f"{base}/_manifest")
-    spark.createDataFrame([(summary["hi"], n_buckets)], "last_loaded_at timestamp_ntz, buckets int") \
-        .coalesce(1).write.parquet(f"{base}/_meta")
+        .coalesce(1).write.mode("overwrite").parquet(f"{base}/_manifest")
+    hi = summary["hi"] if last_loaded is None else max(summary["hi"], last_loaded)
+    spark.createDataFrame([(hi, n_buckets)], "last_loaded_at timestamp_ntz, buckets int") \
+        .coalesce(1).write.mode("overwrite").parquet(f"{base}/_meta")
     commit_version(spark, root, version)
     return version
 
 
+def apply_loads(spark: SparkSession, raw: DataFrame, root: str, n_buckets: int = DEFAULT_BUCKETS) -> str | None:
+    """Apply every raw row loaded after the last applied load; returns the new version, or
+    None when there was nothing new."""
+    _, last_loaded, _ = _manifest(spark, root, current_version(spark, root))
+    new_rows = raw if last_loaded is None else raw.where(F.col("_loaded_at") > F.lit(last_loaded))
+    return merge_rows(spark, new_rows, root, new_version_name(), n_buckets)
+
+
 def _fact_bucket(n_buckets: int) -> F.Column:
     return F.pmod(F.xxhash64(F.col("region_code"), F.col("category_code"), F.col("data_type_code"),
                              F.col("seasonally_adj")), F.lit(n_buckets)).cast("int")
@@ -107,5 +116,11 @@ def read_fact(spark: SparkSession, root: str) -> DataFrame:
     return _read_buckets(spark, paths, FACT_SALES).select(*FACT_COLUMNS)
 
 
+def read_current_records(spark: SparkSession, root: str) -> DataFrame:
+    manifest, _, _ = _manifest(spark, root, current_version(spark, root))
+    paths = [p for (t, _), p in sorted(manifest.items()) if t == "current"]
+    return _read_buckets(spark, paths, RAW_SERIES).select(*RAW_COLUMNS)
+
+
 def last_applied(spark: SparkSession, root: str):
     return _manifest(spark, root, current_version(spark, root))[1]

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,17 +19,26 @@ MART_TABLES = ("stg_series", "dim_date", "dim_category", "dim_region", "fact_sal
 FACT_SORT = ["region_code", "category_code", "data_type_code", "seasonally_adj", "period"]
 
 
-def build_mart_version(spark: SparkSession, raw: DataFrame, root: str) -> str:
+def build_mart_version(spark: SparkSession, raw: DataFrame, root: str, parallel_writes: int = 4) -> str:
     """Write staging, three dimensions and the fact as one new version under ``root``, run the
     fourteen checks on what was written and store their results, then switch readers to the
-    new version.  A failure before the switch leaves the previous version current."""
+    new version.  A failure before the switch leaves the previous version current.
+
+    Staging is written first (three tables are built from it); the dimensions and the fact
+    are independent, so their writes are submitted together as concurrent Spark jobs.
+    """
     version = new_version_name()
     staged_path = write_version(stage_series(current_records(raw)), root, version, "stg_series")
     staged = spark.read.parquet(staged_path)
-    write_version(dim_date(staged), root, version, "dim_date")
-    write_version(dim_category(staged), root, version, "dim_category")
-    write_version(dim_region(spark), root, version, "dim_region")
-    write_version(fact_sales(staged), root, version, "fact_sales", sort_by=FACT_SORT)
+    builds = [
+        lambda: write_version(dim_date(staged), root, version, "dim_date"),
+        lambda: write_version(dim_category(staged), root, version, "dim_category"),
+        lambda: write_version(dim_region(spark), root, version, "dim_region"),
+        lambda: write_version(fact_sales(staged), root, version, "fact_sales", sort_by=FACT_SORT),
+    ]
+    with ThreadPoolExecutor(max_workers=max(1, parallel_writes)) as pool:
+        for done in [pool.submit(b) for b in builds]:
+            done.result()
     written = {t: spark.read.parquet(f"{root}/{version}/{t}") for t in MART_TABLES}
     write_version(run_checks(written).coalesce(1), root, version, "checks")
     commit_version(spark, root, version)
