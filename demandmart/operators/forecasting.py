@@ -102,13 +102,20 @@ def backtest(fact: DataFrame, history_end: str, series: Sequence[str] = SERIES,
                    F.avg(ape("naive")).alias("naive_mape"))
 
 
+LEVEL_MEASURES = ("SM", "IM")
+
+
 def seasonal_adjustment(fact: DataFrame, series: Sequence[str] = ("region_code", "category_code", "data_type_code"),
-                        flag: str = "seasonally_adj") -> DataFrame:
-    """Seasonally adjusted values for unadjusted series that have no adjusted sibling."""
+                        flag: str = "seasonally_adj", only_unpublished: bool = True,
+                        measures: Sequence[str] = LEVEL_MEASURES) -> DataFrame:
+    """Seasonally adjusted values for unadjusted series of level measures (sales and
+    inventories; percent changes and ratios are signed or relative and are not adjusted
+    multiplicatively); by default only series without a published adjusted sibling."""
     keys = list(series)
-    adjusted_keys = fact.where(F.col(flag) == "yes").select(*keys).distinct()
-    unadjusted = fact.where(F.col(flag) == "no").join(adjusted_keys, [fact[k].eqNullSafe(adjusted_keys[k]) for k in keys],
-                                                      "left_anti")
+    unadjusted = fact.where((F.col(flag) == "no") & F.col("data_type_code").isin(*measures))
+    if only_unpublished:
+        adjusted_keys = fact.where(F.col(flag) == "yes").select(*keys).distinct()
+        unadjusted = unadjusted.join(adjusted_keys, [unadjusted[k].eqNullSafe(adjusted_keys[k]) for k in keys], "left_anti")
     vals = monthly_values(unadjusted, keys).where(F.col("v").isNotNull())
     w = Window.partitionBy(*keys).orderBy("idx")
     span = w.rangeBetween(-6, 6)
@@ -129,3 +136,22 @@ def seasonal_adjustment(fact: DataFrame, series: Sequence[str] = ("region_code",
     return out.select(*keys, index_to_period(F.col("idx")).alias("period"), F.col("v").alias("sales_millions"),
                       "seasonal_factor",
                       F.when(F.col("seasonal_factor") > 0, F.col("v") / F.col("seasonal_factor")).alias("adjusted_value"))
+
+
+def seasonal_adjustment_accuracy(fact: DataFrame, series: Sequence[str] = ("region_code", "category_code", "data_type_code"),
+                                 flag: str = "seasonally_adj") -> DataFrame:
+    """How close the derived adjustment comes to the published one: for series with both
+    flags, the mean absolute percentage gap between derived and published adjusted values,
+    next to the gap left by not adjusting at all, per measure type."""
+    keys = list(series)
+    derived = seasonal_adjustment(fact, keys, flag, only_unpublished=False).where(F.col("adjusted_value").isNotNull())
+    # published adjusted values are compared only where they exist as positive levels
+    published = monthly_values(fact.where(F.col(flag) == "yes"), keys).where(F.col("v") > 0).select(
+        *keys, index_to_period(F.col("idx")).alias("period"), F.col("v").alias("published"))
+    pts = derived.join(published, keys + ["period"])
+    def gap(c: str):
+        return F.abs(F.col(c) - F.col("published")) / F.col("published")
+
+    return pts.groupBy("data_type_code").agg(
+        F.count(F.lit(1)).alias("points"), F.avg(gap("adjusted_value")).alias("adjusted_mape"),
+        F.avg(gap("sales_millions")).alias("unadjusted_mape"))

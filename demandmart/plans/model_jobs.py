@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from demandmart.operators.classifier import score_pages, train_not_found_model
-from demandmart.operators.forecasting import seasonal_adjustment, seasonal_forecast
+from demandmart.operators.forecasting import backtest, seasonal_adjustment, seasonal_adjustment_accuracy, seasonal_forecast
 from demandmart.operators.inventory import inventory_to_sales_check, stock_risk_signals
 from demandmart.operators.pages import STATUS_LOADED, classify_attempts
 from demandmart.plans.common import mart_fact
@@ -45,3 +45,19 @@ def inventory_to_sales_check_job(spark: SparkSession, data_dir: str) -> DataFram
 
 def stock_risk_signals_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return stock_risk_signals(mart_fact(spark, data_dir))
+
+
+FORECAST_BACKTEST_END = "2025-03"
+
+
+def forecast_backtest_job(spark: SparkSession, data_dir: str, history_end: str = FORECAST_BACKTEST_END) -> DataFrame:
+    """Held-out accuracy of the demand forecast: refit on months up to ``history_end``,
+    forecast the next twelve and compare with seasonal naive on the same points."""
+    fact = mart_fact(spark, data_dir).where((F.col("data_type_code") == "SM") & (F.col("seasonally_adj") == "no"))
+    return backtest(fact, history_end).select(F.lit(history_end).alias("history_end"), "points", "mape", "naive_mape",
+                                              (F.col("mape") <= F.col("naive_mape")).alias("beats_naive"))
+
+
+def seasonal_adjustment_accuracy_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Derived against published seasonal adjustment, per measure type."""
+    return seasonal_adjustment_accuracy(mart_fact(spark, data_dir))

@@ -76,3 +76,21 @@ def test_stock_risk_flags_planted_overstock(spark):
 
 def test_not_found_classifier_cross_validation(spark, data_dirs):
     assert cross_validated_agreement(labelled_pages(spark, data_dirs["sf0.01"])) >= 0.9
+
+
+def test_adjustment_accuracy_against_true_trend(spark):
+    from demandmart.operators.forecasting import seasonal_adjustment_accuracy
+
+    pattern = [0.8, 0.85, 0.95, 1.0, 1.05, 1.0, 0.98, 1.02, 0.97, 1.05, 1.2, 1.13]
+    rows = []
+    for i in range(48):
+        period = f"{2020 + i // 12}-{i % 12 + 1:02d}"
+        trend = 1000 * (1.002 ** i)
+        # Made-up published series: the trend itself is the adjusted value.
+        rows.append((period, "R1", "448", "SM", "no", trend * pattern[i % 12], None, None))
+        rows.append((period, "R1", "448", "SM", "yes", trend, None, None))
+    fact = spark.createDataFrame(rows, "period string, region_code string, category_code string, data_type_code string, "
+                                       "seasonally_adj string, sales_millions double, month_over_month_pct double, "
+                                       "year_over_year_pct double")
+    r = seasonal_adjustment_accuracy(fact).first()
+    assert r["points"] == 48 and r["adjusted_mape"] < 0.01 < r["unadjusted_mape"]
