@@ -120,18 +120,33 @@ def pages_by_source(history: DataFrame) -> DataFrame:
     return history.groupBy("source_name").agg(F.count(F.lit(1)).alias("pages"), F.min("scraped_at").alias("first_scraped"))
 
 
-def content_change_history(scrapes: DataFrame) -> DataFrame:
+def content_change_history(scrapes: DataFrame, block: str = "day") -> DataFrame:
     """Per url: scrapes, distinct contents, content changes between consecutive scrapes
-    (by time, then content) and the first and last scrape time."""
-    w = Window.partitionBy("url").orderBy("scraped_at", "content")
-    prev = F.lag("content", 1).over(w)
-    flagged = scrapes.select("url", "content", "scraped_at",
-                             (prev.isNotNull() & (prev != F.col("content"))).cast("int").alias("_chg"))
-    return flagged.groupBy("url").agg(
-        F.count(F.lit(1)).alias("scrapes"), F.count_distinct("content").alias("distinct_contents"),
-        F.sum("_chg").cast("bigint").alias("changes"), F.min("scraped_at").alias("first_scraped"),
-        F.max("scraped_at").alias("last_scraped"),
+    (by time, then content) and the first and last scrape time.
+
+    Changes are counted in two levels so a URL with a huge history never sits in one task:
+    consecutive pairs inside each (url, ``block`` of scrape time) are compared with a window
+    over that block, and each block's first scrape is compared with the previous block's
+    last one through a window over one summary row per block.
+    """
+    blk = F.date_trunc(block, F.col("scraped_at")).alias("_blk")
+    rows = scrapes.select("url", "content", "scraped_at", blk)
+    inner_prev = F.lag("content", 1).over(Window.partitionBy("url", "_blk").orderBy("scraped_at", "content"))
+    flagged = rows.select("*", (inner_prev.isNotNull() & (inner_prev != F.col("content"))).cast("int").alias("_chg"))
+    blocks = flagged.groupBy("url", "_blk").agg(
+        F.count(F.lit(1)).alias("_n"), F.sum("_chg").alias("_inner"),
+        F.min(F.struct("scraped_at", "content")).alias("_first"), F.max(F.struct("scraped_at", "content")).alias("_last"),
+    )
+    prev_last = F.lag("_last", 1).over(Window.partitionBy("url").orderBy("_blk"))
+    joined = blocks.select("*", (prev_last.isNotNull() & (prev_last["content"] != F.col("_first.content")))
+                           .cast("int").alias("_edge"))
+    per_url = joined.groupBy("url").agg(
+        F.sum("_n").alias("scrapes"), (F.sum("_inner") + F.sum("_edge")).cast("bigint").alias("changes"),
+        F.min("_first.scraped_at").alias("first_scraped"), F.max("_last.scraped_at").alias("last_scraped"),
     )
+    distinct = scrapes.groupBy("url").agg(F.count_distinct("content").alias("distinct_contents"))
+    return per_url.join(distinct, "url").select("url", F.col("scrapes").cast("bigint").alias("scrapes"),
+                                                "distinct_contents", "changes", "first_scraped", "last_scraped")
 
 
 def corpus_index(history: DataFrame) -> DataFrame:

@@ -95,3 +95,13 @@ def test_url_mismatch_and_orphans(spark):
                                     "target_id long, url string, source_name string, added_at timestamp_ntz")
     got = {r["fetch_id"]: r["reason"] for r in P.orphan_fetch_results(results, targets).collect()}
     assert got == {2: "url_mismatch", 3: "missing_target"}
+
+
+def test_content_changes_across_blocks(spark):
+    day = dt.timedelta(days=1)
+    # Invented scrape history: A, B on day one, A on day two, A and C at the same time on day three.
+    rows = [("u", "A", T), ("u", "B", T + dt.timedelta(hours=1)), ("u", "A", T + day), ("u", "A", T + 2 * day),
+            ("u", "C", T + 2 * day), ("v", "X", T)]
+    hist = spark.createDataFrame(rows, "url string, content string, scraped_at timestamp_ntz")
+    got = {r["url"]: (r["scrapes"], r["distinct_contents"], r["changes"]) for r in P.content_change_history(hist).collect()}
+    assert got == {"u": (5, 3, 3), "v": (1, 1, 0)}
