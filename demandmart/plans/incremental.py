@@ -22,7 +22,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from demandmart.operators.mart import FACT_COLUMNS, fact_sales
+from demandmart.operators.mart import FACT_COLUMNS, SERIES_KEYS, fact_sales
 from demandmart.operators.staging import RAW_COLUMNS, current_records, stage_series
 from demandmart.schemas import FACT_SALES, RAW_SERIES
 from demandmart.sources.storage import _hadoop_path, commit_version, current_version, new_version_name
@@ -77,13 +77,17 @@ def merge_rows(spark: SparkSession, new_rows: DataFrame, root: str, version: str
     affected = sorted(summary["b"])
     base = f"{root}/{version}"
     old_current = _read_buckets(spark, [manifest[("current", b)] for b in affected if ("current", b) in manifest], RAW_SERIES)
+    # After current records a series holds at most one row per period, so buckets are
+    # balanced; one shuffle by bucket before each write gives one file per bucket.
     merged = current_records(old_current.unionByName(rows.drop("_bucket")))
-    merged.withColumn("_bucket", series_bucket(n_buckets)).write.mode("overwrite").partitionBy("_bucket").parquet(
-        f"{base}/current")
+    merged.withColumn("_bucket", series_bucket(n_buckets)).repartition(n_buckets, "_bucket").write.mode(
+        "overwrite").partitionBy("_bucket").parquet(f"{base}/current")
     new_paths = {("current", b): p for b, p in _bucket_folders(spark, f"{base}/current").items()}
     if build_fact:
         current = spark.read.parquet(f"{base}/current").select(*RAW_COLUMNS)
-        fact = fact_sales(stage_series(current)).withColumn("_bucket", _fact_bucket(n_buckets))
+        staged = stage_series(current).withColumn("_bucket", series_bucket(n_buckets)).repartition(n_buckets, "_bucket")
+        # The bucket leads the series key, so the growth window reuses the bucket exchange.
+        fact = fact_sales(staged, series_keys=("_bucket",) + tuple(SERIES_KEYS)).withColumn("_bucket", _fact_bucket(n_buckets))
         fact.write.mode("overwrite").partitionBy("_bucket").parquet(f"{base}/fact")
         new_paths.update({("fact", b): p for b, p in _bucket_folders(spark, f"{base}/fact").items()})
     out = {k: v for k, v in manifest.items() if k[1] not in set(affected)}
