@@ -7,7 +7,7 @@ from itertools import chain
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Retail category codes of the monthly retail trade survey and their published names.
+# Retail category codes of the monthly retail trade statistics and their published names.
 CATEGORY_LABELS: dict[str, str] = {
     "441": "Motor Vehicle and Parts Dealers",
     "442": "Furniture and Home Furnishings Stores",
