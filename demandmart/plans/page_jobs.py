@@ -9,7 +9,7 @@ from demandmart.functions.text import url_slug
 from demandmart.operators import pages as P
 from demandmart.plans.common import materialize
 from demandmart.session import new_work_folder
-from demandmart.sources.storage import append_history, export_markdown
+from demandmart.sources.storage import append_history, export_markdown, new_version_name
 from demandmart.sources.tables import scan_table
 
 ATTEMPT_COLUMNS = ("fetch_id", "run_id", "url", "source_name", "status", "content", "slug", "scraped_at")
@@ -23,15 +23,18 @@ def ingest_pages_job(spark: SparkSession, data_dir: str, root: str | None = None
     """Classify every fetch attempt, append loaded pages to the page history, export one
     markdown file per slug touched by this load, and store a per-run load report.
 
-    The classified attempts are stored once and read back, so the sinks never re-run the
-    classification.  History rows are appended before files are written; files are
-    exported for the slugs of this load, each from its winning history row.
+    The classified attempts of each run are stored once, in their own folder, and read
+    back, so the sinks never re-run the classification.  History rows are appended before files are written; files are
+    exported for the slugs of this load, each from its winning history row.  Running again
+    into the same ``root`` appends the pages again (the history is append-only) and
+    rewrites the same files.
     """
     root = root or new_work_folder(spark, "ingest")
     stamp = loaded_at or spark.range(1).select(F.localtimestamp().alias("t")).first()["t"]
     classified = attempts(spark, data_dir).select(*ATTEMPT_COLUMNS, "target_id")
-    classified.write.parquet(f"{root}/attempts")
-    stored = spark.read.parquet(f"{root}/attempts")
+    attempts_path = f"{root}/attempts/{new_version_name()}"
+    classified.write.parquet(attempts_path)
+    stored = spark.read.parquet(attempts_path)
     loaded = stored.where(F.col("status") == P.STATUS_LOADED)
     append_history(loaded.select("url", "source_name", "content", "scraped_at"), f"{root}/raw_pages", stamp)
     history = spark.read.parquet(f"{root}/raw_pages")
