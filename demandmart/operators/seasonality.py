@@ -102,6 +102,12 @@ def select_categories(dim_category: DataFrame, names: Sequence[str] = CLOTHING_N
     return both.withColumn("_best", best).where(F.col("_pri") == F.col("_best")).select("category_code", "category_name")
 
 
+def list_categories(dim_category: DataFrame) -> DataFrame:
+    """Category codes and names for a category picker, ordered by name (then code)."""
+    return dim_category.select("category_code", "category_name").orderBy(
+        F.col("category_name").asc_nulls_last(), "category_code")
+
+
 def monthly_stats(slice_df: DataFrame, by: Sequence[str] = (), value: str = "sales_millions",
                   month_col: str = "month") -> DataFrame:
     """Pre-aggregate per group and month: sum and count of non-NULL values, row count and

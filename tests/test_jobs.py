@@ -44,6 +44,7 @@ def test_default_categories_and_fallback(spark):
     assert sorted(r["category_code"] for r in S.select_categories(with_clothing).collect()) == ["448", "4481"]
     without = spark.createDataFrame([("b2", "B"), ("a1", "A"), ("a0", "A"), ("n", None)], "category_code string, category_name string")
     assert sorted(r["category_code"] for r in S.select_categories(without).collect()) == ["a0", "a1"]
+    assert [r["category_code"] for r in S.list_categories(without).collect()] == ["a0", "a1", "b2", "n"]
 
 
 def test_ingest_rerun_doubles_history_and_keeps_files(spark, data_dirs):
