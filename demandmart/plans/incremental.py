@@ -115,12 +115,14 @@ def _fact_bucket(n_buckets: int) -> F.Column:
 
 
 def read_fact(spark: SparkSession, root: str) -> DataFrame:
+    """The fact of the latest committed version (empty before the first one)."""
     manifest, _, _ = _manifest(spark, root, current_version(spark, root))
     paths = [p for (t, _), p in sorted(manifest.items()) if t == "fact"]
     return _read_buckets(spark, paths, FACT_SALES).select(*FACT_COLUMNS)
 
 
 def read_current_records(spark: SparkSession, root: str) -> DataFrame:
+    """The current records of the latest committed version (empty before the first one)."""
     manifest, _, _ = _manifest(spark, root, current_version(spark, root))
     paths = [p for (t, _), p in sorted(manifest.items()) if t == "current"]
     return _read_buckets(spark, paths, RAW_SERIES).select(*RAW_COLUMNS)

@@ -69,7 +69,7 @@ def adjustment_flag_overlap_job(spark: SparkSession, data_dir: str) -> DataFrame
     return profiling.adjustment_flag_overlap(stage_series(raw_series(spark, data_dir)))
 
 
-def approx_distinct_series_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_distinct_series_by_category_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.approx_distinct_series(raw_series(spark, data_dir))
 
 

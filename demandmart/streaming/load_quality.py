@@ -55,5 +55,11 @@ def start_load_quality(spark: SparkSession, source: str, root: str, checkpoint:
     return writer.start()
 
 
+QUALITY_SCHEMA = "load_date date, rows bigint, suppressed bigint, bad_period bigint, unreadable bigint"
+
+
 def read_load_quality(spark: SparkSession, root: str) -> DataFrame:
-    return read_current(spark, root).select(*QUALITY_COLUMNS)
+    """The published counts (empty before the first micro-batch)."""
+    if not committed_versions(spark, root):
+        return spark.createDataFrame([], QUALITY_SCHEMA)
+    return read_current(spark, root, schema=spark.createDataFrame([], QUALITY_SCHEMA).schema).select(*QUALITY_COLUMNS)

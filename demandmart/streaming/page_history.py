@@ -26,5 +26,9 @@ def start_page_history(spark: SparkSession, source: str, history: str, checkpoin
     return writer.start(history)
 
 
+HISTORY_SCHEMA = "fetch_id bigint, url string, source_name string, content string, scraped_at timestamp_ntz"
+
+
 def read_page_history(spark: SparkSession, history: str) -> DataFrame:
-    return spark.read.parquet(history).select(*HISTORY_COLUMNS)
+    """The appended history; the file sink's log lists committed files only."""
+    return spark.read.schema(HISTORY_SCHEMA).parquet(history).select(*HISTORY_COLUMNS)
