@@ -197,7 +197,10 @@ def month_pair_change(slice_df: DataFrame, from_month: int = 12, to_month: int =
 
 
 def season_uplift(slice_df: DataFrame, months: Sequence[int] = Q4_MONTHS, by: Sequence[str] = ()) -> DataFrame:
-    return seasonality_kpis(slice_df, by).select(*by, "overall_mean", "q4_uplift")
+    """Relative lift of the mean over ``months`` against the overall mean (the holiday
+    uplift for October to December)."""
+    k = kpis_from_monthly(monthly_stats(slice_df, by), by, months_q4=months)
+    return k.select(*by, "overall_mean", F.col("q4_uplift").alias("uplift"))
 
 
 def peak_trough(slice_df: DataFrame, by: Sequence[str] = ()) -> DataFrame:

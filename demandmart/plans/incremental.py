@@ -71,18 +71,28 @@ def merge_rows(spark: SparkSession, new_rows: DataFrame, root: str, version: str
     manifest, last_loaded, buckets = _manifest(spark, root, prev_version)
     n_buckets = buckets if prev_version else n_buckets
     rows = new_rows.select(*RAW_COLUMNS).withColumn("_bucket", series_bucket(n_buckets))
-    summary = rows.agg(F.max("_loaded_at").alias("hi"), F.collect_set("_bucket").alias("b")).first()
-    if summary["hi"] is None:
-        return None
-    affected = sorted(summary["b"])
+    if prev_version is None:
+        # Nothing to merge with: every bucket is new, so skip the pass that finds them.
+        affected, hi = None, None
+    else:
+        summary = rows.agg(F.max("_loaded_at").alias("hi"), F.collect_set("_bucket").alias("b")).first()
+        if summary["hi"] is None:
+            return None
+        affected, hi = sorted(summary["b"]), summary["hi"]
     base = f"{root}/{version}"
-    old_current = _read_buckets(spark, [manifest[("current", b)] for b in affected if ("current", b) in manifest], RAW_SERIES)
+    old_paths = [manifest[("current", b)] for b in (affected or []) if ("current", b) in manifest]
+    old_current = _read_buckets(spark, old_paths, RAW_SERIES)
     # After current records a series holds at most one row per period, so buckets are
     # balanced; one shuffle by bucket before each write gives one file per bucket.
     merged = current_records(old_current.unionByName(rows.drop("_bucket")))
     merged.withColumn("_bucket", series_bucket(n_buckets)).repartition(n_buckets, "_bucket").write.mode(
         "overwrite").partitionBy("_bucket").parquet(f"{base}/current")
     new_paths = {("current", b): p for b, p in _bucket_folders(spark, f"{base}/current").items()}
+    if affected is None:
+        if not new_paths:
+            return None
+        affected = sorted(b for _, b in new_paths)
+        hi = spark.read.parquet(f"{base}/current").agg(F.max("_loaded_at")).first()[0]
     if build_fact:
         current = spark.read.parquet(f"{base}/current").select(*RAW_COLUMNS)
         staged = stage_series(current).withColumn("_bucket", series_bucket(n_buckets)).repartition(n_buckets, "_bucket")
@@ -94,7 +104,7 @@ def merge_rows(spark: SparkSession, new_rows: DataFrame, root: str, version: str
     out.update(new_paths)
     spark.createDataFrame([(t, b, p) for (t, b), p in sorted(out.items())], "table string, bucket int, path string") \
         .coalesce(1).write.mode("overwrite").parquet(f"{base}/_manifest")
-    hi = summary["hi"] if last_loaded is None else max(summary["hi"], last_loaded)
+    hi = hi if last_loaded is None else max(hi, last_loaded)
     spark.createDataFrame([(hi, n_buckets)], "last_loaded_at timestamp_ntz, buckets int") \
         .coalesce(1).write.mode("overwrite").parquet(f"{base}/_meta")
     commit_version(spark, root, version)

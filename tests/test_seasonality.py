@@ -72,3 +72,11 @@ def test_requests_status(spark):
     assert out[1]["q4_uplift"] == pytest.approx(0.633333, abs=1e-6)
     assert [out[i]["status"] for i in (2, 3, 4, 5, 6)] == ["no_categories", "no_categories", "no_data", "no_data", "no_data"]
     assert all(out[i]["q4_uplift"] is None for i in (2, 3, 4, 5, 6))
+
+
+def test_season_uplift_over_chosen_months(spark):
+    sl = one_year(spark)
+    q4 = S.season_uplift(sl).first()
+    assert q4["uplift"] == pytest.approx(0.633333, abs=1e-6)
+    summer = S.season_uplift(sl, months=(6, 7, 8)).first()
+    assert summer["uplift"] == pytest.approx((80 + 80 + 100) / 3 / 100 - 1)
