@@ -14,7 +14,7 @@ T0 = dt.datetime(2024, 1, 5, 6, 0)
 
 
 def raw(spark, rows):
-    """Rows of (cell, period, flag, loaded_at[, code, type, geo])."""
+    """Made-up raw series rows for the tests: (cell, period, flag, loaded_at[, code, type, geo])."""
     full = []
     for r in rows:
         cell, period, flag, loaded = r[:4]

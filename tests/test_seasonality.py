@@ -13,6 +13,7 @@ YEAR = [50, 60, 80, 80, 90, 80, 80, 100, 90, 110, 140, 240]
 
 
 def slice_df(spark, values_by_month, year=2024, code="448"):
+    """A made-up analysis slice: one row per value, listed per calendar month."""
     rows = []
     for month, values in values_by_month.items():
         for i, v in enumerate(values if isinstance(values, list) else [values]):
