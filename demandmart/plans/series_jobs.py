@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from demandmart.operators import profiling
 from demandmart.operators.staging import current_records, series_as_of, stage_series
