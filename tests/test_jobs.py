@@ -60,3 +60,18 @@ def test_ingest_rerun_doubles_history_and_keeps_files(spark, data_dirs):
     assert first.count() > 0
     reports = spark.read.parquet(os.path.join(root, "load_reports"))
     assert reports.agg(F.sum("loaded")).first()[0] == 2 * loaded
+
+
+def test_serving_the_published_mart(spark, data_dirs):
+    from demandmart.plans.mart_jobs import build_mart_version
+    from demandmart.plans.serving import dashboard_slice, publish_mart_views
+    from demandmart.sources.tables import scan_table
+
+    root = tempfile.mkdtemp(prefix="served-")
+    build_mart_version(spark, scan_table(spark, data_dirs["odd"], "raw_series"), root)
+    names = publish_mart_views(spark, root, prefix="served_")
+    assert "served_fact_sales" in names
+    n = run_query(spark, "SELECT count(*) AS n FROM served_fact_sales f JOIN served_dim_date d USING (period)").first()["n"]
+    assert n == spark.table("served_fact_sales").count()
+    assert run_query(spark, "SELECT count(*) AS n FROM served_checks").first()["n"] == 14
+    assert_same_rows(dashboard_slice(spark, root), _Rel(S.sales_slice(mart_fact(spark, data_dirs["odd"]))))
