@@ -47,6 +47,18 @@ def dim_region(spark: SparkSession, rows: Sequence[tuple[str, str, str]] | None
     return spark.createDataFrame(list(rows or [DEFAULT_REGION]), "region_code string, region_name string, region_type string")
 
 
+def observed_regions(staged: DataFrame, region_col: str = "geo_level", national: str = "US") -> DataFrame:
+    """The region dimension built from the regions the series actually carries: the national
+    code keeps its published name and type, every other code names itself as 'Regional'."""
+    codes = staged.select(F.col(region_col).alias("region_code")).distinct()
+    is_national = F.col("region_code") == national
+    return codes.select(
+        "region_code",
+        F.when(is_national, F.lit(DEFAULT_REGION[1])).otherwise(F.col("region_code")).alias("region_name"),
+        F.when(is_national, F.lit(DEFAULT_REGION[2])).otherwise(F.lit("Regional")).alias("region_type"),
+    )
+
+
 def _with_region(staged: DataFrame, region_col: str) -> DataFrame:
     if "region_code" in staged.columns:
         return staged

@@ -113,3 +113,12 @@ def test_fact_keeps_every_staged_row(spark, data_dirs):
 
     staged = staged_current(spark, data_dirs["odd"])
     assert fact_sales(staged).count() == staged.count()
+
+
+def test_observed_regions(spark):
+    from demandmart.operators.mart import observed_regions
+
+    rows = [("1", "2023-01", "no", T0, "448", "SM", "US"), ("1", "2023-01", "no", T0, "448", "SM", "R07-0031"),
+            ("2", "2023-02", "no", T0, "448", "SM", "R07-0031")]
+    got = sorted(tuple(r) for r in observed_regions(stage_series(raw(spark, rows))).collect())
+    assert got == [("R07-0031", "R07-0031", "Regional"), ("US", "United States", "National")]
