@@ -8,7 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from demandmart.operators import profiling
-from demandmart.operators.mart import REFERENCE_SERIES_KEYS, dim_category, dim_date, dim_region, fact_sales
+from demandmart.operators.mart import (
+    REFERENCE_SERIES_KEYS,
+    dim_category,
+    dim_date,
+    dim_region,
+    fact_sales,
+    observed_regions,
+)
 from demandmart.operators.quality import run_checks
 from demandmart.operators.staging import current_records, stage_series
 from demandmart.plans.common import mart_fact, materialize, raw_series, staged_current
@@ -19,13 +26,16 @@ MART_TABLES = ("stg_series", "dim_date", "dim_category", "dim_region", "fact_sal
 FACT_SORT = ["region_code", "category_code", "data_type_code", "seasonally_adj", "period"]
 
 
-def build_mart_version(spark: SparkSession, raw: DataFrame, root: str, parallel_writes: int = 4) -> str:
+def build_mart_version(spark: SparkSession, raw: DataFrame, root: str, parallel_writes: int = 4,
+                       regions_from_data: bool = False) -> str:
     """Write staging, three dimensions and the fact as one new version under ``root``, run the
     fourteen checks on what was written and store their results, then switch readers to the
     new version.  A failure before the switch leaves the previous version current.
 
     Staging is written first (three tables are built from it); the dimensions and the fact
-    are independent, so their writes are submitted together as concurrent Spark jobs.
+    are independent, so their writes are submitted together as concurrent Spark jobs.  The
+    region dimension is the national row, or with ``regions_from_data`` one row per region
+    the series carries.
     """
     version = new_version_name()
     staged_path = write_version(stage_series(current_records(raw)), root, version, "stg_series")
@@ -33,7 +43,8 @@ def build_mart_version(spark: SparkSession, raw: DataFrame, root: str, parallel_
     builds = [
         lambda: write_version(dim_date(staged), root, version, "dim_date"),
         lambda: write_version(dim_category(staged), root, version, "dim_category"),
-        lambda: write_version(dim_region(spark), root, version, "dim_region"),
+        lambda: write_version(observed_regions(staged) if regions_from_data else dim_region(spark), root, version,
+                              "dim_region"),
         lambda: write_version(fact_sales(staged), root, version, "fact_sales", sort_by=FACT_SORT),
     ]
     with ThreadPoolExecutor(max_workers=max(1, parallel_writes)) as pool:

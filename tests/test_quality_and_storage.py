@@ -87,3 +87,14 @@ def test_export_is_idempotent_and_one_file_per_slug(spark):
     assert first["example_com_a_b_x_1_top.md"]["n_bytes"] == len("newer é".encode("utf-8"))
     expected = {r["file_name"]: r["n_bytes"] for r in manifest_expected(pages).collect()}
     assert expected == {n: r["n_bytes"] for n, r in first.items()}
+
+
+def test_mart_with_observed_regions(spark, data_dirs):
+    root = tempfile.mkdtemp(prefix="mart-regions-")
+    raw = scan_table(spark, data_dirs["odd"], "raw_series")
+    build_mart_version(spark, raw, root, regions_from_data=True)
+    regions = read_current(spark, root, "dim_region")
+    assert regions.count() == raw.select("geo_level").distinct().count() > 1
+    checks = {(r["table_name"], r["check_name"]): r["failures"] for r in read_current(spark, root, "checks").collect()
+              if r["table_name"] == "dim_region"}
+    assert checks == {("dim_region", "not_null"): 0, ("dim_region", "unique"): 0}
