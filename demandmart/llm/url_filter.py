@@ -24,6 +24,8 @@ RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block"
 #: Words of unwanted sites, and how many blocked addresses each stands for.
 UNWANTED = ("adult", "ads", "bet", "casino", "cheap", "crack", "escort", "loans", "pills", "poker", "porn", "spam", "torrent", "track", "viagra", "xxx")
 UNWANTED_COUNT = 100
+#: Added to every count, so that a word of one or two sites says little about others.
+SMOOTHING = 10
 #: Words of the segmenting vocabulary and of the model, and letters of one word, at most.
 VOCABULARY, LONGEST = 50_000, 24
 _LETTERS = re.compile(r"[^\W\d_]+")
@@ -115,13 +117,15 @@ def learn_urls(judged: DataFrame, rules: dict[str, str] = RULES) -> UrlModel:
     total = sum(seen.values()) + 1
     splitter = UrlModel({w: math.log(n / total) for w, n in seen.items()}, -math.log(total) - 1, {}, 0.0)
     known = judged.where("verdict is not null")
+    # a site with many pages is one example for each kind of path
+    kinds = known.select("host", F.regexp_replace("path", "[0-9]+", "0").alias("path"), "verdict").distinct()
     tested = {w for rule in rules for w in _LETTERS.findall(rule)}
-    counts = {w["word"]: (w["blocked"], w["other"]) for w in _word_counts(known, splitter) if w["word"].removeprefix("host:") not in tested}
+    counts = {w["word"]: (w["blocked"], w["other"]) for w in _word_counts(kinds, splitter) if w["word"].removeprefix("host:") not in tested}
     for word in UNWANTED:
         blocked, other = counts.get("host:" + word, (0, 0))
         counts["host:" + word] = blocked + UNWANTED_COUNT, other
-    blocked, other = (sum(n[k] for n in counts.values()) + len(counts) for k in (0, 1))
-    odds = {w: math.log((b + 1) / blocked) - math.log((o + 1) / other) for w, (b, o) in counts.items()}
+    blocked, other = (sum(n[k] + SMOOTHING for n in counts.values()) for k in (0, 1))
+    odds = {w: math.log((b + SMOOTHING) / blocked) - math.log((o + SMOOTHING) / other) for w, (b, o) in counts.items()}
     n = {r["verdict"]: r["n"] for r in known.groupBy("verdict").agg(F.count(F.lit(1)).alias("n")).collect()}
     return splitter._replace(odds=odds, prior=math.log((n.get("block", 0) + 1) / (n.get("allow", 0) + 1)))
 
