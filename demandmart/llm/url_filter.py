@@ -121,10 +121,10 @@ def learn_urls(judged: DataFrame, rules: dict[str, str] = RULES) -> UrlModel:
     kinds = known.select("host", F.regexp_replace("path", "[0-9]+", "0").alias("path"), "verdict").distinct()
     tested = {w for rule in rules for w in _LETTERS.findall(rule)}
     counts = {w["word"]: (w["blocked"], w["other"]) for w in _word_counts(kinds, splitter) if w["word"].removeprefix("host:") not in tested}
+    blocked, other = (sum(n[k] + SMOOTHING for n in counts.values()) + 1 for k in (0, 1))
     for word in UNWANTED:
-        blocked, other = counts.get("host:" + word, (0, 0))
-        counts["host:" + word] = blocked + UNWANTED_COUNT, other
-    blocked, other = (sum(n[k] + SMOOTHING for n in counts.values()) for k in (0, 1))
+        own = counts.get("host:" + word, (0, 0))
+        counts["host:" + word] = own[0] + UNWANTED_COUNT, own[1]
     odds = {w: math.log((b + SMOOTHING) / blocked) - math.log((o + SMOOTHING) / other) for w, (b, o) in counts.items()}
     n = {r["verdict"]: r["n"] for r in known.groupBy("verdict").agg(F.count(F.lit(1)).alias("n")).collect()}
     return splitter._replace(odds=odds, prior=math.log((n.get("block", 0) + 1) / (n.get("allow", 0) + 1)))
