@@ -12,9 +12,8 @@ so the bits that tell windows apart grow with the corpus as well.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import re
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -23,13 +22,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from demandmart.llm.common import WORD_PATTERN, pack, stored, text_slices, unpack, whole_groups
-from demandmart.llm.rolling import window_hashes, window_starts, word_hashes
+from demandmart.llm.rolling import scramble, window_hashes, window_starts, word_hashes
 
 WINDOW = 20
-BUCKET_BYTES = 16 << 20
+#: Text that a task hashes at a time, and text per bucket.
+BUCKET_BYTES = 8 << 20
 _NO_ID = 2**63 - 1
-#: Windows of one bucket, or marked windows of one document (bucket spread, hashes null).
-_FIELDS = "bucket long, id long, mark int, n int, hashes binary, ids binary, marks binary, counts binary, starts binary"
+#: Windows of one bucket, or marked windows of one group of documents (hashes null), packed.
+_FIELDS = "bucket long, n int, docs int, hashes binary, ids binary, marks binary, counts binary, starts binary"
 
 
 def _ranked(ids: np.ndarray, marks: np.ndarray) -> np.ndarray:
@@ -61,22 +61,44 @@ def _later(hashes: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return later, firsts
 
 
-def _marked_rows(text: np.ndarray, start: np.ndarray, ids: np.ndarray, marks: np.ndarray, spread: int) -> list[dict]:
-    """One row per document with its marked window starts."""
+def _marked_rows(text: np.ndarray, start: np.ndarray, ids: np.ndarray, marks: np.ndarray, n_groups: int) -> list[dict]:
+    """Marked window starts, packed into one row for each group of documents."""
     if not len(text):
         return []
-    order = np.lexsort((start, text))
+    groups = (scramble(ids.view(np.uint64)) % np.uint64(n_groups)).astype(np.int64)
+    order = np.lexsort((start, text, groups[text]))
     text, start = text[order], start[order].astype(np.int32)
-    cuts = np.flatnonzero(np.concatenate([[True], text[1:] != text[:-1]])).tolist()
-    return [{"bucket": int(text[a]) % spread, "id": int(ids[text[a]]), "mark": int(marks[text[a]]), "n": b - a,
-             "starts": start[a:b].tobytes()} for a, b in zip(cuts, [*cuts[1:], len(text)])]
+    cuts = np.flatnonzero(np.diff(groups[text], prepend=-1)).tolist()
+    rows = []
+    for a, b in zip(cuts, [*cuts[1:], len(text)]):
+        heads = np.flatnonzero(np.diff(text[a:b], prepend=-1))
+        own = text[a:b][heads]
+        rows.append({"bucket": int(groups[text[a]]), "n": b - a, "docs": len(heads), "ids": ids[own].tobytes(), "marks": marks[own].tobytes(),
+                     "counts": pack(np.diff(np.append(heads, b - a)).astype(np.int32)), "starts": pack(start[a:b])})
+    return rows
+
+
+def _per_document(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row per document with all its marked windows."""
+    for table in whole_groups(batches, ["bucket"]):
+        rows = table.to_pylist()
+        ids, marks = (np.frombuffer(b"".join(r[c] for r in rows), kind) for c, kind in (("ids", np.int64), ("marks", np.int32)))
+        counts = np.concatenate([unpack(r["counts"], r["docs"], "i4") for r in rows])
+        starts = np.concatenate([unpack(r["starts"], r["n"], "i4") for r in rows])
+        text = np.repeat(_ranked(ids, marks), counts)
+        order = np.lexsort((starts, text))
+        heads = np.flatnonzero(np.diff(text[order], prepend=-1))
+        own = np.repeat(np.arange(len(ids)), counts)[order][heads]
+        offsets = pa.array(np.append(heads, len(order)).astype(np.int32))
+        yield pa.RecordBatch.from_arrays([pa.array(ids[own]), pa.array(marks[own]), pa.ListArray.from_arrays(offsets, pa.array(starts[order]))],
+                                         ["id", "mark", "marked"])
 
 
 def _batch(rows: list[dict], schema: pa.Schema) -> pa.RecordBatch:
     return pa.RecordBatch.from_pylist(rows, schema)
 
 
-_SCHEMA = pa.schema([("bucket", pa.int64()), ("id", pa.int64()), ("mark", pa.int32()), ("n", pa.int32()), ("hashes", pa.binary()),
+_SCHEMA = pa.schema([("bucket", pa.int64()), ("n", pa.int32()), ("docs", pa.int32()), ("hashes", pa.binary()),
                      ("ids", pa.binary()), ("marks", pa.binary()), ("counts", pa.binary()), ("starts", pa.binary())])
 
 
@@ -107,7 +129,7 @@ def _hash_windows(length: int, n_buckets: int):
                     heads = np.flatnonzero(np.diff(own, prepend=-1))
                     steps = np.diff(begin, prepend=np.int32(0))
                     steps[heads] = begin[heads]
-                    rows.append({"bucket": int(buckets[firsts[a]]), "n": b - a, "hashes": hashes[firsts[a:b]].tobytes(), "id": len(heads),
+                    rows.append({"bucket": int(buckets[firsts[a]]), "n": b - a, "hashes": hashes[firsts[a:b]].tobytes(), "docs": len(heads),
                                  "ids": pack(np.diff(ids[own[heads]], prepend=np.int64(0))), "marks": marks[own[heads]].tobytes(),
                                  "counts": pack(np.diff(np.append(heads, b - a)).astype(np.int32)), "starts": pack(steps.astype(np.int32))})
                 yield _batch(rows, _SCHEMA)
@@ -115,37 +137,39 @@ def _hash_windows(length: int, n_buckets: int):
     return run
 
 
-def _mark_repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Marked windows per document from whole buckets; marks made before the shuffle pass through."""
-    for table in whole_groups(batches, ["bucket"]):
-        buckets = table.column("bucket").to_numpy()
-        cuts = np.flatnonzero(np.diff(buckets, prepend=-1)).tolist()
-        for a, b in zip(cuts, [*cuts[1:], len(buckets)]):
-            group = table.slice(a, b - a)
-            packed = pc.is_valid(group.column("hashes"))
-            yield from group.filter(pc.invert(packed)).combine_chunks().to_batches()
-            rows = group.filter(packed).to_pylist()
-            if not rows:
-                continue
-            hashes = np.frombuffer(b"".join(r["hashes"] for r in rows), np.uint64)
-            ids = np.concatenate([np.cumsum(unpack(r["ids"], r["id"], "i8")) for r in rows])
-            marks = np.frombuffer(b"".join(r["marks"] for r in rows), np.int32)
-            counts = np.concatenate([unpack(r["counts"], r["id"], "i4") for r in rows])
-            text = np.repeat(np.arange(len(ids)), counts)
-            start = np.cumsum(np.concatenate([unpack(r["starts"], r["n"], "i4") for r in rows]), dtype=np.int64)
-            heads = np.cumsum(counts) - counts
-            start -= np.repeat(np.concatenate([[0], start[heads[1:] - 1]]), counts)
-            later, _ = _later(hashes, (_ranked(ids, marks)[text] << 32) + start)
-            yield _batch(_marked_rows(text[later], start[later], ids, marks, 1), _SCHEMA)
-
-
-def _merge(starts: list[bytes] | None, length: int) -> list[tuple[int, int]]:
-    """Maximal intervals of words that the marked windows cover."""
-    if not starts:
+def _mark_repeats(n_groups: int):
+    """Marked windows from whole buckets; marks made before the shuffle pass through."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in whole_groups(batches, ["bucket"]):
+            buckets = table.column("bucket").to_numpy()
+            cuts = np.flatnonzero(np.diff(buckets, prepend=-1)).tolist()
+            for a, b in zip(cuts, [*cuts[1:], len(buckets)]):
+                group = table.slice(a, b - a)
+                packed = pc.is_valid(group.column("hashes"))
+                yield from group.filter(pc.invert(packed)).combine_chunks().to_batches()
+                rows = group.filter(packed).to_pylist()
+                if not rows:
+                    continue
+                hashes = np.frombuffer(b"".join(r["hashes"] for r in rows), np.uint64)
+                ids = np.concatenate([np.cumsum(unpack(r["ids"], r["docs"], "i8")) for r in rows])
+                marks = np.frombuffer(b"".join(r["marks"] for r in rows), np.int32)
+                counts = np.concatenate([unpack(r["counts"], r["docs"], "i4") for r in rows])
+                text = np.repeat(np.arange(len(ids)), counts)
+                start = np.cumsum(np.concatenate([unpack(r["starts"], r["n"], "i4") for r in rows]), dtype=np.int64)
+                heads = np.cumsum(counts) - counts
+                start -= np.repeat(np.concatenate([[0], start[heads[1:] - 1]]), counts)
+                later, _ = _later(hashes, (_ranked(ids, marks)[text] << 32) + start)
+                yield _batch(_marked_rows(text[later], start[later], ids, marks, n_groups), _SCHEMA)
+
+    return run
+
+
+def _merge(starts: np.ndarray, length: int) -> list[tuple[int, int]]:
+    """Maximal intervals of words that the marked windows, sorted by start, cover."""
+    if not len(starts):
         return []
-    s = np.sort(np.frombuffer(b"".join(starts), np.int32))
-    cut = np.flatnonzero(s[1:] > s[:-1] + length) + 1
-    return list(zip(s[np.append(0, cut)].tolist(), (s[np.append(cut - 1, len(s) - 1)] + length).tolist()))
+    cut = np.flatnonzero(starts[1:] > starts[:-1] + length) + 1
+    return list(zip(starts[np.append(0, cut)].tolist(), (starts[np.append(cut - 1, len(starts) - 1)] + length).tolist()))
 
 
 def _remove(length: int):
@@ -157,7 +181,7 @@ def _remove(length: int):
                 n_words, removed, spans, texts = [], [], [], []
                 for text, starts in zip(part.column("text"), part.column("marked")):
                     words = find(text.as_py() or "")
-                    own = _merge(starts.as_py(), length)
+                    own = _merge(starts.values.to_numpy(), length) if starts.is_valid else []
                     n_words.append(len(words))
                     removed.append(sum(b - a for a, b in own))
                     spans.append([{"start": a, "end": b} for a, b in own])
@@ -187,7 +211,8 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW) -> DataFrame
     n_buckets = size // BUCKET_BYTES + 1
     windows = keyed.select("id", "mark", "text").mapInArrow(_hash_windows(window, n_buckets), _FIELDS)
     gathered = windows.repartition(int(min(n_buckets, 100_000)), "bucket").sortWithinPartitions("bucket")
-    marked = stored(gathered.mapInArrow(_mark_repeats, _FIELDS).select("id", "mark", "starts"), "repeated-windows")
-    per_doc = marked.groupBy("id", "mark").agg(F.collect_list("starts").alias("marked"))
+    marked = stored(gathered.mapInArrow(_mark_repeats(n_buckets), _FIELDS).drop("hashes"), "repeated-windows")
+    per_doc = (marked.repartition("bucket").sortWithinPartitions("bucket")
+               .mapInArrow(_per_document, "id long, mark int, marked array<int>"))
     out = "doc_id long, n_words long, n_removed long, removed array<struct<start:int,end:int>>, kept_text string"
     return keyed.join(per_doc, ["id", "mark"], "left").select("doc_id", "text", "marked").mapInArrow(_remove(window), out)
