@@ -88,24 +88,22 @@ def _deal_to_shards(draws: DataFrame, n_draws: int, seed: int) -> DataFrame:
     return numbered.join(quota, ["no", "ticket"]).drop("ticket")
 
 
-def mix_plan(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, seed: int = 17) -> DataFrame:
-    """What the mix takes of every document.
+def _in_source_blocks(rows: DataFrame, sources: DataFrame, block_words: int, seed: int) -> DataFrame:
+    """Add to rows with ``source`` and ``ticket`` their source's figures and their block."""
+    named = sources.withColumnRenamed("source", "_source")
+    n_blocks = F.greatest(F.lit(1), F.ceil(F.col("source_size") / block_words))
+    return (rows.join(named, rows["source"].eqNullSafe(named["_source"])).drop("_source")
+            .withColumn("block", F.pmod(F.xxhash64(F.lit(seed), "ticket"), n_blocks)))
 
-    Returns one row per row of ``docs``: ``doc_id, source, ticket, size, source_size, target,
-    taken, shards``.  ``taken`` counts words, repeats included; it is a multiple of ``size``
-    but for one document per source, of which only the words missing to the target are taken.
-    ``shards`` names the output shard of each time the document is taken.  Null and empty
-    texts have no words and are never taken; a null source is a source of its own.
-    """
+
+def _draw(docs: DataFrame, weights: tuple[int, ...], seed: int) -> tuple[DataFrame, DataFrame, DataFrame, int]:
+    """Documents in their blocks, sources, what is drawn of every block, and the words of a block."""
     sized = stored(_measured(docs), "mix-sizes")
     sources = source_targets(sized.groupBy("source").agg(F.sum("size").alias("source_size")), weights)
     sources = stored(sources, "mix-sources")
     total = sources.agg(F.sum("source_size")).first()[0] or 0
     block_words = max(BLOCK_WORDS, math.ceil(total / MAX_BLOCKS))
-    n_blocks = F.greatest(F.lit(1), F.ceil(F.col("source_size") / block_words))
-    named = sources.withColumnRenamed("source", "_source")
-    dealt = (sized.join(named, sized["source"].eqNullSafe(named["_source"])).drop("_source")
-             .withColumn("block", F.pmod(F.xxhash64(F.lit(seed), "ticket"), n_blocks)))
+    dealt = _in_source_blocks(sized, sources, block_words, seed)
     blocks = dealt.groupBy("no", "block", "source_size", "target").agg(F.sum("size").alias("words"))
     order = stored(_block_order(blocks, seed), "mix-blocks")
     times = F.col("passes") + F.when(F.col("before") < F.col("rest"), 1).otherwise(0)
@@ -115,9 +113,31 @@ def mix_plan(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, seed: int = 17
     shards = (_deal_to_shards(draws, draws.count(), seed).groupBy("no", "block")
               .agg(F.array_sort(F.collect_list(F.struct("pass", "shard"))).alias("drawn")))
     state = order.select("no", "block", "before", "words", "passes", "rest").join(shards, ["no", "block"], "left")
+    return dealt, sources, stored(state, "mix-state"), block_words
+
+
+def _ends():
+    """Whether a source's last pass ends inside the block."""
+    return (F.col("before") < F.col("rest")) & (F.col("before") + F.col("words") > F.col("rest"))
+
+
+def mix_plan(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, seed: int = 17) -> DataFrame:
+    """What the mix takes of every document.
+
+    Returns one row per row of ``docs``: ``doc_id, source, ticket, size, source_size, target,
+    taken, shards``.  ``taken`` counts words, repeats included; it is a multiple of ``size``
+    but for one document per source, of which only the words missing to the target are taken.
+    ``shards`` names the output shard of each time the document is taken.  Null and empty
+    texts have no words and are never taken; a null source is a source of its own.
+    """
+    dealt, _, state, _ = _draw(docs, weights, seed)
+    return _taken(dealt, state)
+
+
+def _taken(dealt: DataFrame, state: DataFrame) -> DataFrame:
     rows = dealt.join(state, ["no", "block"])
     # only the block in which a source's last pass ends needs the order of its documents
-    ends = (F.col("before") < F.col("rest")) & (F.col("before") + F.col("words") > F.col("rest"))
+    ends = _ends()
     inside = Window.partitionBy("no", "block").orderBy("ticket").rowsBetween(Window.unboundedPreceding, -1)
     last = rows.where(ends).withColumn("extra", F.greatest(F.lit(0), F.least(
         F.col("size"), F.col("rest") - F.col("before") - F.coalesce(F.sum("size").over(inside), F.lit(0)))))
@@ -133,13 +153,17 @@ def mixed_documents(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, seed: i
     """The mix itself: rows of ``docs``, repeated as drawn, shuffled within output shards.
 
     Texts stay whole: the document of which only a part is needed is taken if that part is at
-    least half of it.
+    least half of it.  Texts move once, to their shards; the tables that say how often a
+    document is taken are small.
     """
-    plan = stored(mix_plan(docs, weights, seed), "mix-plan")
-    copies = (plan.where("taken > 0").withColumn("copies", F.round(F.col("taken") / F.col("size")).cast("int"))
-              .groupBy("ticket").agg(F.max(F.struct("copies", "shards")).alias("take")).where("take.copies > 0"))
-    whole = docs.select(F.struct("*").alias("doc"), F.xxhash64("doc_id", "text").alias("ticket"))
-    drawn = whole.join(copies, "ticket").select(
-        "doc", "ticket", F.posexplode(F.slice("take.shards", F.lit(1), F.col("take.copies"))).alias("copy", "shard"))
+    dealt, sources, state, block_words = _draw(docs, weights, seed)
+    last = _taken(dealt.join(state.where(_ends()).select("no", "block"), ["no", "block"], "left_semi"), state)
+    last = stored(last.groupBy("ticket").agg(F.max(F.round(F.col("taken") / F.greatest("size", F.lit(1))).cast("int")).alias("copies")), "mix-ends")
+    whole = docs.select(F.struct("*").alias("doc"), F.col("source").cast("string").alias("source"), F.xxhash64("doc_id", "text").alias("ticket"))
+    placed = _in_source_blocks(whole, sources, block_words, seed).join(state, ["no", "block"]).join(last, "ticket", "left")
+    words = F.col("doc.text").rlike(WORD_PATTERN)
+    copies = F.when(words, F.coalesce("copies", F.size("drawn"))).otherwise(0)
+    drawn = placed.where("drawn is not null").select(
+        "doc", "ticket", F.posexplode(F.slice("drawn.shard", F.lit(1), copies.cast("int"))).alias("copy", "shard"))
     return (drawn.repartition("shard").sortWithinPartitions("shard", F.xxhash64(F.lit(seed), "ticket", "copy"))
             .select("doc.*"))
