@@ -1,12 +1,13 @@
 """Run one job over a folder of landed tables and store its result as Parquet.
 
-    python -m demandmart JOB DATA_DIR OUTPUT [--master local[8]]
+    python -m demandmart JOB DATA_DIR OUTPUT [--master local[8]] [--root FOLDER]
     python -m demandmart --list
 """
 
 from __future__ import annotations
 
 import argparse
+import inspect
 
 from pyspark.sql import SparkSession
 
@@ -19,6 +20,7 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("data_dir", nargs="?")
     parser.add_argument("output", nargs="?")
     parser.add_argument("--master", default=None, help="Spark master; default: the environment's")
+    parser.add_argument("--root", default=None, help="folder of the tables that a publishing job resumes and extends; default: a new one")
     parser.add_argument("--list", action="store_true", help="list the job names")
     args = parser.parse_args(argv)
     catalog = jobs()
@@ -31,7 +33,10 @@ def main(argv: list[str] | None = None) -> None:
     if args.master:
         builder = builder.master(args.master)
     spark = builder.getOrCreate()
-    catalog[args.job](spark, args.data_dir).write.mode("errorifexists").parquet(args.output)
+    job = catalog[args.job]
+    if args.root and "root" not in inspect.signature(job).parameters:
+        parser.error(f"{args.job} publishes no tables and takes no --root")
+    job(spark, args.data_dir, **({"root": args.root} if args.root else {})).write.mode("errorifexists").parquet(args.output)
     spark.stop()
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 # A decimal number with optional sign, point and exponent, padded by ASCII white space.
 _WS = "[ \\t\\n\\r\\f\\x0B]*"
-DECIMAL_PATTERN = "^" + _WS + "([+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)([eE][+-]?[0-9]+)?)" + _WS + "$"
+DECIMAL_PATTERN = "^" + _WS + "([+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)([eE][+-]?[0-9]+)?)" + _WS + "\\z"
 
 ZERO_TOKENS = ("Z",)
 
@@ -18,10 +18,11 @@ def _col(c) -> Column:
 
 def parse_measure(cell, zero_tokens=ZERO_TOKENS) -> Column:
     """Cell text to a double: zero markers give 0, decimal text its value, anything else
-    (junk, 'NaN', infinities, hex, non-ASCII digits) NULL."""
+    (junk, 'NaN', numbers beyond the range of a double, hex, non-ASCII digits) NULL."""
     c = _col(cell)
     number = F.regexp_extract(c, DECIMAL_PATTERN, 1).try_cast("double")
-    return F.when(c.isin(*zero_tokens), F.lit(0.0)).when(c.rlike(DECIMAL_PATTERN), number).cast("double")
+    finite = c.rlike(DECIMAL_PATTERN) & (F.abs(number) < F.lit(float("inf")))
+    return F.when(c.isin(*zero_tokens), F.lit(0.0)).when(finite, number).cast("double")
 
 
 def url_slug(url, max_len: int = 100) -> Column:

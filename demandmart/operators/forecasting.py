@@ -3,12 +3,14 @@ series (a series holds one value per month, so every group is small and the work
 over series).
 
 Forecast (robust seasonal naive with growth): the level ``L`` of a series is the median of
-its positive values in the last twelve months.  A value is usable when it lies within
-``[L / 5, 5 L]``; zero markers and junk cells are not.  The forecast for a month is the
+its positive values in the last twelve months, or of all its positive values if that year has
+none.  A value is usable when it lies within a fifth to five times ``L``, or of the median of its
+own calendar month over at least three years: a holiday peak that returns stays, while zero
+markers and stray cells don't.  The forecast for a month is the
 usable value of the same month one year earlier (else the median of usable values of that
 calendar month in earlier years, else ``L``), times the series' year-over-year growth: the
 median ratio of usable values to their usable value twelve months earlier over the last
-year, clipped to ``[0.8, 1.25]``.
+year, damped to its square root.
 
 Seasonal adjustment (classical ratio to moving average): the trend is the centred 2x12
 moving average; the factor of a calendar month is the mean ratio of values to trend in
@@ -28,6 +30,12 @@ from demandmart.functions.periods import index_to_period, month_index
 SERIES = ("region_code", "category_code")
 
 
+def _keyed(fact: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Gather the series keys in one struct: structs with NULL fields are equal, so joins on it
+    keep series with a NULL key."""
+    return fact.withColumn("_series", F.struct(*keys))
+
+
 def monthly_values(fact: DataFrame, series: Sequence[str] = SERIES, history_end: str | None = None) -> DataFrame:
     """(series..., idx, v): the mean non-NULL value per series and calendar month index
     (months 1..12 only), optionally up to and including ``history_end`` ('YYYY-MM')."""
@@ -40,18 +48,25 @@ def monthly_values(fact: DataFrame, series: Sequence[str] = SERIES, history_end:
 
 
 def seasonal_forecast(fact: DataFrame, series: Sequence[str] = SERIES, horizon: int = 12, min_values: int = 24,
-                      history_end: str | None = None, band: float = 5.0, growth_clip: tuple[float, float] = (0.8, 1.25)) -> DataFrame:
+                      history_end: str | None = None, band: float = 5.0) -> DataFrame:
     """Forecast the ``horizon`` months after each series' last period; series with fewer than
     ``min_values`` non-NULL values are skipped.  Returns (series..., period, forecast)."""
-    keys = list(series)
-    vals = monthly_values(fact, keys, history_end)
+    keys = ["_series"]
+    vals = monthly_values(_keyed(fact, series), keys, history_end)
     stats = vals.groupBy(*keys).agg(F.max("idx").alias("last_idx"), F.sum("n_values").alias("n"))
     stats = stats.where(F.col("n") >= min_values)
     known = vals.where(F.col("v").isNotNull()).join(stats, keys)
-    recent = known.where(F.col("idx") > F.col("last_idx") - 12)
-    level = recent.where(F.col("v") > 0).groupBy(*keys).agg(F.median("v").alias("level"))
-    usable = known.join(level, keys).withColumn(
-        "ok", (F.col("level") > 0) & (F.col("v") >= F.col("level") / band) & (F.col("v") <= F.col("level") * band))
+    positive = F.when(F.col("v") > 0, F.col("v"))
+    last_year = F.when(F.col("idx") > F.col("last_idx") - 12, positive)
+    level = known.groupBy(*keys).agg(F.coalesce(F.median(last_year), F.median(positive), F.lit(0.0)).alias("level"))
+    of_month = Window.partitionBy(*keys, F.pmod(F.col("idx") - 1, F.lit(12)))
+    usual = known.withColumn("usual", F.median(positive).over(of_month)).withColumn("years", F.count(positive).over(of_month))
+
+    def near(c: str):
+        return (F.col("v") >= F.col(c) / band) & (F.col("v") <= F.col(c) * band)
+
+    usable = usual.join(level, keys).withColumn(
+        "ok", (F.col("v") > 0) & (near("level") | ((F.col("years") >= 3) & near("usual"))))
     good = usable.where("ok").select(*keys, "idx", "v", "last_idx")
     prev = good.select(*keys, (F.col("idx") + 12).alias("idx"), F.col("v").alias("v12"))
     ratios = good.where(F.col("idx") > F.col("last_idx") - 12).join(prev, keys + ["idx"]).where(F.col("v12") > 0)
@@ -66,23 +81,23 @@ def seasonal_forecast(fact: DataFrame, series: Sequence[str] = SERIES, horizon:
     base = good.select(*keys, F.col("idx").alias("base_idx"), F.col("v").alias("same_month_last_year"))
     joined = (targets.join(base, keys + ["base_idx"], "left").join(seasonal, keys + ["moy"], "left")
               .join(growth, keys, "left"))
-    g = F.coalesce(F.least(F.greatest(F.col("_g"), F.lit(growth_clip[0])), F.lit(growth_clip[1])), F.lit(1.0))
+    g = F.coalesce(F.sqrt("_g"), F.lit(1.0))
     b = F.coalesce(F.col("same_month_last_year"), F.col("seasonal_base"), F.col("level"))
-    return joined.select(*keys, index_to_period(F.col("last_idx") + F.col("h")).alias("period"),
+    return joined.select("_series.*", index_to_period(F.col("last_idx") + F.col("h")).alias("period"),
                          F.greatest(b * g, F.lit(0.0)).alias("forecast"))
 
 
 def seasonal_naive(fact: DataFrame, series: Sequence[str] = SERIES, horizon: int = 12, min_values: int = 24,
                    history_end: str | None = None) -> DataFrame:
     """The benchmark forecast: the value twelve months earlier."""
-    keys = list(series)
-    vals = monthly_values(fact, keys, history_end)
+    keys = ["_series"]
+    vals = monthly_values(_keyed(fact, series), keys, history_end)
     stats = vals.groupBy(*keys).agg(F.max("idx").alias("last_idx"), F.sum("n_values").alias("n")).where(
         F.col("n") >= min_values)
     targets = stats.select(*keys, "last_idx", F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("h")).select(
         *keys, (F.col("last_idx") + F.col("h")).alias("idx"))
     base = vals.select(*keys, (F.col("idx") + 12).alias("idx"), F.col("v").alias("forecast"))
-    return targets.join(base, keys + ["idx"]).select(*keys, index_to_period(F.col("idx")).alias("period"), "forecast")
+    return targets.join(base, keys + ["idx"]).select("_series.*", index_to_period(F.col("idx")).alias("period"), "forecast")
 
 
 def backtest(fact: DataFrame, history_end: str, series: Sequence[str] = SERIES, horizon: int = 12) -> DataFrame:
@@ -94,7 +109,8 @@ def backtest(fact: DataFrame, history_end: str, series: Sequence[str] = SERIES,
         *keys, index_to_period(F.col("idx")).alias("period"), F.col("v").alias("actual"))
     ours = seasonal_forecast(fact, keys, horizon, history_end=history_end)
     naive = seasonal_naive(fact, keys, horizon, history_end=history_end).withColumnRenamed("forecast", "naive")
-    pts = actual.join(ours, keys + ["period"]).join(naive, keys + ["period"])
+    pts = (_keyed(actual, keys).join(_keyed(ours, keys).drop(*keys), ["_series", "period"])
+           .join(_keyed(naive, keys).drop(*keys), ["_series", "period"]))
     def ape(c: str):
         return F.abs(F.col(c) - F.col("actual")) / F.col("actual")
 
@@ -102,38 +118,45 @@ def backtest(fact: DataFrame, history_end: str, series: Sequence[str] = SERIES,
                    F.avg(ape("naive")).alias("naive_mape"))
 
 
-LEVEL_MEASURES = ("SM", "IM")
+#: Measures that are positive levels or ratios, and values a series needs to be adjusted.
+LEVEL_MEASURES = ("SM", "IM", "IR")
+LEAST_HISTORY = 24
 
 
 def seasonal_adjustment(fact: DataFrame, series: Sequence[str] = ("region_code", "category_code", "data_type_code"),
                         flag: str = "seasonally_adj", only_unpublished: bool = True,
                         measures: Sequence[str] = LEVEL_MEASURES) -> DataFrame:
     """Seasonally adjusted values for unadjusted series of level measures (sales and
-    inventories; percent changes and ratios are signed or relative and are not adjusted
+    inventories) and their ratio (percent changes are signed and are not adjusted
     multiplicatively); by default only series without a published adjusted sibling."""
     keys = list(series)
     unadjusted = fact.where((F.col(flag) == "no") & F.col("data_type_code").isin(*measures))
     if only_unpublished:
         adjusted_keys = fact.where(F.col(flag) == "yes").select(*keys).distinct()
         unadjusted = unadjusted.join(adjusted_keys, [unadjusted[k].eqNullSafe(adjusted_keys[k]) for k in keys], "left_anti")
-    vals = monthly_values(unadjusted, keys).where(F.col("v").isNotNull())
+    keys = ["_series"]
+    vals = monthly_values(_keyed(unadjusted, series), keys).where(F.col("v").isNotNull())
     w = Window.partitionBy(*keys).orderBy("idx")
     span = w.rangeBetween(-6, 6)
     total = F.sum("v").over(span)
     count = F.count("v").over(span)
     ends = F.coalesce(F.max("v").over(w.rangeBetween(-6, -6)), F.lit(0.0)) + F.coalesce(
         F.max("v").over(w.rangeBetween(6, 6)), F.lit(0.0))
-    trend = F.when(count == 13, (total - 0.5 * ends) / 12.0)
+    # months at either end count half; a window with gaps averages the months it has, but it
+    # must lie inside the series
+    inside = (F.col("idx") - 6 >= F.min("idx").over(Window.partitionBy(*keys))) & (F.col("idx") + 6 <= F.max("idx").over(Window.partitionBy(*keys)))
+    halves = F.count("v").over(w.rangeBetween(-6, -6)) + F.count("v").over(w.rangeBetween(6, 6))
+    trend = F.when(inside & (count >= 7), (total - 0.5 * ends) / (count - 0.5 * halves))
     with_trend = vals.withColumn("trend", trend).withColumn("moy", F.pmod(F.col("idx") - 1, F.lit(12)))
     ratios = with_trend.where(F.col("trend") > 0).groupBy(*keys, "moy").agg(
         F.avg(F.col("v") / F.col("trend")).alias("raw_factor"))
     per_series = Window.partitionBy(*keys)
-    factors = ratios.select(*keys, "moy", "raw_factor", F.count(F.lit(1)).over(per_series).alias("_months"),
-                            F.avg("raw_factor").over(per_series).alias("_mean"))
-    factors = factors.where((F.col("_months") == 12) & (F.col("_mean") > 0)).select(
+    factors = ratios.select(*keys, "moy", "raw_factor", F.avg("raw_factor").over(per_series).alias("_mean"))
+    factors = factors.where(F.col("_mean") > 0).select(
         *keys, "moy", (F.col("raw_factor") / F.col("_mean")).alias("seasonal_factor"))
-    out = with_trend.join(factors, keys + ["moy"], "left")
-    return out.select(*keys, index_to_period(F.col("idx")).alias("period"), F.col("v").alias("sales_millions"),
+    long_enough = with_trend.withColumn("moy", F.when(F.count("v").over(per_series) >= LEAST_HISTORY, F.col("moy")))
+    out = long_enough.join(factors, keys + ["moy"], "left")
+    return out.select("_series.*", index_to_period(F.col("idx")).alias("period"), F.col("v").alias("sales_millions"),
                       "seasonal_factor",
                       F.when(F.col("seasonal_factor") > 0, F.col("v") / F.col("seasonal_factor")).alias("adjusted_value"))
 

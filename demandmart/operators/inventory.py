@@ -37,11 +37,15 @@ def stock_risk_signals(fact: DataFrame, adjusted: str = "yes", window_months: in
     inventory-to-sales ratio against the mean and spread of the previous twelve months,
     sales growth over a year, and a signal: 'overstock' when the ratio sits ``z_limit``
     standard deviations above normal while sales are not growing, 'understock' when it
-    sits that far below while sales are not falling, else 'normal'."""
+    sits that far below while sales are not falling, else 'normal'.  Unadjusted series serve
+    where no adjusted ones are published."""
     keys = ["region_code", "category_code"]
-    m = measures_by_month(fact.where(F.col("seasonally_adj") == adjusted), keys + ["period"])
+    m = measures_by_month(fact, keys + ["seasonally_adj", "period"])
     m = m.where((F.col("inventories") > 0) & (F.col("sales") > 0)).withColumn(
         "idx", month_index(F.col("period"), calendar_only=True)).where(F.col("idx").isNotNull())
+    preferred = F.coalesce(F.col("seasonally_adj") == adjusted, F.lit(False)).cast("int")
+    m = m.withColumn("_flag", F.struct(preferred.alias("preferred"), "seasonally_adj"))
+    m = m.withColumn("_best", F.max("_flag").over(Window.partitionBy(*keys))).where(F.col("_flag").eqNullSafe(F.col("_best")))
     m = m.withColumn("ratio", F.col("inventories") / F.col("sales"))
     w = Window.partitionBy(*keys).orderBy("idx")
     prior = w.rangeBetween(-window_months, -1)

@@ -9,7 +9,7 @@ from demandmart.operators.staging import RAW_COLUMNS, RECORD_KEY, current_record
 from demandmart.schemas import RAW_SERIES
 from demandmart.plans.common import raw_series
 from demandmart.session import new_work_folder
-from demandmart.sources.api import decode_errors, decode_payloads
+from demandmart.sources.api import count_records, decode_errors, decode_payloads
 from demandmart.sources.storage import (
     commit_version,
     new_version_name,
@@ -29,7 +29,7 @@ def load_series_snapshot_job(spark: SparkSession, data_dir: str, root: str | Non
     """Decode every stored response, quarantine undecodable ones, refuse an empty result and
     replace the raw series snapshot in one visible switch; returns the new snapshot.
 
-    The quarantine and a one-row load report (records decoded, rows loaded) are stored
+    The quarantine and a one-row load report (records fetched, counted in the bodies; rows loaded, counted in the new files) are stored
     beside the snapshot under ``root``.
     """
     root = root or new_work_folder(spark, "series_load")
@@ -38,7 +38,7 @@ def load_series_snapshot_job(spark: SparkSession, data_dir: str, root: str | Non
     write_version(decode_errors(payloads), f"{root}/quarantine", version)
     commit_version(spark, f"{root}/quarantine", version)
     snapshot_version, rows = overwrite_snapshot(decode_payloads(payloads), f"{root}/raw_series", "raw series snapshot")
-    report = spark.createDataFrame([(snapshot_version, rows, rows)], "version string, records_fetched long, rows_loaded long")
+    report = spark.createDataFrame([(snapshot_version, count_records(payloads), rows)], "version string, records_fetched long, rows_loaded long")
     report.coalesce(1).write.mode("append").parquet(f"{root}/load_reports")
     return read_current(spark, f"{root}/raw_series", schema=RAW_SERIES)
 

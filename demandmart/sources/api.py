@@ -10,19 +10,42 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StringType
+from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
 BODY_TYPE = ArrayType(ArrayType(StringType()))
 RECORD_FIELDS = ("cell_value", "error_data", "time_slot_id", "seasonally_adj", "category_code", "data_type_code")
 RAW_COLUMNS = RECORD_FIELDS + ("geo_level", "_loaded_at")
 
 
+def _quoted_numbers(body: Column) -> Column:
+    """Put bare numbers in quotes, so that their text is copied as sent (5.10 stays 5.10).
+
+    Quotes split a body into parts outside and inside of strings by turns; bodies with escaped
+    quotes are left as they are.
+    """
+    outside = F.transform(F.split(body, '"', -1), lambda part, i: F.when(
+        i % 2 == 0, F.regexp_replace(part, "(-?[0-9][-+0-9.eE]*)", '"$1"')).otherwise(part))
+    bare = ~body.contains('\\"') & body.rlike("[\\[,]\\s*-?[0-9]")
+    return F.when(bare, F.array_join(outside, '"')).otherwise(body)
+
+
 def parse_body(body: Column) -> Column:
-    """``array<array<string>>`` of a body, NULL when it is not a JSON array of arrays."""
-    parsed = F.from_json(body, BODY_TYPE)
+    """``array<array<string>>`` of a body, NULL when it is not, as a whole, a JSON array of arrays.
+
+    White space around the array is allowed.  The body is read as the field of an object, so
+    text after the array makes it unreadable instead of being skipped.
+    """
+    held = F.concat(F.lit('{"rows":'), _quoted_numbers(body), F.lit("}"))
+    parsed = F.from_json(held, StructType([StructField("rows", BODY_TYPE)])).getField("rows")
     # from_json maps a non-array element to NULL; such a body counts as undecodable.
     bad_element = F.exists(parsed, lambda e: e.isNull())
-    return F.when(body.isNotNull() & F.trim(body).startswith("[") & ~bad_element, parsed)
+    return F.when(body.isNotNull() & body.rlike("(?s)^[ \\t\\r\\n]*\\[.*\\][ \\t\\r\\n]*\\z") & ~bad_element, parsed)
+
+
+def count_records(payloads: DataFrame, body_col: str = "body") -> int:
+    """Records that the readable bodies hold, header rows left out."""
+    records = F.greatest(F.coalesce(F.size(parse_body(F.col(body_col))), F.lit(0)) - 1, F.lit(0))
+    return payloads.agg(F.sum(records).alias("n")).first()["n"] or 0
 
 
 def decode_status(body_col: str = "body") -> Column:

@@ -30,13 +30,13 @@ def resolve_fetch_result(result: Any) -> dict:
     """Normalise a fetcher's answer to ``markdown`` / ``content`` / ``html`` text.
 
     A dict is read by key; a plain string is markdown; an object is read through its
-    ``markdown`` attribute.  An answer that is none of these is an error.
+    ``markdown`` attribute, which must hold text.  Any other answer is an error.
     """
     if isinstance(result, dict):
         return {k: result.get(k) for k in ("markdown", "content", "html")}
     if isinstance(result, str):
         return {"markdown": result, "content": None, "html": None}
-    if hasattr(result, "markdown"):
+    if getattr(result, "markdown", None):
         return {"markdown": getattr(result, "markdown"), "content": getattr(result, "content", None), "html": None}
     raise TypeError(f"unexpected fetch result of type {type(result).__name__}")
 
@@ -45,7 +45,7 @@ def fetch_pages(targets: DataFrame, fetcher: Callable[[dict], Any], partitions:
                 clock: Callable[[dict], dt.datetime] | None = None) -> DataFrame:
     """Fetch every target row (``url``, ``source_name`` and any extra columns, passed to the
     fetcher as a dict) and stamp the UTC fetch time.  ``partitions`` bounds how many fetches
-    run at once.  Store the result before using it twice: a re-evaluation fetches again.
+    run at once; by default every core fetches.  Store the result before using it twice: a re-evaluation fetches again.
     """
     stamp = clock or (lambda row: _utc_now())
 
@@ -64,7 +64,7 @@ def fetch_pages(targets: DataFrame, fetcher: Callable[[dict], Any], partitions:
                 out.append(rec)
             yield pd.DataFrame(out, columns=["url", "source_name", "markdown", "content", "html", "error", "scraped_at"])
 
-    source = targets.repartition(partitions) if partitions else targets
+    source = targets.repartition(partitions or targets.sparkSession.sparkContext.defaultParallelism)
     return source.mapInPandas(run, FETCH_SCHEMA)
 
 

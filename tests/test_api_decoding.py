@@ -6,7 +6,7 @@ import datetime as dt
 import json
 
 from demandmart.schemas import API_PAYLOADS
-from demandmart.sources.api import decode_errors, decode_payloads
+from demandmart.sources.api import count_records, decode_errors, decode_payloads
 
 T = dt.datetime(2024, 3, 5, 6, 0)
 HEADER = ["cell_value", "error_data", "time_slot_id", "seasonally_adj", "category_code", "data_type_code", "time", "us"]
@@ -49,3 +49,13 @@ def test_quarantine_reasons(spark):
     assert got == {0: "null_body", 1: "undecodable", 2: "undecodable", 3: "undecodable", 4: "header_only",
                    5: "undecodable"}
     assert decode_payloads(payloads(spark, bodies)).count() == 1
+
+
+def test_whole_bodies_and_number_text(spark):
+    # Invented response bodies for the test.
+    good = '["cell_value","time"],["1","2023-01"]'
+    bodies = ["\n\t [" + good + "] \r\n", "[" + good + "] and more", "[" + good + "][]", '[["cell_value","time"],[5.10, "2023-02"],[-1e3,"a, 7, b"]]']
+    rows = payloads(spark, bodies)
+    assert {r["payload_id"]: r["reason"] for r in decode_errors(rows).collect()} == {1: "undecodable", 2: "undecodable"}
+    assert sorted((r.cell_value, r.time_slot_id) for r in decode_payloads(rows).collect()) == [("-1e3", "a, 7, b"), ("1", "2023-01"), ("5.10", "2023-02")]
+    assert count_records(rows) == 3
