@@ -1,16 +1,19 @@
 """Incremental refresh of the mart: apply new loads by rebuilding only the series they touch.
 
-Series are hashed into a fixed number of buckets (``pmod(xxhash64(series key), n)``).
-Each committed version of the mart stores, per table and bucket, the folder holding that
-bucket's rows, plus the load time of the last applied row.  Applying new loads:
+Each committed version stores the rows of the series that its load touched, and an index with
+one row per series of the whole table: the version that holds the series, its number of rows
+and its last load.  Readers take every series from the version that the index names.
+Applying new loads:
 
 1. reads only raw rows loaded after the last applied load time (the filter reaches the
    Parquet scan);
-2. finds the buckets of the series those rows belong to;
-3. for those buckets only, merges the previous current records with the new rows,
-   restages them and recomputes growth, writing new bucket folders;
-4. writes a manifest that points unchanged buckets at their previous folders, records the
-   new last applied load time, and commits the version.
+2. merges them with the previous current records of the same series, restages those and
+   recomputes their growth;
+3. writes these series and the new index, then commits the version.
+
+Older versions keep rows of series that were written again since.  Once such rows outnumber
+the live ones, or the live series are spread over ``MAX_VERSIONS`` versions, the next load
+writes every series anew; readers see no difference.
 
 Growth depends only on rows of the same series, so the result equals a full rebuild,
 including rows whose base row was revised by the new load.  A run stopped before the
@@ -19,124 +22,104 @@ commit leaves the previous version current; running again gives the same result.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+from functools import reduce
+
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from demandmart.operators.mart import FACT_COLUMNS, SERIES_KEYS, fact_sales
 from demandmart.operators.staging import RAW_COLUMNS, current_records, stage_series
 from demandmart.schemas import FACT_SALES, RAW_SERIES
-from demandmart.sources.storage import _hadoop_path, commit_version, current_version, new_version_name
+from demandmart.sources.storage import commit_version, current_version, new_version_name
 
 SERIES_OF_RAW = ("geo_level", "category_code", "data_type_code", "seasonally_adj")
-DEFAULT_BUCKETS = 64
+SERIES_OF_FACT = ("region_code", "category_code", "data_type_code", "seasonally_adj")
+MAX_VERSIONS = 50
 
 
-def series_bucket(n_buckets: int) -> F.Column:
-    return F.pmod(F.xxhash64(*[F.col(c) for c in SERIES_OF_RAW]), F.lit(n_buckets)).cast("int")
+def _in_series(rows: DataFrame, series: DataFrame, columns: Sequence[str], how: str = "left_semi") -> DataFrame:
+    """Rows whose ``columns`` equal a row of ``series`` by position, NULL equal to NULL."""
+    keys = series.toDF(*[f"_key{i}" for i in range(len(columns))])
+    same = reduce(lambda a, b: a & b, [F.col(c).eqNullSafe(F.col(f"_key{i}")) for i, c in enumerate(columns)])
+    return rows.join(keys, same, how)
 
 
-def _manifest(spark: SparkSession, root: str, version: str | None) -> tuple[dict[tuple[str, int], str], object, int]:
+def _index(spark: SparkSession, root: str) -> tuple[DataFrame | None, list[Row]]:
+    """The series index of the latest version, and its totals per version that holds series."""
+    version = current_version(spark, root)
     if version is None:
-        return {}, None, DEFAULT_BUCKETS
-    rows = spark.read.parquet(f"{root}/{version}/_manifest").collect()
-    meta = spark.read.parquet(f"{root}/{version}/_meta").first()
-    return {(r["table"], r["bucket"]): r["path"] for r in rows}, meta["last_loaded_at"], meta["buckets"]
-
-
-def _bucket_folders(spark: SparkSession, folder: str) -> dict[int, str]:
-    fs, p = _hadoop_path(spark, folder)
-    if not fs.exists(p):
-        return {}
-    out = {}
-    for status in fs.listStatus(p):
-        name = status.getPath().getName()
-        if status.isDirectory() and name.startswith("_bucket="):
-            out[int(name.split("=", 1)[1])] = f"{folder}/{name}"
-    return out
-
-
-def _read_buckets(spark: SparkSession, paths: list[str], schema) -> DataFrame:
-    if not paths:
+        return None, []
+    index = spark.read.parquet(f"{root}/{version}/series")
+    return index, index.groupBy("_version").agg(F.sum("n_rows").alias("n_rows"), F.max("last_loaded_at").alias("last_loaded_at")).collect()
+
+
+def _stored(spark: SparkSession, root: str, table: str, schema: T.StructType, held: list[Row]) -> DataFrame:
+    """Every row in the versions that hold series, superseded ones included."""
+    with_version = T.StructType([*schema.fields, T.StructField("_version", T.StringType())])
+    return spark.read.schema(with_version).parquet(*[f"{root}/{h['_version']}/{table}" for h in held])
+
+
+def _live(spark: SparkSession, root: str, table: str, schema: T.StructType, series: Sequence[str],
+          index: DataFrame | None, held: list[Row]) -> DataFrame:
+    """The rows of every series from the version that the index names."""
+    if index is None:
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(*paths)
-
-
-def merge_rows(spark: SparkSession, new_rows: DataFrame, root: str, version: str, n_buckets: int = DEFAULT_BUCKETS,
-               build_fact: bool = True) -> str | None:
-    """Merge raw rows into the bucketed current records (and fact) under ``root`` as
-    ``version``; only buckets holding a new row are rewritten.  Returns the version, or
-    None when there were no rows.  The merge keeps the latest load per record key, so it
-    is idempotent and independent of the order rows arrive in."""
-    prev_version = current_version(spark, root)
-    manifest, last_loaded, buckets = _manifest(spark, root, prev_version)
-    n_buckets = buckets if prev_version else n_buckets
-    rows = new_rows.select(*RAW_COLUMNS).withColumn("_bucket", series_bucket(n_buckets))
-    if prev_version is None:
-        # Nothing to merge with: every bucket is new, so skip the pass that finds them.
-        affected, hi = None, None
-    else:
-        summary = rows.agg(F.max("_loaded_at").alias("hi"), F.collect_set("_bucket").alias("b")).first()
-        if summary["hi"] is None:
-            return None
-        affected, hi = sorted(summary["b"]), summary["hi"]
-    base = f"{root}/{version}"
-    old_paths = [manifest[("current", b)] for b in (affected or []) if ("current", b) in manifest]
-    old_current = _read_buckets(spark, old_paths, RAW_SERIES)
-    # After current records a series holds at most one row per period, so buckets are
-    # balanced; one shuffle by bucket before each write gives one file per bucket.
-    merged = current_records(old_current.unionByName(rows.drop("_bucket")))
-    merged.withColumn("_bucket", series_bucket(n_buckets)).repartition(n_buckets, "_bucket").write.mode(
-        "overwrite").partitionBy("_bucket").parquet(f"{base}/current")
-    new_paths = {("current", b): p for b, p in _bucket_folders(spark, f"{base}/current").items()}
-    if affected is None:
-        if not new_paths:
-            return None
-        affected = sorted(b for _, b in new_paths)
-        hi = spark.read.parquet(f"{base}/current").agg(F.max("_loaded_at")).first()[0]
+    rows = _stored(spark, root, table, schema, held)
+    if len(held) > 1:
+        rows = _in_series(rows, index.select(*SERIES_OF_RAW, "_version"), (*series, "_version"))
+    return rows.drop("_version")
+
+
+def merge_rows(spark: SparkSession, new_rows: DataFrame, root: str, version: str, build_fact: bool = True) -> str | None:
+    """Merge raw rows into the current records (and fact) under ``root`` as ``version``; only
+    series with a new row are written.  Returns the version, or None when there were no rows.
+    The merge keeps the latest load per record key, so it is idempotent and independent of
+    the order rows arrive in."""
+    rows = new_rows.select(*RAW_COLUMNS)
+    if rows.isEmpty():
+        return None
+    index, held = _index(spark, root)
+    touched_only = False
+    if index is not None:
+        old = _live(spark, root, "current", RAW_SERIES, SERIES_OF_RAW, index, held)
+        stored = _stored(spark, root, "current", RAW_SERIES, held).count()
+        touched_only = len(held) < MAX_VERSIONS and stored <= 2 * sum(h["n_rows"] for h in held)
+        if touched_only:
+            old = _in_series(old, rows.select(*SERIES_OF_RAW).distinct(), SERIES_OF_RAW)
+        rows = old.select(*RAW_COLUMNS).unionByName(rows)
+    base, mark = f"{root}/{version}", F.lit(version).alias("_version")
+    current_records(rows).select("*", mark).write.mode("overwrite").parquet(f"{base}/current")
+    current = spark.read.parquet(f"{base}/current")
     if build_fact:
-        current = spark.read.parquet(f"{base}/current").select(*RAW_COLUMNS)
-        staged = stage_series(current).withColumn("_bucket", series_bucket(n_buckets)).repartition(n_buckets, "_bucket")
-        # The bucket leads the series key, so the growth window reuses the bucket exchange.
-        fact = fact_sales(staged, series_keys=("_bucket",) + tuple(SERIES_KEYS)).withColumn("_bucket", _fact_bucket(n_buckets))
-        fact.write.mode("overwrite").partitionBy("_bucket").parquet(f"{base}/fact")
-        new_paths.update({("fact", b): p for b, p in _bucket_folders(spark, f"{base}/fact").items()})
-    out = {k: v for k, v in manifest.items() if k[1] not in set(affected)}
-    out.update(new_paths)
-    spark.createDataFrame([(t, b, p) for (t, b), p in sorted(out.items())], "table string, bucket int, path string") \
-        .coalesce(1).write.mode("overwrite").parquet(f"{base}/_manifest")
-    hi = hi if last_loaded is None else max(hi, last_loaded)
-    spark.createDataFrame([(hi, n_buckets)], "last_loaded_at timestamp_ntz, buckets int") \
-        .coalesce(1).write.mode("overwrite").parquet(f"{base}/_meta")
+        fact_sales(stage_series(current), series_keys=SERIES_KEYS).select("*", mark).write.mode("overwrite").parquet(f"{base}/fact")
+    series = current.groupBy(*SERIES_OF_RAW).agg(F.count(F.lit(1)).alias("n_rows"), F.max("_loaded_at").alias("last_loaded_at")).select("*", mark)
+    if touched_only:
+        series = _in_series(index, current.select(*SERIES_OF_RAW).distinct(), SERIES_OF_RAW, "left_anti").unionByName(series)
+    series.write.mode("overwrite").parquet(f"{base}/series")
     commit_version(spark, root, version)
     return version
 
 
-def apply_loads(spark: SparkSession, raw: DataFrame, root: str, n_buckets: int = DEFAULT_BUCKETS) -> str | None:
+def apply_loads(spark: SparkSession, raw: DataFrame, root: str) -> str | None:
     """Apply every raw row loaded after the last applied load; returns the new version, or
     None when there was nothing new."""
-    _, last_loaded, _ = _manifest(spark, root, current_version(spark, root))
+    last_loaded = last_applied(spark, root)
     new_rows = raw if last_loaded is None else raw.where(F.col("_loaded_at") > F.lit(last_loaded))
-    return merge_rows(spark, new_rows, root, new_version_name(), n_buckets)
-
-
-def _fact_bucket(n_buckets: int) -> F.Column:
-    return F.pmod(F.xxhash64(F.col("region_code"), F.col("category_code"), F.col("data_type_code"),
-                             F.col("seasonally_adj")), F.lit(n_buckets)).cast("int")
+    return merge_rows(spark, new_rows, root, new_version_name())
 
 
 def read_fact(spark: SparkSession, root: str) -> DataFrame:
     """The fact of the latest committed version (empty before the first one)."""
-    manifest, _, _ = _manifest(spark, root, current_version(spark, root))
-    paths = [p for (t, _), p in sorted(manifest.items()) if t == "fact"]
-    return _read_buckets(spark, paths, FACT_SALES).select(*FACT_COLUMNS)
+    return _live(spark, root, "fact", FACT_SALES, SERIES_OF_FACT, *_index(spark, root)).select(*FACT_COLUMNS)
 
 
 def read_current_records(spark: SparkSession, root: str) -> DataFrame:
     """The current records of the latest committed version (empty before the first one)."""
-    manifest, _, _ = _manifest(spark, root, current_version(spark, root))
-    paths = [p for (t, _), p in sorted(manifest.items()) if t == "current"]
-    return _read_buckets(spark, paths, RAW_SERIES).select(*RAW_COLUMNS)
+    return _live(spark, root, "current", RAW_SERIES, SERIES_OF_RAW, *_index(spark, root)).select(*RAW_COLUMNS)
 
 
 def last_applied(spark: SparkSession, root: str):
-    return _manifest(spark, root, current_version(spark, root))[1]
+    """The latest load time among the applied rows, or None before the first version."""
+    return max((h["last_loaded_at"] for h in _index(spark, root)[1] if h["last_loaded_at"] is not None), default=None)

@@ -1,8 +1,7 @@
 """The current series kept up to date from a stream of raw series loads.
 
-Each micro-batch is merged into the current table, which is split into buckets by a hash
-of the series key; only the buckets holding a row of the batch are rewritten, and the
-rest of the table is carried over by reference.  The merge keeps, per record key, the row
+Each micro-batch is merged into the current table; only the series that the batch touches
+are written, and the rest of the table is carried over by reference.  The merge keeps, per record key, the row
 of the greatest load time (then the greatest cell value), so it is idempotent and
 order-free: a replayed batch, late rows and any split of the input into batches give the
 same table.  Every batch publishes a new version named after its batch id; a replay of an
@@ -13,7 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from demandmart.plans.incremental import DEFAULT_BUCKETS, merge_rows, read_current_records
+from demandmart.plans.incremental import merge_rows, read_current_records
 from demandmart.schemas import RAW_SERIES
 from demandmart.sources.storage import committed_versions
 from demandmart.streaming.sources import stream_table
@@ -23,19 +22,18 @@ def _version_for(batch_id: int) -> str:
     return f"b{batch_id:012d}"
 
 
-def upsert_batch(spark: SparkSession, batch: DataFrame, batch_id: int, root: str, n_buckets: int = DEFAULT_BUCKETS) -> None:
+def upsert_batch(spark: SparkSession, batch: DataFrame, batch_id: int, root: str) -> None:
     version = _version_for(batch_id)
     if version in committed_versions(spark, root):
         return
-    merge_rows(spark, batch, root, version, n_buckets, build_fact=False)
+    merge_rows(spark, batch, root, version, build_fact=False)
 
 
 def start_series_current(spark: SparkSession, source: str, root: str, checkpoint: str,
-                         max_files_per_trigger: int | None = None, available_now: bool = True,
-                         n_buckets: int = DEFAULT_BUCKETS):
+                         max_files_per_trigger: int | None = None, available_now: bool = True):
     """Start the stream; returns the running ``StreamingQuery``."""
     stream = stream_table(spark, source, RAW_SERIES, max_files_per_trigger)
-    writer = (stream.writeStream.foreachBatch(lambda df, bid: upsert_batch(spark, df, bid, root, n_buckets))
+    writer = (stream.writeStream.foreachBatch(lambda df, bid: upsert_batch(spark, df, bid, root))
               .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()

@@ -11,7 +11,8 @@ from demandmart.operators.classifier import cross_validated_agreement
 from demandmart.operators.forecasting import backtest, seasonal_adjustment, seasonal_forecast
 from demandmart.operators.inventory import stock_risk_signals
 from demandmart.plans.common import mart_fact
-from demandmart.plans.incremental import apply_loads, last_applied, read_fact
+from demandmart.plans import incremental
+from demandmart.plans.incremental import apply_loads, last_applied, read_current_records, read_fact
 from demandmart.plans.model_jobs import labelled_pages
 from demandmart.sources.storage import current_version
 from demandmart.sources.tables import scan_table
@@ -24,7 +25,7 @@ def test_incremental_equals_full_and_resumes(spark, data_dirs):
     raw = scan_table(spark, data_dir, "raw_series")
     root = tempfile.mkdtemp(prefix="incr-")
     cut = F.lit("2025-06-01 00:00:00").cast("timestamp_ntz")
-    apply_loads(spark, raw.where(F.col("_loaded_at") < cut), root, n_buckets=16)
+    apply_loads(spark, raw.where(F.col("_loaded_at") < cut), root)
     first = current_version(spark, root)
     # A run that stops before its commit leaves the previous version current.
     failing = raw.withColumn("cell_value", F.raise_error(F.lit("stopped")))
@@ -37,6 +38,36 @@ def test_incremental_equals_full_and_resumes(spark, data_dirs):
     assert_same_rows(read_fact(spark, root), _Rel(mart_fact(spark, data_dir)))
 
 
+def _load(spark, day, values):
+    """One made-up load: a value per category and month."""
+    rows = [(value, "no", month, "no", category, "SM", None, f"2025-01-{day:02d} 00:00:00") for (category, month), value in values.items()]
+    names = "cell_value string, error_data string, time_slot_id string, seasonally_adj string, category_code string, data_type_code string, geo_level string, at string"
+    return spark.createDataFrame(rows, names).withColumn("_loaded_at", F.col("at").cast("timestamp_ntz")).drop("at")
+
+
+def test_only_touched_series_are_written(spark):
+    root = tempfile.mkdtemp(prefix="incr-")
+    first = _load(spark, 1, {(c, m): "100" for c in ("448", "451", None) for m in ("2024-01", "2024-02")})
+    apply_loads(spark, first, root)
+    revised = _load(spark, 2, {("451", "2024-01"): "50", (None, "2024-03"): "200"})
+    version = apply_loads(spark, first.union(revised), root)
+    for table in ("current", "fact"):
+        written = spark.read.parquet(f"{root}/{version}/{table}")
+        assert {r[0] for r in written.select("category_code").collect()} == {"451", None}
+    growth = {(r["category_code"], r["period"]): r["month_over_month_pct"] for r in read_fact(spark, root).collect()}
+    assert growth == {("448", "2024-01"): None, ("448", "2024-02"): 0.0, ("451", "2024-01"): None, ("451", "2024-02"): 1.0,
+                      (None, "2024-01"): None, (None, "2024-02"): 0.0, (None, "2024-03"): 1.0}
+
+
+def test_many_loads_are_gathered_again(spark, monkeypatch):
+    monkeypatch.setattr(incremental, "MAX_VERSIONS", 2)
+    root = tempfile.mkdtemp(prefix="incr-")
+    for day, category in enumerate(("448", "451", "452"), 1):
+        version = apply_loads(spark, _load(spark, day, {(category, "2024-01"): str(day)}), root)
+    assert spark.read.parquet(f"{root}/{version}/current").count() == 3
+    assert {(r["category_code"], r["cell_value"]) for r in read_current_records(spark, root).collect()} == {("448", "1"), ("451", "2"), ("452", "3")}
+
+
 def test_forecast_beats_seasonal_naive_on_held_out_year(spark, data_dirs):
     fact = mart_fact(spark, data_dirs["sf0.01"]).where((F.col("data_type_code") == "SM") & (F.col("seasonally_adj") == "no"))
     res = backtest(fact, "2025-03").first()
