@@ -8,6 +8,7 @@ import os
 import tempfile
 
 from demandmart.operators.mart import fact_sales
+from demandmart.operators.quality import run_checks
 from demandmart.operators.staging import current_records, stage_series
 from demandmart.plans import mart_jobs, seasonality_jobs
 from demandmart.sources.tables import scan_table
@@ -48,3 +49,12 @@ def test_no_python_evaluation_in_mart_and_dashboard_jobs(spark, data_dirs):
                 seasonality_jobs.dashboard_kpis_per_request_job, seasonality_jobs.sales_slice_job):
         p = plan(job(spark, data_dirs["sf0.001"]))
         assert "EvalPython" not in p and "PythonUDF" not in p and "MapInPandas" not in p
+
+
+def test_checks_scan_each_table_once(spark, data_dirs):
+    root = tempfile.mkdtemp(prefix="plan-")
+    version = mart_jobs.build_mart_version(spark, scan_table(spark, data_dirs["sf0.001"], "raw_series"), root)
+    tables = {t: spark.read.parquet(f"{root}/{version}/{t}") for t in mart_jobs.MART_TABLES}
+    tree = plan(run_checks(tables)).split("\n\n")[0]
+    parents = 2  # the dates and categories that the fact refers to
+    assert tree.count("Scan parquet") == len(tables) + parents
