@@ -10,7 +10,7 @@ from demandmart.functions.labels import month_action
 from demandmart.operators import seasonality as S
 from demandmart.operators.mart import dim_category
 from demandmart.operators.requests import kpis_per_request, slices_per_request
-from demandmart.plans.common import default_slice, staged_current, unadjusted_sales
+from demandmart.plans.common import default_slice, materialize, staged_current, unadjusted_sales
 from demandmart.sources.tables import scan_table
 
 
@@ -83,7 +83,8 @@ def seasonal_profile_by_category_job(spark: SparkSession, data_dir: str) -> Data
 
 
 def select_categories_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return S.select_categories(dim_category(staged_current(spark, data_dir)))
+    categories = materialize(spark, dim_category(staged_current(spark, data_dir)), "categories")
+    return S.select_categories(categories)
 
 
 def slices_per_request_job(spark: SparkSession, data_dir: str) -> DataFrame:
