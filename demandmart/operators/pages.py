@@ -164,8 +164,8 @@ TOKEN_PATTERN = "[\\p{L}\\p{Nd}]+"
 
 
 def tokens(text: Column) -> Column:
-    """Maximal runs of Unicode letters or digits, lower-cased."""
-    return F.regexp_extract_all(F.lower(text), F.lit(TOKEN_PATTERN), 0)
+    """Maximal runs of Unicode letters or digits, each then lower-cased."""
+    return F.transform(F.regexp_extract_all(text, F.lit(TOKEN_PATTERN), 0), F.lower)
 
 
 def shingles(token_col: str, k: int = 5) -> Column:

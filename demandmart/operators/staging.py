@@ -77,13 +77,13 @@ def drop_invalid_periods(df: DataFrame, col: str = "time_slot_id") -> DataFrame:
     return df.where(~is_unusable_period(F.col(col)))
 
 
-def stage_series(raw: DataFrame, zero_tokens: Sequence[str] = ZERO_TOKENS) -> DataFrame:
+def stage_series(raw: DataFrame, zero_tokens: Sequence[str] = ZERO_TOKENS, keep: Sequence[str] = ()) -> DataFrame:
     """Usable monthly records, repeats kept: suppressed cells and unusable periods are
-    dropped; 'Z' is zero; other unreadable cells keep the row with a NULL measure.  One
-    filter and one projection, no shuffle."""
+    dropped; 'Z' is zero; other unreadable cells keep the row with a NULL measure.  Further
+    columns named in ``keep`` stay.  One filter and one projection, no shuffle."""
     kept = drop_invalid_periods(drop_suppressed(raw))
     return kept.select(
         F.col("time_slot_id").alias("period"), "geo_level", "category_code", "data_type_code",
         "seasonally_adj", "error_data", parse_measure(F.col("cell_value"), zero_tokens).alias("sales_millions"),
-        "_loaded_at",
+        "_loaded_at", *keep,
     )

@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from demandmart.plans import load_jobs, mart_jobs, model_jobs, page_jobs, seasonality_jobs, series_jobs, stream_jobs
+from demandmart.plans import load_jobs, mart_jobs, model_jobs, page_jobs, scheduled_jobs, seasonality_jobs, series_jobs, stream_jobs
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -19,6 +19,6 @@ def _named(module, suffix: str = "_job") -> dict[str, Job]:
 def jobs() -> dict[str, Job]:
     """Every job, by the name of what it returns."""
     out: dict[str, Job] = {}
-    for module in (series_jobs, mart_jobs, seasonality_jobs, load_jobs, page_jobs, model_jobs, stream_jobs):
+    for module in (series_jobs, mart_jobs, seasonality_jobs, load_jobs, page_jobs, model_jobs, scheduled_jobs, stream_jobs):
         out.update(_named(module))
     return out

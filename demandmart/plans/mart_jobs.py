@@ -18,6 +18,7 @@ from demandmart.operators.mart import (
 )
 from demandmart.operators.quality import run_checks
 from demandmart.operators.staging import current_records, stage_series
+from demandmart.operators.values import suspect_values
 from demandmart.plans.common import mart_fact, materialize, raw_series, staged_current
 from demandmart.session import new_work_folder
 from demandmart.sources.storage import commit_version, new_version_name, read_current, write_version
@@ -27,7 +28,7 @@ FACT_SORT = ["region_code", "category_code", "data_type_code", "seasonally_adj",
 
 
 def build_mart_version(spark: SparkSession, raw: DataFrame, root: str, parallel_writes: int = 4,
-                       regions_from_data: bool = False) -> str:
+                       regions_from_data: bool = False, version: str | None = None) -> str:
     """Write staging, three dimensions and the fact as one new version under ``root``, run the
     fourteen checks on what was written and store their results, then switch readers to the
     new version.  A failure before the switch leaves the previous version current.
@@ -35,9 +36,9 @@ def build_mart_version(spark: SparkSession, raw: DataFrame, root: str, parallel_
     Staging is written first (three tables are built from it); the dimensions and the fact
     are independent, so their writes are submitted together as concurrent Spark jobs.  The
     region dimension is the national row, or with ``regions_from_data`` one row per region
-    the series carries.
+    the series carries.  Name a ``version`` to switch to tables written under it before as well.
     """
-    version = new_version_name()
+    version = version or new_version_name()
     staged_path = write_version(stage_series(current_records(raw)), root, version, "stg_series")
     staged = spark.read.parquet(staged_path)
     builds = [
@@ -136,6 +137,11 @@ def demand_volatility_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.demand_volatility(_sales(spark, data_dir, True))
 
 
+def suspect_sales_values_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales values far out of line with the months around them."""
+    return suspect_values(_sales(spark, data_dir, False))
+
+
 def peak_month_by_year_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.peak_month_by_year(_sales(spark, data_dir, True))
 

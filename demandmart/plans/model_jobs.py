@@ -10,7 +10,9 @@ from demandmart.operators.classifier import score_pages, train_not_found_model
 from demandmart.operators.forecasting import backtest, seasonal_adjustment, seasonal_adjustment_accuracy, seasonal_forecast
 from demandmart.operators.inventory import inventory_to_sales_check, stock_risk_signals
 from demandmart.operators.pages import STATUS_LOADED, classify_attempts
-from demandmart.plans.common import mart_fact
+from demandmart.operators.reconciliation import regional_forecast
+from demandmart.operators.staging import RECORD_KEY, latest_per_key, stage_series
+from demandmart.plans.common import mart_fact, materialize
 from demandmart.sources.tables import scan_table
 
 
@@ -35,6 +37,12 @@ def demand_forecast_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return seasonal_forecast(fact)
 
 
+def regional_forecast_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales forecasts of regions that add up to their nation's, per category and month."""
+    survey = latest_per_key(scan_table(spark, data_dir, "survey_series"), (*RECORD_KEY, "parent_geo"), ("_loaded_at", "cell_value"))
+    return regional_forecast(materialize(spark, stage_series(survey, keep=["parent_geo"]), "staged_survey"))
+
+
 def seasonal_adjustment_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return seasonal_adjustment(mart_fact(spark, data_dir))
 

@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 
 from demandmart.functions.text import url_slug
 from demandmart.operators import pages as P
+from demandmart.operators.links import uncovered_links
+from demandmart.operators.search import page_terms, search_pages
 from demandmart.plans.common import materialize
 from demandmart.session import new_work_folder
-from demandmart.sources.storage import append_history, export_markdown, new_version_name
+from demandmart.sources.storage import append_history, export_markdown, latest_per_slug, new_version_name
 from demandmart.sources.tables import scan_table
 
 ATTEMPT_COLUMNS = ("fetch_id", "run_id", "url", "source_name", "status", "content", "slug", "scraped_at")
@@ -19,6 +21,24 @@ def attempts(spark: SparkSession, data_dir: str) -> DataFrame:
     return P.classify_attempts(scan_table(spark, data_dir, "scrape_results"))
 
 
+def publish_pages(spark: SparkSession, loaded: DataFrame, root: str, loaded_at=None) -> None:
+    """Append loaded pages to the history under ``root`` and write one markdown file for each slug
+    among them, from its winning row in the whole history.
+
+    Times and urls alone tell which rows win.  Texts are read only from the load dates that hold
+    winners, usually just this one.
+    """
+    stamp = loaded_at or spark.range(1).select(F.localtimestamp().alias("t")).first()["t"]
+    append_history(loaded.select("url", "source_name", "content", "scraped_at"), f"{root}/raw_pages", stamp)
+    history = spark.read.parquet(f"{root}/raw_pages").withColumn("_slug", url_slug(F.col("url")))
+    touched = loaded.select(url_slug(F.col("url")).alias("_slug")).distinct()
+    rows = history.select("_slug", "url", "scraped_at", "_load_date").join(touched, "_slug", "left_semi")
+    newest = rows.groupBy("_slug").agg(F.max(F.struct("scraped_at", "url")).alias("w")).select("_slug", "w.*")
+    dates = [r[0] for r in rows.join(newest, ["_slug", "url", "scraped_at"]).select("_load_date").distinct().collect()]
+    winners = history.where(F.col("_load_date").isin(dates)).join(newest, ["_slug", "url", "scraped_at"], "left_semi")
+    export_markdown(winners, f"{root}/corpus").write.mode("append").parquet(f"{root}/manifests")
+
+
 def ingest_pages_job(spark: SparkSession, data_dir: str, root: str | None = None, loaded_at=None) -> DataFrame:
     """Classify every fetch attempt, append loaded pages to the page history, export one
     markdown file per slug touched by this load, and store a per-run load report.
@@ -30,18 +50,11 @@ def ingest_pages_job(spark: SparkSession, data_dir: str, root: str | None = None
     rewrites the same files.
     """
     root = root or new_work_folder(spark, "ingest")
-    stamp = loaded_at or spark.range(1).select(F.localtimestamp().alias("t")).first()["t"]
     classified = attempts(spark, data_dir).select(*ATTEMPT_COLUMNS, "target_id")
     attempts_path = f"{root}/attempts/{new_version_name()}"
     classified.write.parquet(attempts_path)
     stored = spark.read.parquet(attempts_path)
-    loaded = stored.where(F.col("status") == P.STATUS_LOADED)
-    append_history(loaded.select("url", "source_name", "content", "scraped_at"), f"{root}/raw_pages", stamp)
-    history = spark.read.parquet(f"{root}/raw_pages")
-    touched = loaded.select("slug").distinct()
-    in_load = history.withColumn("_slug", url_slug(F.col("url"))).join(
-        touched.withColumnRenamed("slug", "_slug"), "_slug", "left_semi").drop("_slug")
-    export_markdown(in_load, f"{root}/corpus").write.mode("append").parquet(f"{root}/manifests")
+    publish_pages(spark, stored.where(F.col("status") == P.STATUS_LOADED), root, loaded_at)
     P.load_summary(stored).write.mode("append").parquet(f"{root}/load_reports")
     return stored.select(*ATTEMPT_COLUMNS)
 
@@ -102,6 +115,17 @@ def corpus_index_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return P.corpus_index(scan_table(spark, data_dir, "raw_pages"))
 
 
+def discover_scrape_targets_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pages that stored pages link to and that no target covers yet."""
+    return uncovered_links(scan_table(spark, data_dir, "raw_pages"), scan_table(spark, data_dir, "scrape_targets"))
+
+
+def knowledge_base_search_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five stored pages that match each question best."""
+    pages = page_terms(latest_per_slug(scan_table(spark, data_dir, "raw_pages")))
+    return search_pages(materialize(spark, pages, "page_terms"), scan_table(spark, data_dir, "kb_questions"))
+
+
 def near_duplicate_pages_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Near-duplicate URL pairs; the shingle sets are stored once and feed every later step."""
     shingled = materialize(spark, P.page_shingles(scan_table(spark, data_dir, "raw_pages")), "page_shingles")

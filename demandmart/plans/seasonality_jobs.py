@@ -10,6 +10,8 @@ from demandmart.functions.labels import month_action
 from demandmart.operators import seasonality as S
 from demandmart.operators.mart import dim_category
 from demandmart.operators.requests import kpis_per_request, slices_per_request
+from demandmart.operators.retail_share import category_share_of_retail
+from demandmart.operators.staging import current_records, stage_series
 from demandmart.plans.common import default_slice, materialize, staged_current, unadjusted_sales
 from demandmart.sources.tables import scan_table
 
@@ -18,6 +20,11 @@ def sales_slice_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return default_slice(spark, data_dir)
 
 
+def category_share_of_retail_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each category's share of all retail trade per region and month, and its seasonal swing."""
+    return category_share_of_retail(stage_series(current_records(scan_table(spark, data_dir, "survey_series"))))
+
+
 def demand_action_calendar_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which calendar months carry the most demand, and what a planner does in each."""
     cal = S.action_calendar(default_slice(spark, data_dir))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from demandmart.operators import profiling
 from demandmart.operators.staging import current_records, series_as_of, stage_series
+from demandmart.operators.values import series_value_history
 from demandmart.plans.common import raw_series
 from demandmart.session import new_work_folder
 from demandmart.sources.storage import overwrite_snapshot, read_current
@@ -23,6 +24,11 @@ def stage_series_job(spark: SparkSession, data_dir: str) -> DataFrame:
         "sales_millions", "_loaded_at")
 
 
+def series_value_history_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every value a series record ever had, with the time span in which it was current."""
+    return series_value_history(raw_series(spark, data_dir))
+
+
 def current_series_snapshot_job(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """One current row per record key, the latest load winning, published as a new version
     of the current-series table and read back from it."""

@@ -40,6 +40,12 @@ FILTER_REQUESTS = _schema(
 PAGE_LABELS = _schema(("fetch_id", L), ("is_not_found", I), ("labeled_at", TS))
 PAGES = _schema(("page_id", L), ("url", S), ("html", S))
 
+PAGE_RESPONSES = _schema(
+    ("target_id", L), ("result_type", S), ("markdown", S), ("content", S), ("failure", S), ("answered_at", TS),
+)
+KB_QUESTIONS = _schema(("question_id", L), ("question", S), ("asked_at", TS))
+SURVEY_SERIES = StructType([*RAW_SERIES.fields, StructField("parent_geo", S)])
+
 STAGED_SERIES = _schema(
     ("period", S), ("geo_level", S), ("category_code", S), ("data_type_code", S), ("seasonally_adj", S),
     ("error_data", S), ("sales_millions", D), ("_loaded_at", TS),
@@ -67,4 +73,7 @@ TABLES: dict[str, StructType] = {
     "filter_requests": FILTER_REQUESTS,
     "page_labels": PAGE_LABELS,
     "pages": PAGES,
+    "page_responses": PAGE_RESPONSES,
+    "kb_questions": KB_QUESTIONS,
+    "survey_series": SURVEY_SERIES,
 }

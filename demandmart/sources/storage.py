@@ -89,9 +89,13 @@ def overwrite_snapshot(df: DataFrame, root: str, name: str = "snapshot") -> tupl
 
 
 def append_history(df: DataFrame, path: str, loaded_at=None) -> None:
-    """Append rows to an append-only history without deduplication, stamping the load time."""
+    """Append rows to an append-only history without deduplication, stamping the load time.
+
+    The history is partitioned by ``_load_date``, so that readers of few loads skip the others.
+    """
     stamp = F.lit(loaded_at).cast("timestamp_ntz") if loaded_at is not None else F.localtimestamp()
-    df.withColumn("_loaded_at", stamp).write.mode("append").parquet(path)
+    stamped = df.withColumn("_loaded_at", stamp).withColumn("_load_date", F.to_date("_loaded_at"))
+    stamped.write.mode("append").partitionBy("_load_date").parquet(path)
 
 
 def _arrow_target(directory: str):

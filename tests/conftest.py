@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 TABLES = ("raw_series", "api_payloads", "scrape_targets", "scrape_results", "raw_pages",
-          "filter_requests", "page_labels", "pages")
+          "filter_requests", "page_labels", "pages", "survey_series")
 
 
 def data_root() -> str:
