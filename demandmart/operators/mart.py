@@ -104,11 +104,3 @@ def fact_sales(staged: DataFrame, series_keys: Sequence[str] = SERIES_KEYS, lag_
     else:
         raise ValueError(f"unknown lag_mode {lag_mode!r}")
     return out.select(*FACT_COLUMNS)
-
-
-def month_over_month(staged: DataFrame, series_keys: Sequence[str] = SERIES_KEYS, lag_mode: str = "rows") -> DataFrame:
-    return fact_sales(staged, series_keys, lag_mode).drop("year_over_year_pct")
-
-
-def year_over_year(staged: DataFrame, series_keys: Sequence[str] = SERIES_KEYS, lag_mode: str = "rows") -> DataFrame:
-    return fact_sales(staged, series_keys, lag_mode).drop("month_over_month_pct")

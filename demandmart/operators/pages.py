@@ -191,6 +191,24 @@ def page_shingles(history: DataFrame, k: int = 5) -> DataFrame:
     return pages.withColumn("set_id", F.xxhash64(F.array_sort("sh")))
 
 
+#: Members of one group that a task pairs with as many others at most.
+PAIR_BLOCK = 2_000
+
+
+def _pairs_within(members: DataFrame, group: Sequence[str], member: str, block: int = PAIR_BLOCK) -> DataFrame:
+    """``x < y`` for all pairs of members of each group.
+
+    A large group is cut into blocks and every pair of blocks has its own join key, so no task
+    gets a whole hot group; groups of one are left out before the join.
+    """
+    sizes = members.groupBy(*group).agg(F.count(F.lit(1)).alias("_size")).where("_size > 1")
+    sized = members.select(*group, member).join(sizes, [*group]).withColumn("_blocks", F.ceil(F.col("_size") / block))
+    own, every = F.pmod(F.xxhash64(member), F.col("_blocks")), F.explode(F.sequence(F.lit(0).cast("long"), F.col("_blocks") - 1))
+    left = sized.select(*group, F.col(member).alias("x"), own.alias("_i"), every.alias("_j"))
+    right = sized.select(*group, F.col(member).alias("y"), every.alias("_i"), own.alias("_j"))
+    return left.join(right, [*group, "_i", "_j"]).where("x < y").select(*group, "x", "y")
+
+
 def near_duplicate_pairs(pages: DataFrame, bands: int = 16, rows: int = 6, min_similarity: float = 0.8) -> DataFrame:
     """Pairs of URLs from :func:`page_shingles` rows with Jaccard similarity of at least
     ``min_similarity`` and the exact similarity.
@@ -209,10 +227,7 @@ def near_duplicate_pairs(pages: DataFrame, bands: int = 16, rows: int = 6, min_s
         "set_id",
         F.posexplode(F.array(*[F.xxhash64(F.slice("_sig", b * rows + 1, rows)) for b in range(bands)])).alias("band", "bucket"),
     )
-    a, b = band_keys.alias("a"), band_keys.alias("b")
-    cand = (a.join(b, (F.col("a.band") == F.col("b.band")) & (F.col("a.bucket") == F.col("b.bucket"))
-                   & (F.col("a.set_id") < F.col("b.set_id")))
-            .select(F.col("a.set_id").alias("x"), F.col("b.set_id").alias("y")).distinct())
+    cand = _pairs_within(band_keys, ["band", "bucket"], "set_id").select("x", "y").distinct()
     sx = groups.select(F.col("set_id").alias("x"), F.col("sh").alias("sx"))
     sy = groups.select(F.col("set_id").alias("y"), F.col("sh").alias("sy"))
     inter = F.size(F.array_intersect("sx", "sy"))
@@ -222,11 +237,8 @@ def near_duplicate_pairs(pages: DataFrame, bands: int = 16, rows: int = 6, min_s
     ma = pages.select(F.col("set_id").alias("x"), F.col("url").alias("ua"))
     mb = pages.select(F.col("set_id").alias("y"), F.col("url").alias("ub"))
     across = set_pairs.join(ma, "x").join(mb, "y").select("ua", "ub", "similarity")
-    within = (ma.join(pages.select(F.col("set_id").alias("x"), F.col("url").alias("ub")), "x")
-              .where(F.col("ua") < F.col("ub")).select("ua", "ub", F.lit(1.0).alias("similarity")))
-    both = across.unionByName(within)
-    return both.select(F.least("ua", "ub").alias("url_a"), F.greatest("ua", "ub").alias("url_b"), "similarity").where(
-        F.col("url_a") < F.col("url_b")).dropDuplicates(["url_a", "url_b"])
+    within = _pairs_within(pages, ["set_id"], "url").select(F.col("x").alias("ua"), F.col("y").alias("ub"), F.lit(1.0).alias("similarity"))
+    return across.unionByName(within).select(F.least("ua", "ub").alias("url_a"), F.greatest("ua", "ub").alias("url_b"), "similarity")
 
 
 def near_duplicate_pages(history: DataFrame, k: int = 5, bands: int = 16, rows: int = 6,

@@ -50,16 +50,6 @@ def series_as_of(raw: DataFrame, cutoff, key: Sequence[str] = RECORD_KEY) -> Dat
     return current_records(raw.where(F.col("_loaded_at") <= cut), key)
 
 
-def merge_records(target: DataFrame, source: DataFrame, key: Sequence[str] = RECORD_KEY) -> DataFrame:
-    """Upsert ``source`` records into ``target``: per key the greatest ``_loaded_at`` wins, a
-    source row beats a target row at equal load time, then the greatest ``cell_value``."""
-    both = target.select(*RAW_COLUMNS, F.lit(0).alias("_from_source")).unionByName(
-        source.select(*RAW_COLUMNS, F.lit(1).alias("_from_source"))
-    )
-    merged = latest_per_key(both, key, ("_loaded_at", "_from_source", "cell_value"))
-    return merged.select(*RAW_COLUMNS, "_from_source")
-
-
 def is_suppressed(cell: Column, codes: Sequence[str] = SUPPRESSION_CODES) -> Column:
     """NULL or an exact suppression code (case-sensitive, no trimming)."""
     return cell.isNull() | cell.isin(*codes)

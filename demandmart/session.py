@@ -29,13 +29,6 @@ def new_work_folder(spark: SparkSession, name: str) -> str:
     return f"{shared_folder(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Make ``DataFrame.checkpoint()`` write under the shared folder."""
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(shared_folder(spark))
-    return spark.sparkContext.getCheckpointDir()
-
-
 def local_session(cores: int = 8, shuffle_partitions: int | None = None) -> SparkSession:
     """Session for a single machine: adaptive execution on, UTC clock, UI off."""
     builder = (

@@ -8,6 +8,7 @@ never stops the other fetches.
 
 import datetime as dt
 import importlib
+import urllib.error
 import urllib.parse
 import urllib.request
 from collections.abc import Callable, Iterator
@@ -83,10 +84,13 @@ API_FIELDS = ("cell_value", "error_data", "time_slot_id", "seasonally_adj", "cat
 
 
 def http_transport(endpoint: str, params: dict, timeout: float = 60.0) -> tuple[int, str]:
-    """GET ``endpoint`` with query ``params``; an HTTP error raises, failing the load."""
+    """GET ``endpoint`` with query ``params``; a refused request is an answer too, with its status."""
     url = f"{endpoint}?{urllib.parse.urlencode(params)}"
-    with urllib.request.urlopen(url, timeout=timeout) as resp:
-        return resp.status, resp.read().decode("utf-8")
+    try:
+        with urllib.request.urlopen(url, timeout=timeout) as resp:
+            return resp.status, resp.read().decode("utf-8")
+    except urllib.error.HTTPError as refused:
+        return refused.code, refused.read().decode("utf-8", "replace")
 
 
 def _load_callable(spec: str) -> Callable:

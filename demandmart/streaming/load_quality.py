@@ -36,12 +36,15 @@ def _replace_dates(spark: SparkSession, batch: DataFrame, batch_id: int, root: s
     versions = committed_versions(spark, root)
     if version in versions:
         return
-    updated = batch.select(*QUALITY_COLUMNS)
+    # the batch is used twice below; kept, the state behind it is updated once
+    updated = batch.select(*QUALITY_COLUMNS).persist()
+    merged = updated
     if versions:
         kept = read_current(spark, root).join(updated.select("load_date"), "load_date", "left_anti")
-        updated = kept.select(*QUALITY_COLUMNS).unionByName(updated)
-    updated.write.mode("overwrite").parquet(f"{root}/{version}")
+        merged = kept.select(*QUALITY_COLUMNS).unionByName(updated)
+    merged.write.mode("overwrite").parquet(f"{root}/{version}")
     commit_version(spark, root, version)
+    updated.unpersist()
 
 
 def start_load_quality(spark: SparkSession, source: str, root: str, checkpoint: str,

@@ -7,7 +7,8 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from demandmart.operators.mart import REFERENCE_SERIES_KEYS, dim_category, dim_date, fact_sales
-from demandmart.operators.staging import current_records, merge_records, series_as_of, stage_series
+from demandmart.operators.staging import current_records, series_as_of, stage_series
+from demandmart.plans.load_jobs import merge_records_with_report
 from demandmart.schemas import RAW_SERIES
 
 T0 = dt.datetime(2024, 1, 5, 6, 0)
@@ -59,7 +60,7 @@ def test_late_rows_and_as_of(spark):
 def test_merge_prefers_source_at_equal_time(spark):
     target = raw(spark, [("1", "2023-01", "no", T0), ("2", "2023-02", "no", T0)])
     source = raw(spark, [("0", "2023-01", "no", T0), ("3", "2023-03", "no", T0)])
-    got = sorted((r["time_slot_id"], r["cell_value"]) for r in merge_records(target, source).collect())
+    got = sorted((r["time_slot_id"], r["cell_value"]) for r in merge_records_with_report(target, source).collect())
     assert got == [("2023-01", "0"), ("2023-02", "2"), ("2023-03", "3")]
 
 

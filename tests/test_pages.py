@@ -87,6 +87,12 @@ def test_near_duplicates_small_made_up_pages(spark):
                    ("https://b.io/1", "https://c.io/1"): round(56 / 57, 6)}
 
 
+def test_pairs_of_a_split_group_are_complete(spark):
+    members = spark.createDataFrame([("hot", i) for i in range(40)] + [("small", 1), ("small", 2), ("single", 1)], "g string, m long")
+    got = sorted(tuple(r) for r in P._pairs_within(members, ["g"], "m", block=7).collect())
+    assert got == [("hot", a, b) for a in range(40) for b in range(a + 1, 40)] + [("small", 1, 2)]
+
+
 def test_url_mismatch_and_orphans(spark):
     results = spark.createDataFrame([(1, 1, 10, "https://a.io", "a", None, None, None, T),
                                      (2, 1, 11, "https://b.io", "b", None, None, None, T),
