@@ -559,8 +559,43 @@ SELECT load_date, count(*) AS rows, count(*) FILTER (WHERE sup) AS suppressed,
        count(*) FILTER (WHERE NOT sup AND NOT badp AND v IS NULL) AS unreadable
 FROM r GROUP BY load_date"""
 
+# Each category's part of its region's retail total (category 44), unadjusted sales.
+CATEGORY_SHARE_OF_RETAIL = "WITH " + CURRENT_CTE.replace("raw_series", "survey_series") + "," + STAGED_CTE + r""",
+sales AS (
+  SELECT geo_level AS region_code, category_code, period, TRY_CAST(right(period, 2) AS INT) AS month, sales_millions
+  FROM staged WHERE data_type_code = 'SM' AND seasonally_adj = 'no'
+    AND TRY_CAST(left(period, 4) AS INT) IS NOT NULL AND TRY_CAST(right(period, 2) AS INT) BETWEEN 1 AND 12),
+shares AS (
+  SELECT s.*, t.sales_millions AS retail_total,
+         CASE WHEN t.sales_millions > 0 THEN s.sales_millions / t.sales_millions END AS share
+  FROM sales s LEFT JOIN sales t ON t.category_code = '44' AND t.region_code = s.region_code AND t.period = s.period
+  WHERE s.category_code IS NULL OR s.category_code NOT IN ('44', '44X72', '722')),
+means AS (
+  SELECT *, avg(share) OVER (PARTITION BY region_code, category_code, month) AS month_share,
+         avg(share) OVER (PARTITION BY region_code, category_code) AS usual FROM shares)
+SELECT region_code, category_code, period, month, sales_millions, retail_total, share, month_share,
+       CASE WHEN usual > 0 THEN month_share / usual END AS share_index
+FROM means"""
+
+# Spans of equal values over the load times of each record.
+SERIES_VALUE_HISTORY = r"""
+WITH loads AS (
+  SELECT geo_level, category_code, data_type_code, seasonally_adj, time_slot_id, _loaded_at, max(cell_value) AS cell_value
+  FROM raw_series GROUP BY ALL),
+starts AS (
+  SELECT * FROM loads
+  WINDOW w AS (PARTITION BY geo_level, category_code, data_type_code, seasonally_adj, time_slot_id ORDER BY _loaded_at)
+  QUALIFY row_number() OVER w = 1 OR lag(cell_value) OVER w IS DISTINCT FROM cell_value)
+SELECT geo_level, category_code, data_type_code, seasonally_adj, time_slot_id, cell_value, _loaded_at AS valid_from,
+       lead(_loaded_at) OVER w AS valid_to, lead(_loaded_at) OVER w IS NULL AS is_current
+FROM starts
+WINDOW w AS (PARTITION BY geo_level, category_code, data_type_code, seasonally_adj, time_slot_id ORDER BY _loaded_at)"""
+
+
 # Query name -> reference statement.
 REFERENCE_SQL: dict[str, str] = {
+    "category_share_of_retail": CATEGORY_SHARE_OF_RETAIL,
+    "series_value_history": SERIES_VALUE_HISTORY,
     "stage_series": STAGE_SERIES,
     "current_series_snapshot": CURRENT_SERIES_SNAPSHOT,
     "series_as_of": SERIES_AS_OF,

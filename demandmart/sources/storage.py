@@ -151,6 +151,9 @@ def export_markdown(pages: DataFrame, directory: str) -> DataFrame:
     winners = latest_per_slug(pages).select(
         F.concat("slug", F.lit(".md")).alias("file_name"), "url", "content"
     )
+    # a path without a scheme means the cluster's default file system, as for Spark's own writers
+    fs, path = _hadoop_path(pages.sparkSession, directory)
+    directory = fs.makeQualified(path).toString()
     manifest = winners.mapInPandas(_write_files(directory), "file_name string, url string, n_bytes long")
     return manifest
 

@@ -23,6 +23,8 @@ CASES = [
     ("revision_report", series_jobs.revision_report_job, R.REVISION_REPORT),
     ("late_load_report", series_jobs.late_load_report_job, R.LATE_LOAD_REPORT),
     ("adjustment_flag_overlap", series_jobs.adjustment_flag_overlap_job, R.ADJUSTMENT_FLAG_OVERLAP),
+    ("series_value_history", series_jobs.series_value_history_job, R.SERIES_VALUE_HISTORY),
+    ("category_share_of_retail", seasonality_jobs.category_share_of_retail_job, R.CATEGORY_SHARE_OF_RETAIL),
     ("refresh_mart", mart_jobs.refresh_mart_job, R.REFRESH_MART),
     ("incremental_mart_refresh", mart_jobs.incremental_mart_refresh_job, R.REFRESH_MART),
     ("dim_date", mart_jobs.dim_date_job, R.DIM_DATE),

@@ -1,4 +1,4 @@
-"""Value history, values out of line, retail shares and regional forecasts."""
+"""Value history, values out of line and regional forecasts."""
 
 from __future__ import annotations
 
@@ -10,44 +10,10 @@ import pytest
 from demandmart.operators.reconciliation import regional_backtest
 from demandmart.operators.staging import RECORD_KEY, latest_per_key, series_as_of, stage_series
 from demandmart.operators.values import series_value_history, suspect_values
-from demandmart.plans import mart_jobs, model_jobs, seasonality_jobs
+from demandmart.plans import mart_jobs, model_jobs
 from demandmart.plans.common import mart_fact, raw_series
 from demandmart.schemas import RAW_SERIES
 from demandmart.sources.tables import scan_table
-from tests.conftest import duck_for
-from tests.frames import assert_same_rows
-
-CATEGORY_SHARE = r"""
-WITH current AS (
-  SELECT *, row_number() OVER (PARTITION BY geo_level, category_code, data_type_code, seasonally_adj, time_slot_id
-                               ORDER BY _loaded_at DESC, cell_value DESC NULLS LAST) AS rn FROM survey_series),
-sales AS (
-  SELECT geo_level AS region_code, category_code, time_slot_id AS period, TRY_CAST(right(time_slot_id, 2) AS INT) AS month,
-         CASE WHEN cell_value = 'Z' THEN 0.0
-              WHEN regexp_full_match(cell_value, '[ \t\n\r\f\v]*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?[ \t\n\r\f\v]*')
-              THEN TRY_CAST(trim(cell_value, E' \t\n\r\f\v') AS DOUBLE) END AS sales_millions
-  FROM current WHERE rn = 1 AND data_type_code = 'SM' AND seasonally_adj = 'no'
-    AND cell_value NOT IN ('(NA)', '(S)', '(D)', '(X)') AND time_slot_id <> '0'
-    AND TRY_CAST(left(time_slot_id, 4) AS INT) IS NOT NULL AND TRY_CAST(right(time_slot_id, 2) AS INT) BETWEEN 1 AND 12),
-shares AS (
-  SELECT s.*, t.sales_millions AS retail_total,
-         CASE WHEN t.sales_millions > 0 THEN s.sales_millions / t.sales_millions END AS share
-  FROM sales s LEFT JOIN sales t ON t.category_code = '44' AND t.region_code = s.region_code AND t.period = s.period
-  WHERE s.category_code IS NULL OR s.category_code NOT IN ('44', '44X72', '722')),
-means AS (
-  SELECT *, avg(share) OVER (PARTITION BY region_code, category_code, month) AS month_share,
-         avg(share) OVER (PARTITION BY region_code, category_code) AS usual FROM shares)
-SELECT region_code, category_code, period, month, sales_millions, retail_total, share, month_share,
-       CASE WHEN usual > 0 THEN month_share / usual END AS share_index
-FROM means"""
-
-
-@pytest.mark.parametrize("dataset", ["sf0.001", "odd"])
-def test_category_share_matches_sql(spark, data_dirs, dataset):
-    result = seasonality_jobs.category_share_of_retail_job(spark, data_dirs[dataset])
-    assert result.count() > 0
-    assert_same_rows(result, duck_for(data_dirs[dataset]).sql(CATEGORY_SHARE))
-
 
 def _record(value, loaded, category="448"):
     import datetime as dt
