@@ -47,7 +47,7 @@ def text_slices(batch: pa.RecordBatch, column: str = "text", max_bytes: int = 16
 
 
 def whole_groups(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator[pa.Table]:
-    """From batches sorted by ``keys``, yield tables that never cut a group of equal keys.
+    """From batches sorted by ``keys``, none of them null, yield tables that never cut a group of equal keys.
 
     One table may hold many small groups; the rows of a group that crosses batches are kept
     until it ends.
@@ -57,10 +57,10 @@ def whole_groups(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator
         if batch.num_rows == 0:
             continue
         last = [batch.column(k)[-1].as_py() for k in keys]
-        first = 0
         same = np.ones(batch.num_rows, dtype=bool)
-        for k, v in zip(keys, last):
-            same &= batch.column(k).to_numpy(zero_copy_only=False) == v
+        for k in keys:
+            # compared by Arrow: numpy drops zero bytes at the end of a binary value
+            same &= pc.equal(batch.column(k), batch.column(k)[-1]).to_numpy(zero_copy_only=False)
         first = int(np.argmax(same))
         if first or (held and [held[-1].column(k)[-1].as_py() for k in keys] != last):
             head = [*held, batch.slice(0, first)] if first else held

@@ -5,9 +5,10 @@ from __future__ import annotations
 import hashlib
 import random
 
+import pyarrow as pa
 import pytest
 
-from demandmart.llm import exact_dedup, near_dedup, substring_dedup
+from demandmart.llm import common, exact_dedup, near_dedup, substring_dedup
 from tests.llm.brute import near_groups, without_repeats
 
 DOC = "doc_id long, text string"
@@ -50,6 +51,14 @@ def test_near_groups_match_all_pairs(spark, monkeypatch, classes, shingles):
     assert all(r.kept == (r.doc_id == r.component_id) for r in found)
 
 
+def test_groups_stay_whole_before_a_key_that_ends_in_a_zero_byte():
+    batches = [pa.RecordBatch.from_pydict({"key": keys, "row": rows}) for keys, rows in (
+        ([b"a", b"b"], [1, 2]), ([b"b", b"b", b"c\0"], [3, 4, 5]), ([b"c\0", b"d"], [6, 7]))]
+    tables = [table.to_pydict() for table in common.whole_groups(iter(batches), ["key"])]
+    assert [row for table in tables for row in table["row"]] == [1, 2, 3, 4, 5, 6, 7]
+    assert sum(len(set(table["key"])) for table in tables) == 4
+
+
 def test_near_copies_odd_rows(spark):
     rows = [(5, "a b c d e f", "x"), (None, "a b c d e f", "y"), (0, "a b c d e f", None), (7, None, "z")]
     docs = spark.createDataFrame(rows, "doc_id long, text string, component_id string")
