@@ -7,7 +7,8 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
+from pyspark.sql import functions as F
 
 from demandmart.session import new_work_folder
 
@@ -34,6 +35,19 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def commonest(counts: DataFrame, most: int) -> list[Row]:
+    """Rows of ``word, n`` with the highest ``n``, highest first, ``most`` at most; if words tie at
+    that bound, none of them is taken.  Only the chosen rows are collected, not a list per task."""
+    counts = stored(counts, "word-counts")
+    least, words = None, 0
+    for level in counts.groupBy("n").agg(F.count(F.lit(1)).alias("words")).orderBy(F.desc("n")).collect():
+        words += level["words"]
+        if words > most:
+            break
+        least = level["n"]
+    return sorted(counts.where(F.col("n") >= F.lit(least)).collect(), key=lambda r: (-r["n"], r["word"]))
+
+
 def text_slices(batch: pa.RecordBatch, column: str = "text", max_bytes: int = 16 << 20) -> Iterator[pa.RecordBatch]:
     """Cut a batch into runs of rows whose texts hold about ``max_bytes`` together (one row at
     least), so that memory follows bytes, not row counts."""

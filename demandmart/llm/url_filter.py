@@ -19,6 +19,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from demandmart.llm.common import commonest
+
 #: Rule and verdict: a host, which stands for its subdomains too, and the start of a path.
 RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
 #: Words of unwanted sites, and how many blocked addresses each stands for.
@@ -29,6 +31,7 @@ SMOOTHING = 10
 #: Words of the segmenting vocabulary and of the model, and letters of one word, at most.
 VOCABULARY, LONGEST = 50_000, 24
 _LETTERS = re.compile(r"[^\W\d_]+")
+_TAG = re.compile(r"<[^<>]*>")
 
 
 class UrlModel(NamedTuple):
@@ -89,12 +92,33 @@ def judged_urls(pages: DataFrame, rules: dict[str, str] = RULES) -> DataFrame:
     return ruled.withColumn("verdict", F.when(F.col("rule").isNotNull(), F.try_element_at(verdicts, "rule")))
 
 
-def _count(split_by: UrlModel | None):
+def _count_written(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Words of paths and page texts.  A page's own host name is left out: a joined name that its
+    site repeats on every page would pass for one word."""
+    for batch in batches:
+        counts: Counter = Counter()
+        for host, path, html in zip(*(batch.column(c) for c in ("host", "path", "html"))):
+            own = set(_LETTERS.findall(host.as_py()))
+            written = f"{path.as_py()} {_TAG.sub(' ', html.as_py() or '')}".lower()
+            counts.update(w for w in _LETTERS.findall(written) if 1 < len(w) <= LONGEST and w not in own)
+        yield pa.RecordBatch.from_arrays([pa.array(list(counts), pa.string()), pa.array(list(counts.values()), pa.int64())], ["word", "n"])
+
+
+def written_words(pages: DataFrame) -> DataFrame:
+    """``word, n``: how often paths and, if there is a column ``html``, page texts hold each word."""
+    html = F.col("html").cast("string") if "html" in pages.columns else F.lit(None).cast("string")
+    named = pages.select(F.col("url").cast("string").alias("_url"), html.alias("html"))
+    host, path = host_and_path(F.col("_url"))
+    texts = named.select(F.coalesce(host, F.lit("")).alias("host"), F.coalesce(path, F.lit("")).alias("path"), "html")
+    return texts.mapInArrow(_count_written, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
+
+
+def _count(split_by: UrlModel):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             counts: Counter = Counter()
             for host, path, verdict in zip(*(batch.column(c).to_pylist() for c in ("host", "path", "verdict"))):
-                words = url_words(host, path, split_by) if split_by else _LETTERS.findall(f"{host} {path.lower()}")
+                words = url_words(host, path, split_by)
                 counts.update((w, verdict == "block") for w in words)
             words = {w for w, _ in counts}
             yield pa.RecordBatch.from_arrays([pa.array(list(words), pa.string()), *(pa.array([counts[w, k] for w in words], pa.int64()) for k in (True, False))],
@@ -103,17 +127,17 @@ def _count(split_by: UrlModel | None):
     return run
 
 
-def _word_counts(urls: DataFrame, split_by: UrlModel | None) -> list:
+def _word_counts(urls: DataFrame, split_by: UrlModel) -> list:
     """The commonest words with their counts; the sums run in Spark over all addresses."""
     return (urls.select("host", "path", "verdict").mapInArrow(_count(split_by), "word string, blocked long, other long")
             .groupBy("word").agg(F.sum("blocked").alias("blocked"), F.sum("other").alias("other"))
             .orderBy(F.desc(F.col("blocked") + F.col("other")), "word").limit(VOCABULARY).collect())
 
 
-def learn_urls(judged: DataFrame, rules: dict[str, str] = RULES) -> UrlModel:
-    """Word probabilities from all addresses, odds from those that a rule has judged."""
-    words = _word_counts(judged, None)
-    seen = Counter({w["word"]: w["blocked"] + w["other"] for w in words if len(w["word"]) > 1}) + Counter(dict.fromkeys(UNWANTED, UNWANTED_COUNT))
+def learn_urls(pages: DataFrame, judged: DataFrame, rules: dict[str, str] = RULES) -> UrlModel:
+    """Word probabilities from paths and page texts, odds from addresses that a rule has judged."""
+    words = commonest(written_words(pages), VOCABULARY)
+    seen = Counter({w["word"]: w["n"] for w in words}) + Counter(dict.fromkeys(UNWANTED, UNWANTED_COUNT))
     total = sum(seen.values()) + 1
     splitter = UrlModel({w: math.log(n / total) for w, n in seen.items()}, -math.log(total) - 1, {}, 0.0)
     known = judged.where("verdict is not null")
@@ -137,7 +161,7 @@ def filter_urls(pages: DataFrame, rules: dict[str, str] = RULES) -> DataFrame:
     An address without words, such as a null one, gets what the rules decide more often.
     """
     judged = judged_urls(pages, rules)
-    model = learn_urls(judged, rules)
+    model = learn_urls(pages, judged, rules)
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

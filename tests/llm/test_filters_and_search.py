@@ -69,6 +69,14 @@ def test_url_rules_and_model(spark):
     assert url_filter.filter_urls(pages.limit(0)).collect() == []
 
 
+def test_joined_host_names_are_split_however_many_pages_they_have(spark):
+    # invented pages, whose texts repeat the name of their site
+    page = F.struct(F.concat(F.lit("http://cheaploans.com/"), "id").alias("url"), F.lit("<p>Cheaploans</p>").alias("html"))
+    pages = spark.range(20_000).select(F.col("id").alias("page_id"), page.alias("page")).select("page_id", "page.*")
+    for table in (pages, pages.drop("html")):
+        assert {r.verdict for r in url_filter.filter_urls(table).select("verdict").distinct().collect()} == {"block"}
+
+
 def test_top_k_equals_brute_force(spark, monkeypatch):
     monkeypatch.setattr(vector_search, "QUERY_BLOCK", 7)
     monkeypatch.setattr(vector_search, "CANDIDATE_BLOCK", 60)
