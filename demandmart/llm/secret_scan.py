@@ -2,19 +2,23 @@
 
 Three patterns find assigned values, access keys and long hexadecimal strings.  Values in other
 credential contexts are judged by how many guesses they would resist: the cheapest way to split a
-value into words, dates, repeats, keyboard walks and brute-force parts.
+value into words, dates, repeats, keyboard walks and brute-force parts.  The words are those that
+passwords are often made of and the commonest of the texts themselves.
 """
 
 from __future__ import annotations
 
 import math
 import re
+from collections import Counter
 from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from demandmart.llm.common import commonest
+
 ASSIGN = re.compile(r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.A)
 ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"(?<![0-9a-f])[0-9a-f]{16,}")
@@ -29,28 +33,32 @@ STRONG = 9.0
 WORDS = ("password", "admin", "welcome", "login", "secret", "letmein", "dragon", "monkey", "master", "sunshine", "princess", "football",
          "baseball", "shadow", "superman", "hello", "freedom", "whatever", "trustno", "test", "example", "changeme", "default", "user",
          "root", "guest", "token", "value", "your", "here", "none", "null", "true", "false", "string", "please", "enter", "love", "summer", "winter")
+#: Words taken from the texts, and letters of one word, at most.
+COMMON_WORDS, LONGEST = 100_000, 24
 ROWS = ("1234567890", "qwertyuiop", "asdfghjkl", "zxcvbnm", "abcdefghijklmnopqrstuvwxyz")
 
 _RANK = {word: k + 1 for k, word in enumerate(WORDS)}
 _NEXT = {row[k:k + 2] for row in (*ROWS, *(r[::-1] for r in ROWS)) for k in range(len(row) - 1)}
+_LETTERS = re.compile(r"[^\W\d_]+")
 _DATE = re.compile(r"(?:19|20)\d\d(?:[-/.]?(?:0[1-9]|1[0-2])(?:[-/.]?(?:0[1-9]|[12]\d|3[01]))?)?")
 
 
 def _alphabet(ch: str) -> float:
-    """Log10 of the guesses for one brute-force character; small letters mostly spell language."""
-    return math.log10(5 if ch.islower() else 10 if ch.isdigit() else 26 if ch.isupper() else 33)
+    """Log10 of the guesses for one brute-force character."""
+    return math.log10(10 if ch.isdigit() else 26 if ch.islower() or ch.isupper() else 33)
 
 
-def guess_cost(value: str) -> float:
-    """Log10 of the guesses that the cheapest segmentation needs.  Linear in the length."""
+def guess_cost(value: str, ranks: dict[str, int] = _RANK) -> float:
+    """Log10 of the guesses that the cheapest segmentation needs, where a word costs its rank.
+    Linear in the length."""
     n, low = len(value), value.lower()
     best = [0.0] + [math.inf] * n
     repeat = walk = 0      # where the runs that end here began
     ends: dict[int, list[tuple[int, float]]] = {}
     for i in range(n):
-        for size in range(4, 9):
-            if low[i:i + size] in _RANK:
-                ends.setdefault(i + size, []).append((i, math.log10(_RANK[low[i:i + size]]) + 0.3 * (value[i:i + size] != low[i:i + size])))
+        for size in range(3, min(LONGEST, n - i) + 1):
+            if (rank := ranks.get(low[i:i + size])):
+                ends.setdefault(i + size, []).append((i, math.log10(rank) + 0.3 * (value[i:i + size] != low[i:i + size])))
         if (m := _DATE.match(value, i)):
             ends.setdefault(m.end(), []).append((i, 2.0 if m.end() - i == 4 else 4.5))
     for j in range(1, n + 1):
@@ -70,7 +78,29 @@ def guess_cost(value: str) -> float:
     return best[n]
 
 
-def find_secrets(text: str) -> list[tuple[int, int, int]]:
+def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """In how many texts each word stands outside of values in credential contexts."""
+    for batch in batches:
+        counts: Counter = Counter()
+        for text in batch.column("text"):
+            text = text.as_py() or ""
+            lower = text.lower()
+            if any(hint in lower for hint in _HINTS):
+                lower = CONTEXT.sub(" ", text).lower()
+            counts.update({w for w in _LETTERS.findall(lower) if 3 <= len(w) <= LONGEST})
+        yield pa.RecordBatch.from_arrays([pa.array(list(counts), pa.string()), pa.array(list(counts.values()), pa.int64())], ["word", "n"])
+
+
+def word_ranks(docs: DataFrame) -> dict[str, int]:
+    """Ranks of the commonest words of all texts, and of ``WORDS`` where those are better.  A word
+    of a single text doesn't count."""
+    counts = docs.select(F.col("text").cast("string").alias("text")).mapInArrow(_count_words, "word string, n long")
+    common = commonest(counts.groupBy("word").agg(F.sum("n").alias("n")).where("n > 1"), COMMON_WORDS)
+    ranks = {r["word"]: k + 1 for k, r in enumerate(common)}
+    return ranks | {word: min(k, ranks.get(word, k)) for word, k in _RANK.items()}
+
+
+def find_secrets(text: str, ranks: dict[str, int] = _RANK) -> list[tuple[int, int, int]]:
     """Spans ``(start, number of kind, end)`` in code points, sorted."""
     spans = []
     lower = text.lower()
@@ -84,7 +114,7 @@ def find_secrets(text: str) -> list[tuple[int, int, int]]:
         base = list(spans)
         for m in CONTEXT.finditer(text):
             a, b = m.span(1)
-            if not any(s < b and a < e for s, _, e in base) and guess_cost(m[1]) >= STRONG:
+            if not any(s < b and a < e for s, _, e in base) and guess_cost(m[1], ranks) >= STRONG:
                 spans.append((a, 3, b))
     return sorted(spans)
 
@@ -93,10 +123,12 @@ def scan_secrets(docs: DataFrame) -> DataFrame:
     """``doc_id`` and ``secrets``, an array of ``start, kind, end`` (code points, end exclusive) by
     start, then kind.  Kinds are ``assign``, ``access``, ``hex`` and ``guess``.  Null and empty
     texts have none.  One row per row of ``docs``."""
+    ranks = word_ranks(docs)
+
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         span = pa.list_(pa.struct([("start", pa.int32()), ("kind", pa.string()), ("end", pa.int32())]))
         for batch in batches:
-            found = [[{"start": s, "kind": KINDS[k], "end": e} for s, k, e in find_secrets(t.as_py() or "")] for t in batch.column("text")]
+            found = [[{"start": s, "kind": KINDS[k], "end": e} for s, k, e in find_secrets(t.as_py() or "", ranks)] for t in batch.column("text")]
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(found, span)], ["doc_id", "secrets"])
 
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))

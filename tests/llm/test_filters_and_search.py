@@ -56,6 +56,14 @@ def test_secret_table(spark):
     assert sorted(len(r.secrets) for r in secret_scan.scan_secrets(docs).collect()) == [0, 0, 1]
 
 
+def test_random_letters_are_secrets_and_prose_is_not(spark):
+    # invented credentials and prose
+    texts = ["Good communication helps.", "They value communication", "The secret is communication.", "pwd: hqzvkxwjbtrm", "passphrase: hqzvkxwjbtrm"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: [texts[r.doc_id][s.start:s.end] for s in r.secrets] for r in secret_scan.scan_secrets(docs).collect()}
+    assert found == {0: [], 1: [], 2: [], 3: ["hqzvkxwjbtrm"], 4: ["hqzvkxwjbtrm"]}
+
+
 def test_url_rules_and_model(spark):
     urls = ["http://A.Example.NET/en/1?x", "http://example.net/fr/", "ftp://sub.example.com/de/x#y", "http://b.org/fr/1", "http://net", "nothing", None, "",
             "http://casinopoker.example.com/en/", "http://garden.example.com/en/", "http://notexample.net/en/", "http://x.net?u=http://y.org/fr/"]
