@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from demandmart.llm.byte_bpe import decode_ids, encode_texts
 from demandmart.llm.exact_dedup import duplicate_groups
+from demandmart.llm.lexical_search import rank_documents
 from demandmart.llm.mixing import mix_plan
 from demandmart.llm.near_dedup import near_duplicate_groups
 from demandmart.llm.secret_scan import scan_secrets
@@ -15,6 +16,7 @@ from demandmart.llm.token_counts import count_tokens
 from demandmart.llm.toxicity import learn_toxicity, score_toxicity
 from demandmart.llm.url_filter import filter_urls
 from demandmart.llm.vector_search import top_k
+from demandmart.llm.whitening import whiten_vectors
 
 #: A text is toxic from this score on.
 TOXIC = 0.7
@@ -93,3 +95,13 @@ def secrets_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def url_verdicts_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each page's address is allowed or blocked, and the rule that says so."""
     return filter_urls(_table(spark, data_dir, "pages"))
+
+
+def document_ranks_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item's words best, to find leaked test questions."""
+    return rank_documents(_table(spark, data_dir, "benchmark"), _table(spark, data_dir, "documents"))
+
+
+def whitened_vectors_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every vector along the four directions in which the distinct vectors vary most, scaled to unit variance."""
+    return whiten_vectors(_table(spark, data_dir, "embeddings"))
