@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from demandmart.llm.byte_bpe import decode_ids, encode_texts
 from demandmart.llm.exact_dedup import duplicate_groups
+from demandmart.llm.jaccard_join import jaccard_components
 from demandmart.llm.lexical_search import rank_documents
 from demandmart.llm.mixing import mix_plan
 from demandmart.llm.near_dedup import near_duplicate_groups
@@ -105,3 +106,8 @@ def document_ranks_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def whitened_vectors_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every vector along the four directions in which the distinct vectors vary most, scaled to unit variance."""
     return whiten_vectors(_table(spark, data_dir, "embeddings"))
+
+
+def linked_documents_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents joined with all others that share four fifths of their shingles, as connected groups."""
+    return jaccard_components(_table(spark, data_dir, "documents"))

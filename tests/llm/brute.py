@@ -22,7 +22,7 @@ def without_repeats(rows, length):
     return result
 
 
-def near_groups(rows):
+def near_groups(rows, percent=85):
     """``{doc_id: (set size, smallest linked id)}`` from all pairs of shingle sets."""
     sets = {}
     for doc_id, text in rows:
@@ -32,7 +32,7 @@ def near_groups(rows):
     for a in sets:
         for b in sets:
             both = len(sets[a] & sets[b])
-            if a < b and both and 100 * both >= 85 * len(sets[a] | sets[b]) and group[a] != group[b]:
+            if a < b and both and 100 * both >= percent * len(sets[a] | sets[b]) and group[a] != group[b]:
                 low, high = sorted((group[a], group[b]))
                 group = {i: low if g == high else g for i, g in group.items()}
     return {i: (len(sets[i]), group[i]) for i in sets}
