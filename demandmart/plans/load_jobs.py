@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from demandmart.operators.staging import RAW_COLUMNS, RECORD_KEY, current_records
 from demandmart.schemas import RAW_SERIES
-from demandmart.plans.common import raw_series
+from demandmart.plans.common import materialize, raw_series
 from demandmart.session import new_work_folder
-from demandmart.sources.api import count_records, decode_errors, decode_payloads
+from demandmart.sources.api import count_records, decode_errors, decode_payloads, parse_payloads
 from demandmart.sources.storage import (
     commit_version,
     new_version_name,
@@ -33,7 +33,7 @@ def load_series_snapshot_job(spark: SparkSession, data_dir: str, root: str | Non
     beside the snapshot under ``root``.
     """
     root = root or new_work_folder(spark, "series_load")
-    payloads = scan_table(spark, data_dir, "api_payloads")
+    payloads = materialize(spark, parse_payloads(scan_table(spark, data_dir, "api_payloads")), "parsed_payloads")
     version = new_version_name()
     write_version(decode_errors(payloads), f"{root}/quarantine", version)
     commit_version(spark, f"{root}/quarantine", version)

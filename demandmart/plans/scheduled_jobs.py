@@ -12,13 +12,13 @@ from pyspark.sql import functions as F
 
 from demandmart.operators.pages import STATUS_EMPTY, STATUS_FAILED, STATUS_LOADED, classify_attempts
 from demandmart.operators.staging import RAW_COLUMNS, current_records
-from demandmart.plans.common import raw_series
+from demandmart.plans.common import materialize, raw_series
 from demandmart.plans.load_jobs import merge_records_with_report
 from demandmart.plans.mart_jobs import build_mart_version
 from demandmart.plans.page_jobs import publish_pages
 from demandmart.schemas import API_PAYLOADS, RAW_SERIES
 from demandmart.session import new_work_folder
-from demandmart.sources.api import count_records, decode_errors, decode_payloads
+from demandmart.sources.api import count_records, decode_errors, decode_payloads, parse_payloads
 from demandmart.sources.fetch import fetched_markdown
 from demandmart.sources.storage import current_version, new_version_name, read_current, write_version
 from demandmart.sources.tables import scan_table
@@ -27,39 +27,51 @@ SERIES_REPORT = ("version string, requests long, requests_failed long, records_f
                  "rows_inserted long, rows_updated long, rows_loaded long")
 
 
-def _land_answers(spark: SparkSession, answers: DataFrame, root: str) -> None:
-    """Append the answers that the folder doesn't hold yet; the first, empty, write makes the table."""
+def _land_answers(spark: SparkSession, answers: DataFrame, root: str, run: str) -> tuple[DataFrame, DataFrame]:
+    """Write ``answers`` once and add those that the folder doesn't hold yet to its ``api_answers``;
+    returns this run's answers and all of them, both read back, so that no request is sent twice."""
+    if "payload_id" not in answers.columns:
+        answers = answers.withColumn("payload_id", F.xxhash64("request_month", "geo", "fetched_at", "body"))
+    answers.select(*API_PAYLOADS.names).write.parquet(f"{root}/runs/{run}")
+    landed = spark.read.schema(API_PAYLOADS).parquet(f"{root}/runs/{run}")
     path = f"{root}/api_answers"
-    spark.createDataFrame([], API_PAYLOADS).write.mode("append").parquet(path)
+    spark.createDataFrame([], API_PAYLOADS).write.mode("append").parquet(path)      # makes the table in the first run
     known = spark.read.schema(API_PAYLOADS).parquet(path).select("payload_id")
-    answers.select(*API_PAYLOADS.names).join(known, "payload_id", "left_anti").select(*API_PAYLOADS.names).write.mode("append").parquet(path)
+    landed.dropDuplicates(["payload_id"]).join(known, "payload_id", "left_anti").select(*API_PAYLOADS.names).write.mode("append").parquet(path)
+    return landed, spark.read.schema(API_PAYLOADS).parquet(path)
 
 
 def run_series_load(spark: SparkSession, answers: DataFrame, first_series: DataFrame, root: str) -> str:
     """Merge the API's ``answers`` into the series under ``root`` and rebuild its mart; returns the
     new version.
 
-    Every answer is stored once, failed requests (status 400 or above) and undecodable bodies
-    included.  The merged series, the mart tables and their check results form one version, which
-    readers see once all are written.  ``first_series`` stands in for the series in the first run.
-    A run whose answers hold no record fails and leaves the previous version current; a run that
-    was stopped can start again.
+    ``answers`` are stored ones or the result of ``read_series_api``.  Every answer is stored once,
+    failed requests (status 400 or above) and undecodable bodies included.  The merged series, the
+    mart tables and their check results form one version, which readers see once all are written.
+    ``first_series`` stands in for the series in the first run.  A run whose answers hold no record
+    fails and leaves the previous version current; a run that was stopped can start again.
+
+    Where answers of several runs have the same time, all of them are merged again, so the order
+    of the runs doesn't matter.
     """
-    _land_answers(spark, answers, root)
-    answered = answers.where(F.coalesce(F.col("http_status") < 400, F.lit(True)))
     version = new_version_name()
-    write_version(decode_errors(answered), f"{root}/quarantine", version)
-    records = count_records(answered)
+    landed, known = _land_answers(spark, answers, root, version)
+    accepted = F.coalesce(F.col("http_status") < 400, F.lit(True))
+    parsed = materialize(spark, parse_payloads(landed.where(accepted)), "parsed_answers")
+    write_version(decode_errors(parsed), f"{root}/quarantine", version)
+    records = count_records(parsed)
     if not records:
         raise ValueError("no answer holds a record; the series and its mart stay as they are")
+    earlier = (known.where(accepted).join(landed.select("payload_id").distinct(), "payload_id", "left_anti")
+               .join(landed.select("fetched_at").distinct(), "fetched_at", "left_semi"))
     mart = f"{root}/mart"
     stored = read_current(spark, mart, "series", RAW_SERIES) if current_version(spark, mart) else current_records(first_series)
-    merged = write_version(merge_records_with_report(stored, decode_payloads(answered)), mart, version, "series")
+    merged = write_version(merge_records_with_report(stored, decode_payloads(parsed).unionByName(decode_payloads(earlier))), mart, version, "series")
     outcome = F.col("outcome")
     rows = spark.read.parquet(merged).agg(F.count_if(outcome == "inserted").alias("inserted"), F.count_if(outcome == "updated").alias("updated"),
                                           F.count(F.lit(1)).alias("loaded")).first()
     build_mart_version(spark, spark.read.parquet(merged).select(*RAW_COLUMNS), mart, version=version)
-    requests = answers.agg(F.count(F.lit(1)).alias("sent"), F.count_if(F.col("http_status") >= 400).alias("failed")).first()
+    requests = landed.agg(F.count(F.lit(1)).alias("sent"), F.count_if(F.col("http_status") >= 400).alias("failed")).first()
     spark.createDataFrame([(version, requests["sent"], requests["failed"], records, rows["inserted"], rows["updated"], rows["loaded"])],
                           SERIES_REPORT).coalesce(1).write.mode("append").parquet(f"{root}/load_reports")
     return version

@@ -59,3 +59,14 @@ def test_whole_bodies_and_number_text(spark):
     assert {r["payload_id"]: r["reason"] for r in decode_errors(rows).collect()} == {1: "undecodable", 2: "undecodable"}
     assert sorted((r.cell_value, r.time_slot_id) for r in decode_payloads(rows).collect()) == [("-1e3", "a, 7, b"), ("1", "2023-01"), ("5.10", "2023-02")]
     assert count_records(rows) == 3
+
+
+def test_only_strict_json_is_decodable(spark):
+    # Invented response bodies for the test.
+    row = '["cell_value","time"],["1","2023-01"]'
+    refused = ["[['cell_value'],['1']]", '[["cell_value"],[007]]', '[["cell_value"],[NaN]]', '[["cell_value"],[-Infinity]]', f'[{row}],"x":[1]', f'[{row}],"rows":[["cell_value"],["2"]]',
+               f"[{row}]]", f"[{row}]}}", f"[{row},]", '[["cell_value"],["1\n"]]', "[" * 100_000, f"[{row},null]", f"\ufeff[{row}]"]
+    taken = ['[["cell_value","time"],[5.10,"say \\"x\\", 6.20"]]', '[["cell_value","time"],[true,"\\ud83d"]]', '[["cell_value","time"],[1.0E+2,"\\u00e9\\\\"]]']
+    rows = payloads(spark, refused + taken)
+    assert {r.payload_id: r.reason for r in decode_errors(rows).collect()} == dict.fromkeys(range(len(refused)), "undecodable")
+    assert sorted((r.cell_value, r.time_slot_id) for r in decode_payloads(rows).collect()) == [("1.0E+2", "é\\"), ("5.10", 'say "x", 6.20'), ("true", "?")]

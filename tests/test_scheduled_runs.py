@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import json
 import os
 
 import pytest
@@ -10,8 +11,8 @@ import pytest
 from demandmart.plans import load_jobs, scheduled_jobs
 from demandmart.plans.common import raw_series
 from demandmart.plans.mart_jobs import build_mart_version
-from demandmart.schemas import API_PAYLOADS, PAGE_RESPONSES, SCRAPE_TARGETS
-from demandmart.sources.fetch import fetch_pages
+from demandmart.schemas import API_PAYLOADS, PAGE_RESPONSES, RAW_SERIES, SCRAPE_TARGETS
+from demandmart.sources.fetch import fetch_pages, read_series_api
 from demandmart.sources.storage import committed_versions, read_current
 from demandmart.sources.tables import scan_table
 
@@ -52,6 +53,37 @@ def test_series_run_without_records_keeps_the_previous_version(spark, data_dirs,
     assert spark.read.parquet(f"{root}/api_answers").where("payload_id < 0").count() == 2
 
 
+def test_series_run_takes_live_answers_and_asks_once(spark, tmp_path, monkeypatch):
+    # made-up answers of the statistics API
+    recorded = {f"2023-0{m}|us:*": json.dumps([["cell_value", "time", "category_code", "data_type_code", "seasonally_adj"], [f"{m}.50", f"2023-0{m}", "448", "SM", "no"]])
+                for m in (1, 2)}
+    path = str(tmp_path / "recorded.json")
+    with open(path, "w", encoding="utf-8") as file:
+        json.dump(recorded, file)
+    monkeypatch.setenv("RECORDED_API_FILE", path)
+    spark.sparkContext.environment["RECORDED_API_FILE"] = path
+    answers = read_series_api(spark, "2023-01", "2023-02", ["us:*"], transport="tests.recorded_api:recorded_transport")
+    scheduled_jobs.run_series_load(spark, answers, spark.createDataFrame([], RAW_SERIES), str(tmp_path))
+    with open(f"{path}.calls", encoding="utf-8") as calls:
+        assert sorted(calls.read().split()) == sorted(recorded)
+    fact = read_current(spark, f"{tmp_path}/mart", "fact_sales").collect()
+    assert sorted((r.period, r.region_code, r.sales_millions) for r in fact) == [("2023-01", "us:*", 1.5), ("2023-02", "us:*", 2.5)]
+    assert spark.read.parquet(f"{tmp_path}/api_answers").count() == 2
+
+
+def test_order_of_series_runs_of_one_moment_does_not_matter(spark, tmp_path):
+    # made-up answers and a made-up stored value of the same moment
+    def answer(number, value):
+        body = json.dumps([["cell_value", "time", "category_code", "data_type_code", "seasonally_adj"], [value, "2024-01", "448", "SM", "no"]])
+        return spark.createDataFrame([(number, "2024-01", "US", body, 200, DAY)], API_PAYLOADS)
+
+    first = spark.createDataFrame([("9", None, "2024-01", "no", "448", "SM", "US", DAY)], RAW_SERIES)
+    for root, order in (("a", (1, 2)), ("b", (2, 1))):
+        for number in order:
+            scheduled_jobs.run_series_load(spark, answer(number, str(4 + number)), first, str(tmp_path / root))
+        assert [r.cell_value for r in read_current(spark, str(tmp_path / root / "mart"), "series").collect()] == ["6"]
+
+
 def test_page_outcomes(spark):
     # made-up answers of the page fetcher
     answers = [(1, "object", "text", None, None, DAY), (2, "object", "", "plain", None, DAY), (3, "mapping", None, "plain", None, DAY),
