@@ -4,8 +4,7 @@ The distance of two shingle sets, 1 less their similarity, keeps the triangle in
 within ``REACH`` of each other are about as far from any third one, a pivot.
 
 1. Regions.  Documents with equal sets form one class.  Two linked sets share many of their
-   smallest hashes; classes that share none lie in different regions and never meet.  Shingles
-   that many documents hold count only for documents made of little else.
+   smallest hashes; classes that share too few lie in different regions and never meet.
 2. Pivots.  In a region, a pivot's distances to all others give its links at once.  A document
    whose window of distances, ``REACH`` to both sides, holds only documents that it is connected
    to already has no more to find and leaves.  Pivots come from the largest and the smallest group
@@ -227,21 +226,36 @@ def _sized(regions: DataFrame) -> DataFrame:
     return regions.join(totals, "region")
 
 
+def _meeting(keys: DataFrame) -> DataFrame:
+    """Rows of ``keys`` (``node, key``) whose key several nodes hold, with their number and the first of them."""
+    holders = keys.groupBy("key").agg(F.count(F.lit(1)).alias("holders"), F.min("node").alias("first")).where("holders > 1")
+    return keys.join(holders, "key")
+
+
 def _candidates(classes: DataFrame) -> DataFrame:
     """``node, component``: classes that may be connected, by shared keys.
 
-    Linked sets share at least ``spare`` keys.  A class with fewer common keys than that shares
-    another one with each partner, so its common keys can be left out.
+    Linked sets share at least a tenth of the smaller one as keys, so a class with fewer keys that
+    any other holds has no partner and leaves first.  Pairs that meet in rare keys are counted.  For
+    classes with so many common keys that those could be all they share, one common key is enough.
     """
-    keys = classes.select("node", "n_shingles", F.explode("keys").alias("key"))
-    holders = keys.groupBy("key").agg(F.count(F.lit(1)).alias("holders"), F.min("node").alias("first")).where("holders > 1")
+    extra = F.greatest(F.lit(1), F.expr("n_shingles div 10"))      # keys beyond the first that linked sets share
+    spare = F.greatest(F.lit(1), F.expr(f"({SIMILAR_PERCENT} * n_shingles + 99) div 100 div 10"))      # the same for the smallest partner
+    sized = classes.select("node", "n_shingles")
+    met = _meeting(classes.select("node", F.explode("keys").alias("key"))).groupBy("node").agg(F.count(F.lit(1)).alias("met"))
+    some = stored(classes.join(met, "node").where(F.col("met") >= spare).select("node", "keys"), "classes-with-partners")
+
+    rows = stored(_meeting(some.select("node", F.explode("keys").alias("key"))), "shared-keys")
     common = F.col("holders") > COMMON
-    met = keys.join(holders, "key").groupBy("node").agg(
-        F.max("n_shingles").alias("n"), F.sum(common.cast("int")).alias("commons"),
-        F.collect_set(F.when(common, F.col("first"))).alias("by_common"), F.collect_set(F.when(~common, F.col("first"))).alias("by_rare"))
-    spare = F.greatest(F.lit(1), F.expr(f"({SIMILAR_PERCENT} * n + 99) div 100 div 10"))
-    firsts = F.when(F.col("commons") < spare, F.col("by_rare")).otherwise(F.concat("by_rare", "by_common"))
-    return connected_components(met.select(F.col("node").alias("a"), F.explode(firsts).alias("b")).where("a <> b").distinct())
+    kinds = stored(rows.groupBy("node").agg(F.count_if(common).alias("commons")).join(sized, "node").select(
+        "node", "commons", extra.alias("extra"), (F.col("commons") >= spare).alias("is_common")), "key-kinds")
+    rare = rows.where(~common).select("key", "node")
+    pairs = rare.withColumnRenamed("node", "a").join(rare.withColumnRenamed("node", "b"), "key").where("a < b").groupBy("a", "b").agg(F.count(F.lit(1)).alias("shared"))
+    for end in ("a", "b"):
+        pairs = pairs.join(kinds.select(F.col("node").alias(end), F.col("commons").alias(f"commons_{end}"), F.col("extra").alias(f"extra_{end}")), end)
+    enough = F.least("extra_a", "extra_b") - F.least("commons_a", "commons_b")
+    by_common = rows.where(common).join(kinds.where("is_common"), "node").select(F.col("node").alias("a"), F.col("first").alias("b")).where("a <> b")
+    return connected_components(pairs.where(F.col("shared") >= enough).select("a", "b").union(by_common).distinct())
 
 
 def jaccard_components(docs: DataFrame) -> DataFrame:
