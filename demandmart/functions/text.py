@@ -21,8 +21,8 @@ def parse_measure(cell, zero_tokens=ZERO_TOKENS) -> Column:
     (junk, 'NaN', numbers beyond the range of a double, hex, non-ASCII digits) NULL."""
     c = _col(cell)
     number = F.regexp_extract(c, DECIMAL_PATTERN, 1).try_cast("double")
-    finite = c.rlike(DECIMAL_PATTERN) & (F.abs(number) < F.lit(float("inf")))
-    return F.when(c.isin(*zero_tokens), F.lit(0.0)).when(finite, number).cast("double")
+    # text that doesn't match extracts as '', which casts to NULL
+    return F.when(c.isin(*zero_tokens), F.lit(0.0)).when(F.abs(number) < F.lit(float("inf")), number).cast("double")
 
 
 def url_slug(url, max_len: int = 100) -> Column:

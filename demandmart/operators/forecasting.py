@@ -101,7 +101,7 @@ def seasonal_naive(fact: DataFrame, series: Sequence[str] = SERIES, horizon: int
 
 
 def backtest(fact: DataFrame, history_end: str, series: Sequence[str] = SERIES, horizon: int = 12) -> DataFrame:
-    """Mean absolute percentage error of :func:`seasonal_forecast` and of the seasonal naive
+    """Mean and median absolute percentage error of :func:`seasonal_forecast` and of the seasonal naive
     forecast when refitted on values up to ``history_end``, over the following ``horizon``
     months, on points with a positive actual where both forecasts exist."""
     keys = list(series)
@@ -115,7 +115,8 @@ def backtest(fact: DataFrame, history_end: str, series: Sequence[str] = SERIES,
         return F.abs(F.col(c) - F.col("actual")) / F.col("actual")
 
     return pts.agg(F.count(F.lit(1)).alias("points"), F.avg(ape("forecast")).alias("mape"),
-                   F.avg(ape("naive")).alias("naive_mape"))
+                   F.avg(ape("naive")).alias("naive_mape"), F.median(ape("forecast")).alias("median_error"),
+                   F.median(ape("naive")).alias("naive_median_error"))
 
 
 #: Measures that are positive levels or ratios, and values a series needs to be adjusted.

@@ -136,11 +136,12 @@ def late_load_report(raw: DataFrame) -> DataFrame:
 
 def series_gap_report(fact: DataFrame, series: Sequence[str] = SERIES) -> DataFrame:
     """Per series the first and last well-formed period, the calendar span and the months
-    missing in between."""
+    missing in between.  Where several texts name that month, the smallest is shown."""
     idx = month_index(F.col("period"), calendar_only=True)
     rows = fact.select(*series, "period", idx.alias("_i")).where(F.col("_i").isNotNull())
     agg = rows.groupBy(*series).agg(
-        F.min_by("period", "_i").alias("first_period"), F.max_by("period", "_i").alias("last_period"),
+        F.min(F.struct("_i", "period"))["period"].alias("first_period"),
+        F.min(F.struct((-F.col("_i")).alias("_i"), "period"))["period"].alias("last_period"),
         F.min("_i").alias("_lo"), F.max("_i").alias("_hi"), F.count_distinct("_i").alias("_present"),
     )
     span = (F.col("_hi") - F.col("_lo") + 1).cast("int")

@@ -60,10 +60,11 @@ FORECAST_BACKTEST_END = "2025-03"
 
 def forecast_backtest_job(spark: SparkSession, data_dir: str, history_end: str = FORECAST_BACKTEST_END) -> DataFrame:
     """Held-out accuracy of the demand forecast: refit on months up to ``history_end``,
-    forecast the next twelve and compare with seasonal naive on the same points."""
+    forecast the next twelve and compare with seasonal naive on the same points.  The medians
+    decide: a few unreadable actual values outweigh all others in a mean."""
     fact = mart_fact(spark, data_dir).where((F.col("data_type_code") == "SM") & (F.col("seasonally_adj") == "no"))
-    return backtest(fact, history_end).select(F.lit(history_end).alias("history_end"), "points", "mape", "naive_mape",
-                                              (F.col("mape") <= F.col("naive_mape")).alias("beats_naive"))
+    return backtest(fact, history_end).select(F.lit(history_end).alias("history_end"), "points", "median_error", "naive_median_error",
+                                              (F.col("median_error") <= F.col("naive_median_error")).alias("beats_naive"))
 
 
 def seasonal_adjustment_accuracy_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -240,16 +240,14 @@ SELECT region_code, period, seasonally_adj, sales_millions, month_over_month_pct
 
 SERIES_GAP_REPORT = MART + rf""",
 r AS (SELECT *, {YEAR_SQL} * 12 + {MONTH_SQL} AS idx FROM fact WHERE {MONTH_SQL} BETWEEN 1 AND 12),
-g AS (SELECT region_code, category_code, data_type_code, seasonally_adj,
-             min(period) AS first_period, max(period) AS last_period, count(DISTINCT idx) AS present
+g AS (SELECT region_code, category_code, data_type_code, seasonally_adj, min(idx) AS lo, max(idx) AS hi, count(DISTINCT idx) AS present
       FROM r WHERE idx IS NOT NULL GROUP BY ALL)
-SELECT region_code, category_code, data_type_code, seasonally_adj, first_period, last_period,
-       CAST(TRY_CAST(left(last_period, 4) AS INTEGER) * 12 + TRY_CAST(right(last_period, 2) AS INTEGER)
-            - TRY_CAST(left(first_period, 4) AS INTEGER) * 12 - TRY_CAST(right(first_period, 2) AS INTEGER) + 1 AS INTEGER) AS span,
-       CAST(present AS INTEGER) AS present,
-       CAST(TRY_CAST(left(last_period, 4) AS INTEGER) * 12 + TRY_CAST(right(last_period, 2) AS INTEGER)
-            - TRY_CAST(left(first_period, 4) AS INTEGER) * 12 - TRY_CAST(right(first_period, 2) AS INTEGER) + 1 - present AS INTEGER) AS missing
-FROM g"""
+SELECT g.region_code, g.category_code, g.data_type_code, g.seasonally_adj,
+       min(period) FILTER (idx = lo) AS first_period, min(period) FILTER (idx = hi) AS last_period,
+       CAST(hi - lo + 1 AS INTEGER) AS span, CAST(present AS INTEGER) AS present, CAST(hi - lo + 1 - present AS INTEGER) AS missing
+FROM g JOIN r ON r.region_code IS NOT DISTINCT FROM g.region_code AND r.category_code IS NOT DISTINCT FROM g.category_code
+  AND r.data_type_code IS NOT DISTINCT FROM g.data_type_code AND r.seasonally_adj IS NOT DISTINCT FROM g.seasonally_adj
+GROUP BY g.region_code, g.category_code, g.data_type_code, g.seasonally_adj, lo, hi, present"""
 
 ROLLING_12M_TREND = MART + rf""",
 r AS (SELECT *, {YEAR_SQL} * 12 + {MONTH_SQL} AS idx FROM fact

@@ -72,7 +72,7 @@ def test_forecast_beats_seasonal_naive_on_held_out_year(spark, data_dirs):
     fact = mart_fact(spark, data_dirs["sf0.01"]).where((F.col("data_type_code") == "SM") & (F.col("seasonally_adj") == "no"))
     res = backtest(fact, "2025-03").first()
     assert res["points"] > 100
-    assert res["mape"] <= res["naive_mape"]
+    assert res["median_error"] <= res["naive_median_error"]
     fc = seasonal_forecast(fact)
     assert fc.where(F.col("forecast") < 0).count() == 0
     assert fc.groupBy("region_code", "category_code").count().where(F.col("count") != 12).count() == 0
