@@ -3,8 +3,11 @@
 Hosts often join words without a separator; a unigram Viterbi search splits them.  A multinomial
 naive Bayes model over the words of host and path then says whether an address resembles those
 that the rules block or those that they allow.  Words that the rules themselves test are left
-out, since they would only restate the rules, and words of unwanted sites count as blocked from
-the start.
+out before hosts are split, since they would only restate the rules, and words of unwanted sites
+count as blocked from the start.
+
+All word counts stay tables, and the words of the addresses are joined to them: however many
+words there are, each counts.
 """
 
 from __future__ import annotations
@@ -12,37 +15,25 @@ from __future__ import annotations
 import math
 import re
 from collections import Counter
-from collections.abc import Iterator
-from typing import NamedTuple
+from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from demandmart.llm.common import commonest
+from demandmart.llm.common import stored
+from demandmart.llm.vocabulary import LETTERS, LONGEST, known_words
 
 #: Rule and verdict: a host, which stands for its subdomains too, and the start of a path.
 RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
-#: Words of unwanted sites, and how many blocked addresses each stands for.
+#: Words of unwanted sites to begin with, and how many blocked addresses each stands for.
 UNWANTED = ("adult", "ads", "bet", "casino", "cheap", "crack", "escort", "loans", "pills", "poker", "porn", "spam", "torrent", "track", "viagra", "xxx")
 UNWANTED_COUNT = 100
 #: Added to every count, so that a word of one or two sites says little about others.
 SMOOTHING = 10
-#: Words of the segmenting vocabulary and of the model, and letters of one word, at most.
-VOCABULARY, LONGEST = 50_000, 24
-_LETTERS = re.compile(r"[^\W\d_]+")
 _TAG = re.compile(r"<[^<>]*>")
 
 
-class UrlModel(NamedTuple):
-    """Log probabilities of words for splitting, and each word's log odds of a blocked address."""
-
-    words: dict[str, float]
-    unknown: float
-    odds: dict[str, float]
-    prior: float
-
-
 def host_and_path(url: Column) -> tuple[Column, Column]:
     """Host after the first ``://`` with A-Z lower-cased, and path up to a query or fragment; both
     empty without ``://``."""
@@ -62,11 +53,12 @@ def fitting_rule(host: Column, path: Column, rules: dict[str, str]) -> Column:
     return fits
 
 
-def split_word(text: str, model: UrlModel) -> list[str]:
-    """Likeliest split of letters into words; letters of unknown words stay together."""
+def split_word(text: str, known: dict[str, float], unknown: float) -> list[str]:
+    """Likeliest split of letters into words, from the log probabilities of those that they hold;
+    letters of unknown words stay together."""
     best, back = [0.0], [0]
     for j in range(1, len(text) + 1):
-        options = [(best[i] + model.words.get(text[i:j], model.unknown * (1 + (j - i) / 4)), i) for i in range(max(0, j - LONGEST), j)]
+        options = [(best[i] + known.get(text[i:j], unknown * (1 + (j - i) / 4)), i) for i in range(max(0, j - LONGEST), j)]
         score, i = max(options)
         best.append(score)
         back.append(i)
@@ -77,11 +69,6 @@ def split_word(text: str, model: UrlModel) -> list[str]:
     return words[::-1]
 
 
-def url_words(host: str, path: str, model: UrlModel) -> list[str]:
-    """Words of an address; those of the host are split and marked as such."""
-    return ["host:" + w for part in _LETTERS.findall(host) for w in split_word(part, model)] + _LETTERS.findall(path.lower())
-
-
 def judged_urls(pages: DataFrame, rules: dict[str, str] = RULES) -> DataFrame:
     """``page_id, host, path, rule, verdict`` with the verdict of the rule that fits, or null."""
     named = pages.select("page_id", F.col("url").cast("string").alias("_url"))
@@ -98,9 +85,9 @@ def _count_written(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
     for batch in batches:
         counts: Counter = Counter()
         for host, path, html in zip(*(batch.column(c) for c in ("host", "path", "html"))):
-            own = set(_LETTERS.findall(host.as_py()))
+            own = set(LETTERS.findall(host.as_py()))
             written = f"{path.as_py()} {_TAG.sub(' ', html.as_py() or '')}".lower()
-            counts.update(w for w in _LETTERS.findall(written) if 1 < len(w) <= LONGEST and w not in own)
+            counts.update(w for w in LETTERS.findall(written) if 1 < len(w) <= LONGEST and w not in own)
         yield pa.RecordBatch.from_arrays([pa.array(list(counts), pa.string()), pa.array(list(counts.values()), pa.int64())], ["word", "n"])
 
 
@@ -113,63 +100,63 @@ def written_words(pages: DataFrame) -> DataFrame:
     return texts.mapInArrow(_count_written, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
-def _count(split_by: UrlModel):
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            counts: Counter = Counter()
-            for host, path, verdict in zip(*(batch.column(c).to_pylist() for c in ("host", "path", "verdict"))):
-                words = url_words(host, path, split_by)
-                counts.update((w, verdict == "block") for w in words)
-            words = {w for w, _ in counts}
-            yield pa.RecordBatch.from_arrays([pa.array(list(words), pa.string()), *(pa.array([counts[w, k] for w in words], pa.int64()) for k in (True, False))],
-                                             ["word", "blocked", "other"])
+def _runs(text: str) -> Column:
+    return F.regexp_extract_all(text, F.lit(r"(\p{L}+)"))
+
+
+def split_hosts(hosts: DataFrame, written: DataFrame, unwanted: Sequence[str]) -> DataFrame:
+    """``label, words``: every run of letters in the column ``host``, split into words by how often
+    those are written."""
+    seeds = F.explode(F.array(*map(F.lit, unwanted)) if unwanted else F.array().cast("array<string>"))
+    seeded = written.unionByName(written.sparkSession.range(1).select(seeds.alias("word"), F.lit(UNWANTED_COUNT).cast("long").alias("n")))
+    table = stored(seeded.groupBy("word").agg(F.sum("n").alias("n")), "written-words")
+    total = (table.agg(F.sum("n")).first()[0] or 0) + 1
+
+    @F.arrow_udf("array<string>")
+    def words(labels: pa.Array, known: pa.Array) -> pa.Array:
+        return pa.array([split_word(label, {w["word"]: math.log(w["n"] / total) for w in own}, -math.log(total) - 1)
+                         for label, own in zip(labels.to_pylist(), known.to_pylist())], pa.list_(pa.string()))
+
+    labels = known_words(hosts.select(F.explode(_runs("host")).alias("string")), table)
+    return stored(labels.select(F.col("string").alias("label"), words("string", "known").alias("words")), "host-words")
 
-    return run
 
+def _words(urls: DataFrame, splits: DataFrame, tested: Sequence[str]) -> DataFrame:
+    """``row, word`` for every word of an address, those of the host marked as such."""
+    def untested(column: str, text: str) -> DataFrame:
+        return urls.select("row", F.explode(_runs(column)).alias(text)).where(~F.col(text).isin([*tested]))
 
-def _word_counts(urls: DataFrame, split_by: UrlModel) -> list:
-    """The commonest words with their counts; the sums run in Spark over all addresses."""
-    return (urls.select("host", "path", "verdict").mapInArrow(_count(split_by), "word string, blocked long, other long")
-            .groupBy("word").agg(F.sum("blocked").alias("blocked"), F.sum("other").alias("other"))
-            .orderBy(F.desc(F.col("blocked") + F.col("other")), "word").limit(VOCABULARY).collect())
+    hosts = untested("host", "label").join(splits, "label").select("row", F.explode("words").alias("word"))
+    return hosts.select("row", F.concat(F.lit("host:"), "word").alias("word")).unionByName(untested("path", "word"))
 
 
-def learn_urls(pages: DataFrame, judged: DataFrame, rules: dict[str, str] = RULES) -> UrlModel:
-    """Word probabilities from paths and page texts, odds from addresses that a rule has judged."""
-    words = commonest(written_words(pages), VOCABULARY)
-    seen = Counter({w["word"]: w["n"] for w in words}) + Counter(dict.fromkeys(UNWANTED, UNWANTED_COUNT))
-    total = sum(seen.values()) + 1
-    splitter = UrlModel({w: math.log(n / total) for w, n in seen.items()}, -math.log(total) - 1, {}, 0.0)
-    known = judged.where("verdict is not null")
+def word_odds(judged: DataFrame, splits: DataFrame, tested: Sequence[str], unwanted: Sequence[str]) -> DataFrame:
+    """``word, odds``: log odds of a blocked address for every word of the addresses that a rule has judged."""
     # a site with many pages is one example for each kind of path
-    kinds = known.select("host", F.regexp_replace("path", "[0-9]+", "0").alias("path"), "verdict").distinct()
-    tested = {w for rule in rules for w in _LETTERS.findall(rule)}
-    counts = {w["word"]: (w["blocked"], w["other"]) for w in _word_counts(kinds, splitter) if w["word"].removeprefix("host:") not in tested}
-    blocked, other = (sum(n[k] + SMOOTHING for n in counts.values()) + 1 for k in (0, 1))
-    for word in UNWANTED:
-        own = counts.get("host:" + word, (0, 0))
-        counts["host:" + word] = own[0] + UNWANTED_COUNT, own[1]
-    odds = {w: math.log((b + SMOOTHING) / blocked) - math.log((o + SMOOTHING) / other) for w, (b, o) in counts.items()}
-    n = {r["verdict"]: r["n"] for r in known.groupBy("verdict").agg(F.count(F.lit(1)).alias("n")).collect()}
-    return splitter._replace(odds=odds, prior=math.log((n.get("block", 0) + 1) / (n.get("allow", 0) + 1)))
-
-
-def filter_urls(pages: DataFrame, rules: dict[str, str] = RULES) -> DataFrame:
+    kinds = judged.where("verdict is not null").select("host", F.lower(F.regexp_replace("path", "[0-9]+", "0")).alias("path"), "verdict").distinct()
+    kinds = stored(kinds.withColumn("row", F.monotonically_increasing_id()), "judged-addresses")
+    counts = _words(kinds, splits, tested).join(kinds.select("row", "verdict"), "row").groupBy("word").agg(
+        F.count_if(F.col("verdict") == "block").alias("blocked"), F.count_if(F.col("verdict") != "block").alias("other"))
+    counts = stored(counts, "address-words")
+    blocked, other = ((n or 0) + 1 for n in counts.agg(F.sum(F.col("blocked") + SMOOTHING), F.sum(F.col("other") + SMOOTHING)).first())
+    seeds = counts.sparkSession.createDataFrame([("host:" + word, UNWANTED_COUNT, 0) for word in unwanted], counts.schema)
+    own = counts.unionByName(seeds).groupBy("word").agg(F.sum("blocked").alias("blocked"), F.sum("other").alias("other"))
+    return own.select("word", (F.log((F.col("blocked") + SMOOTHING) / blocked) - F.log((F.col("other") + SMOOTHING) / other)).alias("odds"))
+
+
+def filter_urls(pages: DataFrame, rules: dict[str, str] = RULES, unwanted: Sequence[str] = UNWANTED) -> DataFrame:
     """``page_id, host, path, rule, verdict`` for every row of ``pages``.
 
     The verdict, ``allow`` or ``block``, is that of the longest fitting rule or else the model's.
     An address without words, such as a null one, gets what the rules decide more often.
     """
-    judged = judged_urls(pages, rules)
-    model = learn_urls(pages, judged, rules)
-
-    def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            verdicts = batch.column("verdict").to_pylist()
-            for k, (host, path) in enumerate(zip(batch.column("host").to_pylist(), batch.column("path").to_pylist())):
-                if verdicts[k] is None:
-                    score = model.prior + sum(model.odds.get(w, 0.0) for w in url_words(host, path, model))
-                    verdicts[k] = "block" if score > 0 else "allow"
-            yield batch.set_column(batch.schema.get_field_index("verdict"), "verdict", pa.array(verdicts, pa.string()))
-
-    return judged.mapInArrow(judge, judged.schema)
+    judged = stored(judged_urls(pages, rules).withColumn("row", F.monotonically_increasing_id()), "judged-urls")
+    tested = sorted({word for rule in rules for word in LETTERS.findall(rule)})
+    splits = split_hosts(judged, written_words(pages), unwanted)
+    n = {r["verdict"]: r["n"] for r in judged.groupBy("verdict").agg(F.count(F.lit(1)).alias("n")).collect()}
+    prior = math.log((n.get("block", 0) + 1) / (n.get("allow", 0) + 1))
+
+    open_urls = judged.where("verdict is null")
+    scores = _words(open_urls.withColumn("path", F.lower("path")), splits, tested).join(word_odds(judged, splits, tested, unwanted), "word").groupBy("row").agg(F.sum("odds").alias("score"))
+    guess = F.when(F.coalesce("score", F.lit(0.0)) + prior > 0, "block").otherwise("allow")
+    return judged.join(scores, "row", "left").select("page_id", "host", "path", "rule", F.coalesce("verdict", guess).alias("verdict"))

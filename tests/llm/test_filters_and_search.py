@@ -85,6 +85,29 @@ def test_joined_host_names_are_split_however_many_pages_they_have(spark):
         assert {r.verdict for r in url_filter.filter_urls(table).select("verdict").distinct().collect()} == {"block"}
 
 
+def test_rules_leave_no_trace_in_the_model(spark):
+    # invented pages: what the rules test, whole or in parts, says nothing about other addresses
+    rows = [f"http://{name}.example.net/{lang}/{i}" for i, name in enumerate(["river", "stone", "garden", "paper"] * 10) for lang in ("fr", "de")]
+    rows += [f"http://{name}.example.org/fr/{i}" for i, name in enumerate(["river", "stone", "garden", "paper"] * 30)]
+    rows += ["http://river.example.com/en/1", "http://market.example.com/en/", "http://example.com/", "http://org.example.com/en/1"]
+    html = "<p>ex amp le or g net com river stone garden paper market</p>"
+    pages = spark.createDataFrame([(i, url, html) for i, url in enumerate(rows)], "page_id long, url string, html string")
+    found = {r.page_id: r for r in url_filter.filter_urls(pages).collect()}
+    assert [(found[i].rule, found[i].verdict) for i in range(len(rows) - 4, len(rows))] == [(None, "allow")] * 4
+
+
+def test_rare_words_count_in_a_large_vocabulary(spark):
+    # 70,000 commoner words, and one site word that only the blocked addresses hold
+    common = spark.range(140_000).select("id", (F.col("id") % 70_000).alias("word")).select(F.col("id").alias("page_id"), F.concat(
+        F.lit("http://a.example.org/fr/"), F.lit("q"), F.translate(F.col("word").cast("string"), "0123456789", "abcdefghij"), F.lit("/"), F.col("id").cast("string")).alias("url"))
+    rare = [(10**6 + i, f"http://zorgle{'abcdefghijklmnopqrst'[i]}.net/x/zorgle") for i in range(20)] + [(10**7, "http://b.example.com/en/zorgle"), (10**7 + 1, "http://b.example.com/en/qbcd")]
+    pages = common.unionByName(spark.createDataFrame(rare, "page_id long, url string"))
+    found = {r.page_id: r.verdict for r in url_filter.filter_urls(pages).where("page_id >= 10000000").collect()}
+    assert found[10**7 + 1] == "allow"
+    scores = url_filter.word_odds(url_filter.judged_urls(pages), url_filter.split_hosts(url_filter.judged_urls(pages), url_filter.written_words(pages), ()), (), ())
+    assert scores.where("word = 'zorgle'").first().odds > 0
+
+
 def test_top_k_equals_brute_force(spark, monkeypatch):
     monkeypatch.setattr(vector_search, "QUERY_BLOCK", 7)
     monkeypatch.setattr(vector_search, "CANDIDATE_BLOCK", 60)
