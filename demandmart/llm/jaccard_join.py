@@ -3,8 +3,10 @@
 The distance of two shingle sets, 1 less their similarity, keeps the triangle inequality: documents
 within ``REACH`` of each other are about as far from any third one, a pivot.
 
-1. Regions.  Documents with equal sets form one class.  Two linked sets share many of their
-   smallest hashes; classes that share too few lie in different regions and never meet.
+1. Regions.  Documents with equal sets form one class.  Linked sets share a tenth of their smallest
+   hashes at least; classes that share fewer with all others leave.  Those left meet in their rarest
+   shingles: one of these is shared by any linked set, as the few others can't make up four fifths.
+   Classes that no such shingle connects lie in different regions and never meet.
 2. Pivots.  In a region, a pivot's distances to all others give its links at once.  A document
    whose window of distances, ``REACH`` to both sides, holds only documents that it is connected
    to already has no more to find and leaves.  Pivots come from the largest and the smallest group
@@ -33,8 +35,6 @@ from demandmart.llm.rolling import scramble
 #: Two documents are linked if 100 * |intersection| >= 80 * |union|.
 SIMILAR_PERCENT = 80
 REACH = 1 - SIMILAR_PERCENT / 100
-#: A shingle that more classes hold tells little; any number gives the same links.
-COMMON = 10
 #: Shingles of the largest region that one task joins.
 REGION_SHINGLES = 4_000_000
 #: Pivots of a large region in the first round, and how many times more in each later one.
@@ -81,8 +81,8 @@ def _with_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_slices(batch, max_bytes=8 << 20):
             sets = shingle_sets(part.column("text"))
             own = pa.array([_fingerprint(s) == p.as_py() for s, p in zip(sets, part.column("print"))], pa.bool_())
-            yield pa.RecordBatch.from_arrays([part.column("region"), part.column("node"), pa.array([s.tobytes() for s in sets], pa.binary())],
-                                             ["region", "node", "shingles"]).filter(own)
+            yield pa.RecordBatch.from_arrays([part.column("node"), pa.array([s.view(np.int64) for s in sets], pa.list_(pa.int64()))],
+                                             ["node", "shingles"]).filter(own)
 
 
 def region_links(sets: list[np.ndarray]) -> list[tuple[int, int]]:
@@ -139,7 +139,7 @@ def _settled(distance: np.ndarray, group: np.ndarray) -> np.ndarray:
 def _join_regions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for table in whole_groups(batches, ["region"]):
         regions, nodes = table.column("region").to_numpy(), table.column("node").to_numpy()
-        sets = [np.frombuffer(s.as_buffer(), np.uint64) for s in table.column("shingles")]
+        sets = [s.values.to_numpy() for s in table.column("shingles")]
         links = []
         cuts = np.flatnonzero(np.diff(regions) != 0) + 1
         for a, b in zip([0, *cuts.tolist()], [*cuts.tolist(), len(sets)]):
@@ -153,10 +153,11 @@ def _distances(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     at, pivots, fresh = None, [], False
     for batch in batches:
         found = {name: [] for name in ("region", "node", "far", "linked")}
-        for region, part, is_pivot, node, raw in zip(*(batch.column(c).to_pylist() for c in ("region", "part", "is_pivot", "node", "shingles"))):
+        keys = zip(*(batch.column(c).to_pylist() for c in ("region", "part", "is_pivot", "node")))
+        for (region, part, is_pivot, node), own in zip(keys, batch.column("shingles")):
             if (region, part) != at:
                 at, pivots = (region, part), []
-            shingles = np.frombuffer(raw, np.uint64)
+            shingles = own.values.to_numpy()
             if is_pivot:
                 pivots.append((node, shingles))
                 fresh = True
@@ -222,7 +223,7 @@ def _split(regions: DataFrame, pivots: int) -> tuple[DataFrame, DataFrame]:
 
 
 def _sized(regions: DataFrame) -> DataFrame:
-    totals = regions.groupBy("region").agg(F.sum(F.octet_length("shingles") / 8).alias("total"))
+    totals = regions.groupBy("region").agg(F.sum(F.size("shingles")).alias("total"))
     return regions.join(totals, "region")
 
 
@@ -232,30 +233,17 @@ def _meeting(keys: DataFrame) -> DataFrame:
     return keys.join(holders, "key")
 
 
-def _candidates(classes: DataFrame) -> DataFrame:
-    """``node, component``: classes that may be connected, by shared keys.
-
-    Linked sets share at least a tenth of the smaller one as keys, so a class with fewer keys that
-    any other holds has no partner and leaves first.  Pairs that meet in rare keys are counted.  For
-    classes with so many common keys that those could be all they share, one common key is enough.
-    """
-    extra = F.greatest(F.lit(1), F.expr("n_shingles div 10"))      # keys beyond the first that linked sets share
-    spare = F.greatest(F.lit(1), F.expr(f"({SIMILAR_PERCENT} * n_shingles + 99) div 100 div 10"))      # the same for the smallest partner
-    sized = classes.select("node", "n_shingles")
-    met = _meeting(classes.select("node", F.explode("keys").alias("key"))).groupBy("node").agg(F.count(F.lit(1)).alias("met"))
-    some = stored(classes.join(met, "node").where(F.col("met") >= spare).select("node", "keys"), "classes-with-partners")
-
-    rows = stored(_meeting(some.select("node", F.explode("keys").alias("key"))), "shared-keys")
-    common = F.col("holders") > COMMON
-    kinds = stored(rows.groupBy("node").agg(F.count_if(common).alias("commons")).join(sized, "node").select(
-        "node", "commons", extra.alias("extra"), (F.col("commons") >= spare).alias("is_common")), "key-kinds")
-    rare = rows.where(~common).select("key", "node")
-    pairs = rare.withColumnRenamed("node", "a").join(rare.withColumnRenamed("node", "b"), "key").where("a < b").groupBy("a", "b").agg(F.count(F.lit(1)).alias("shared"))
-    for end in ("a", "b"):
-        pairs = pairs.join(kinds.select(F.col("node").alias(end), F.col("commons").alias(f"commons_{end}"), F.col("extra").alias(f"extra_{end}")), end)
-    enough = F.least("extra_a", "extra_b") - F.least("commons_a", "commons_b")
-    by_common = rows.where(common).join(kinds.where("is_common"), "node").select(F.col("node").alias("a"), F.col("first").alias("b")).where("a <> b")
-    return connected_components(pairs.where(F.col("shared") >= enough).select("a", "b").union(by_common).distinct())
+def _regions(sets: DataFrame) -> DataFrame:
+    """``node, component``: sets that may be connected.  Of any set, ``n - _least_shared(n) + 1``
+    shingles in one common order hold one of every linked set; the rarest come first."""
+    n = F.size("shingles")
+    shared = _meeting(sets.select("node", n.alias("n"), F.explode("shingles").alias("key")))
+    place = F.row_number().over(Window.partitionBy("node").orderBy("holders", "key"))
+    alone = F.col("n") - F.count(F.lit(1)).over(Window.partitionBy("node"))      # these are rarer still, and meet nobody
+    least = F.expr(f"({SIMILAR_PERCENT} * n + 99) div 100")
+    rarest = shared.select("node", "key", (place + alone <= F.col("n") - least + 1).alias("first")).where("first").select("node", "key")
+    links = _meeting(stored(rarest, "rarest-shingles")).select(F.col("node").alias("a"), F.col("first").alias("b")).where("a <> b")
+    return connected_components(links.distinct())
 
 
 def jaccard_components(docs: DataFrame) -> DataFrame:
@@ -271,25 +259,26 @@ def jaccard_components(docs: DataFrame) -> DataFrame:
         F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles"), F.first("keys").alias("keys"))
         .withColumn("node", F.monotonically_increasing_id()), "shingle-classes")
 
-    near = classes.drop("keys").join(_candidates(classes), "node").withColumnRenamed("component", "region")
-    totals = near.groupBy("region").agg(F.sum("n_shingles").alias("total"))
-    near = stored(near.join(totals, "region"), "regions")
-
-    def with_sets(some: DataFrame) -> DataFrame:
-        return named.join(some, "doc_id").select("region", "node", "print", "text").mapInArrow(_with_sets, "region long, node long, shingles binary")
-
-    def joined(regions: DataFrame) -> DataFrame:
-        return regions.select("region", "node", "shingles").repartition("region").sortWithinPartitions("region", "node").mapInArrow(_join_regions, _LINK)
-
-    links = joined(with_sets(near.where(F.col("total") <= REGION_SHINGLES)))
-    large, pivots = near.where(F.col("total") > REGION_SHINGLES), PIVOTS
-    if not large.isEmpty():
-        large = stored(_sized(with_sets(large).withColumn("group", F.col("node"))), "large-regions")
-        while not large.isEmpty():
-            found, rest = _split(large, pivots)
-            rest = stored(_sized(rest), "split-regions")
-            links = links.unionByName(found).unionByName(joined(rest.where(F.col("total") <= REGION_SHINGLES)))
-            large, pivots = rest.where(F.col("total") > REGION_SHINGLES), pivots * MORE_PIVOTS
+    # even the smallest partner shares so many keys
+    spare = F.greatest(F.lit(1), F.expr(f"({SIMILAR_PERCENT} * n_shingles + 99) div 100 div 10"))
+    met = _meeting(classes.select("node", F.explode("keys").alias("key"))).groupBy("node").agg(F.count(F.lit(1)).alias("met"))
+    some = classes.drop("keys").join(met, "node").where(F.col("met") >= spare)
+    sets = stored(named.join(some, "doc_id").select("node", "print", "text").mapInArrow(_with_sets, "node long, shingles array<long>"), "shingle-sets")
+    regions = _sized(sets.join(_regions(sets), "node").withColumnRenamed("component", "region"))
+
+    def joined(some: DataFrame) -> DataFrame:
+        # by two columns, though one tells regions apart: Spark would drop a repartition that repeats the
+        # keys of the join before it, and then may turn that join into one that leaves rows where they are
+        dealt = some.select("region", "total", "node", "shingles").repartition("region", "total")
+        return dealt.sortWithinPartitions("region", "node").mapInArrow(_join_regions, _LINK)
+
+    links = stored(joined(regions.where(F.col("total") <= REGION_SHINGLES)), "region-links")
+    large, pivots = stored(regions.where(F.col("total") > REGION_SHINGLES).withColumn("group", F.col("node")), "large-regions"), PIVOTS
+    while not large.isEmpty():
+        found, rest = _split(large, pivots)
+        rest = stored(_sized(rest), "split-regions")
+        links = links.unionByName(found).unionByName(joined(rest.where(F.col("total") <= REGION_SHINGLES)))
+        large, pivots = rest.where(F.col("total") > REGION_SHINGLES), pivots * MORE_PIVOTS
 
     placed = classes.select("print", "node", "doc_id").join(connected_components(links.distinct()), "node", "left").withColumn("component", F.coalesce("component", "node"))
     smallest = placed.groupBy("component").agg(F.min("doc_id").alias("component_id"))
