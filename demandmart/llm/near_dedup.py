@@ -19,7 +19,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from demandmart.llm.common import stored, text_slices, whole_groups
@@ -93,9 +93,9 @@ def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 cells = (least & np.uint32(2**BITS - 1)).astype(np.uint8)
                 signatures.append((cells[::2] << 4 | cells[1::2]).tobytes())
             yield pa.RecordBatch.from_arrays(
-                [part.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(prints, pa.binary()),
+                [part.column("doc_id"), part.column("mark"), pa.array(sizes, pa.int64()), pa.array(prints, pa.binary()),
                  pa.array(bands, pa.list_(pa.int64())), pa.array(signatures, pa.binary())],
-                ["doc_id", "n_shingles", "node", "bands", "signature"])
+                ["doc_id", "mark", "n_shingles", "node", "bands", "signature"])
 
 
 def estimated_similarity(a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -224,8 +224,19 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     that id is kept.  Null and empty texts and texts without words are linked with nothing.
     Rows with a null id take part in no group and are kept; their ``component_id`` is null.
     """
+    return _grouped(docs).drop("mark")
+
+
+def _mark(text: Column) -> Column:
+    """Tells texts under one id apart."""
+    return F.xxhash64(text.cast("string"))
+
+
+def _grouped(docs: DataFrame) -> DataFrame:
+    """The same, with each row's text ``mark``."""
     named = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    sketches = stored(named.mapInArrow(_sketch, "doc_id long, n_shingles long, node binary, bands array<long>, signature binary"), "sketches")
+    marked = named.withColumn("mark", _mark(F.col("text")))
+    sketches = stored(marked.mapInArrow(_sketch, "doc_id long, mark long, n_shingles long, node binary, bands array<long>, signature binary"), "sketches")
     classes = stored(sketches.where("doc_id is not null and node is not null").groupBy("node").agg(
         F.min("doc_id").alias("doc_id"), *(F.first(c).alias(c) for c in ("n_shingles", "bands", "signature"))), "shingle-classes")
 
@@ -247,16 +258,17 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     answers = stored(placed.join(smallest, "component").select("node", "component_id"), "near-groups")
     own = F.when(F.col("node").isNull(), F.col("doc_id")).when(F.col("doc_id").isNotNull(), F.col("component_id"))
     return sketches.join(answers, "node", "left").withColumn("component_id", own).select(
-        "doc_id", "n_shingles", "component_id", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True)).alias("kept"))
+        "doc_id", "mark", "n_shingles", "component_id", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True)).alias("kept"))
 
 
 def drop_near_copies(docs: DataFrame) -> DataFrame:
     """The rows of ``docs`` that ``near_duplicate_groups`` keeps, with all their columns.
 
-    The join needs only the ids of rows that go; Spark broadcasts them if their measured size
-    allows it.
+    The join needs only ids and text marks of rows that go; Spark broadcasts them if their measured
+    size allows it.  Of different texts under one id, each goes or stays by itself.
     """
-    groups = stored(near_duplicate_groups(docs), "near-copies")
-    gone = groups.where(~F.col("kept")).select(F.col("doc_id").alias("_id")).distinct()
+    groups = stored(_grouped(docs), "near-copies")
+    gone = groups.where(~F.col("kept")).select(F.col("doc_id").alias("_id"), F.col("mark").alias("_mark")).distinct()
     whole = docs.select(F.struct("*").alias("doc"))
-    return whole.join(gone, F.col("doc.doc_id").cast("long") == F.col("_id"), "left_anti").select("doc.*")
+    same = (F.col("doc.doc_id").cast("long") == F.col("_id")) & (_mark(F.col("doc.text")) == F.col("_mark"))
+    return whole.join(gone, same, "left_anti").select("doc.*")

@@ -3,7 +3,8 @@
 Three patterns find assigned values, access keys and long hexadecimal strings.  Values in other
 credential contexts are judged by how many guesses they would resist: the cheapest way to split a
 value into words, dates, repeats, keyboard walks and brute-force parts.  The words are those that
-passwords are often made of and the commonest of the texts themselves.
+passwords are often made of and all that several texts hold, each at the price of its rank.  Their
+table stays in Spark, and the words inside the values are joined to it.
 """
 
 from __future__ import annotations
@@ -12,12 +13,14 @@ import math
 import re
 from collections import Counter
 from collections.abc import Iterator
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from demandmart.llm.common import commonest
+from demandmart.llm.common import stored, text_slices
+from demandmart.llm.vocabulary import LETTERS, LONGEST, known_words
 
 ASSIGN = re.compile(r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.A)
 ACCESS = re.compile(r"AKIA[A-Z0-9]+")
@@ -33,13 +36,12 @@ STRONG = 9.0
 WORDS = ("password", "admin", "welcome", "login", "secret", "letmein", "dragon", "monkey", "master", "sunshine", "princess", "football",
          "baseball", "shadow", "superman", "hello", "freedom", "whatever", "trustno", "test", "example", "changeme", "default", "user",
          "root", "guest", "token", "value", "your", "here", "none", "null", "true", "false", "string", "please", "enter", "love", "summer", "winter")
-#: Words taken from the texts, and letters of one word, at most.
-COMMON_WORDS, LONGEST = 100_000, 24
+#: Letters of the shortest word, and steps of a doubled frequency in which words share a rank.
+SHORTEST, RANK_STEPS = 3, 8
 ROWS = ("1234567890", "qwertyuiop", "asdfghjkl", "zxcvbnm", "abcdefghijklmnopqrstuvwxyz")
 
 _RANK = {word: k + 1 for k, word in enumerate(WORDS)}
 _NEXT = {row[k:k + 2] for row in (*ROWS, *(r[::-1] for r in ROWS)) for k in range(len(row) - 1)}
-_LETTERS = re.compile(r"[^\W\d_]+")
 _DATE = re.compile(r"(?:19|20)\d\d(?:[-/.]?(?:0[1-9]|1[0-2])(?:[-/.]?(?:0[1-9]|[12]\d|3[01]))?)?")
 
 
@@ -87,21 +89,26 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             lower = text.lower()
             if any(hint in lower for hint in _HINTS):
                 lower = CONTEXT.sub(" ", text).lower()
-            counts.update({w for w in _LETTERS.findall(lower) if 3 <= len(w) <= LONGEST})
+            counts.update({w for w in LETTERS.findall(lower) if 3 <= len(w) <= LONGEST})
         yield pa.RecordBatch.from_arrays([pa.array(list(counts), pa.string()), pa.array(list(counts.values()), pa.int64())], ["word", "n"])
 
 
-def word_ranks(docs: DataFrame) -> dict[str, int]:
-    """Ranks of the commonest words of all texts, and of ``WORDS`` where those are better.  A word
-    of a single text doesn't count."""
+def word_ranks(docs: DataFrame) -> DataFrame:
+    """``word, n``: the rank of every word that several texts hold: how many words are about as common or more so.
+
+    Words are ranked by steps of their frequency, of which there are some hundreds for any corpus.
+    """
     counts = docs.select(F.col("text").cast("string").alias("text")).mapInArrow(_count_words, "word string, n long")
-    common = commonest(counts.groupBy("word").agg(F.sum("n").alias("n")).where("n > 1"), COMMON_WORDS)
-    ranks = {r["word"]: k + 1 for k, r in enumerate(common)}
-    return ranks | {word: min(k, ranks.get(word, k)) for word, k in _RANK.items()}
+    step = F.floor(F.log2("n") * RANK_STEPS).cast("int")
+    words = stored(counts.groupBy("word").agg(F.sum("n").alias("n")).where("n > 1").select("word", step.alias("step")), "word-steps")
+    sizes = words.groupBy("step").agg(F.count(F.lit(1)).alias("words")).orderBy(F.desc("step")).collect()
+    ranks = zip((r["step"] for r in sizes), accumulate(r["words"] for r in sizes))
+    return words.join(docs.sparkSession.createDataFrame(list(ranks), "step int, n long"), "step").select("word", "n")
 
 
-def find_secrets(text: str, ranks: dict[str, int] = _RANK) -> list[tuple[int, int, int]]:
-    """Spans ``(start, number of kind, end)`` in code points, sorted."""
+def find_spans(text: str) -> list[tuple[int, int, int]]:
+    """Spans ``(start, number of kind, end)`` in code points, sorted; those of the kind ``guess`` are
+    values in other credential contexts, still to be judged."""
     spans = []
     lower = text.lower()
     hinted = any(hint in lower for hint in _HINTS)
@@ -114,22 +121,44 @@ def find_secrets(text: str, ranks: dict[str, int] = _RANK) -> list[tuple[int, in
         base = list(spans)
         for m in CONTEXT.finditer(text):
             a, b = m.span(1)
-            if not any(s < b and a < e for s, _, e in base) and guess_cost(m[1], ranks) >= STRONG:
+            if not any(s < b and a < e for s, _, e in base):
                 spans.append((a, 3, b))
     return sorted(spans)
 
 
+def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    kind = pa.list_(pa.struct([("start", pa.int32()), ("kind", pa.string()), ("end", pa.int32()), ("value", pa.string())]))
+    for batch in batches:
+        for part in text_slices(batch):
+            found = []
+            for text in part.column("text"):
+                text = text.as_py() or ""
+                found.append([{"start": s, "kind": KINDS[k], "end": e, "value": text[s:e] if KINDS[k] == "guess" else None} for s, k, e in find_spans(text)])
+            yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(found, kind)], ["doc_id", "spans"])
+
+
+def strong_values(values: DataFrame, ranks: DataFrame) -> DataFrame:
+    """The distinct values in the column ``string`` that resist too many guesses to be words."""
+    @F.arrow_udf("boolean")
+    def strong(strings: pa.Array, known: pa.Array) -> pa.Array:
+        costs = []
+        for value, words in zip(strings.to_pylist(), known.to_pylist()):
+            own = {w["word"]: min(w["n"], _RANK.get(w["word"], w["n"])) for w in words}
+            costs.append(guess_cost(value, _RANK | own))
+        return pa.array([cost >= STRONG for cost in costs], pa.bool_())
+
+    return known_words(values, ranks, SHORTEST).where(strong("string", "known")).select("string")
+
+
 def scan_secrets(docs: DataFrame) -> DataFrame:
     """``doc_id`` and ``secrets``, an array of ``start, kind, end`` (code points, end exclusive) by
     start, then kind.  Kinds are ``assign``, ``access``, ``hex`` and ``guess``.  Null and empty
     texts have none.  One row per row of ``docs``."""
-    ranks = word_ranks(docs)
-
-    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        span = pa.list_(pa.struct([("start", pa.int32()), ("kind", pa.string()), ("end", pa.int32())]))
-        for batch in batches:
-            found = [[{"start": s, "kind": KINDS[k], "end": e} for s, k, e in find_secrets(t.as_py() or "", ranks)] for t in batch.column("text")]
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(found, span)], ["doc_id", "secrets"])
-
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    return rows.mapInArrow(scan, "doc_id long, secrets array<struct<start:int,kind:string,end:int>>")
+    found = stored(rows.mapInArrow(_scan, "doc_id long, spans array<struct<start:int,kind:string,end:int,value:string>>").withColumn(
+        "row", F.monotonically_increasing_id()), "secret-spans")
+    guesses = found.select("row", F.explode("spans").alias("span")).where("span.kind = 'guess'").select("row", "span.start", F.col("span.value").alias("string"))
+    judged = guesses.join(strong_values(guesses, word_ranks(docs)), "string").groupBy("row").agg(F.collect_set("start").alias("strong"))
+    secrets = F.filter("spans", lambda s: (s["kind"] != "guess") | F.coalesce(F.array_contains("strong", s["start"]), F.lit(False)))
+    return found.join(judged, "row", "left").select(
+        "doc_id", F.transform(secrets, lambda s: F.struct(s["start"].alias("start"), s["kind"].alias("kind"), s["end"].alias("end"))).alias("secrets"))

@@ -2,7 +2,8 @@
 
 Texts are cut at spaces and line breaks, where no token can continue: the tokenizer drops
 white space, and neither its normalisation nor its special strings reach across it.  Each
-distinct run is encoded once per batch; only lengths leave the task.
+distinct run is encoded once per batch; only lengths leave the task.  Short runs are remembered;
+long ones, such as whole texts without spaces, are not, so memory doesn't follow the corpus.
 """
 
 from __future__ import annotations
@@ -18,8 +19,8 @@ from pyspark.sql import types as T
 
 from demandmart.llm.common import text_slices
 
-#: Characters encoded in one call, and run lengths a task remembers, at most.
-CALL_CHARS, REMEMBERED = 1 << 20, 500_000
+#: Characters encoded in one call; runs whose token count a task remembers, and characters of such a run, at most.
+CALL_CHARS, REMEMBERED, SHORT = 1 << 20, 500_000, 32
 
 
 @lru_cache(maxsize=2)
@@ -62,6 +63,9 @@ def count_tokens(docs: DataFrame, tokenizer_path: str | None = None) -> DataFram
                 _encode_lengths(tokenizer, new, lengths)
                 totals = pa.array([sum(map(lengths.__getitem__, runs)) for runs in texts], pa.int64())
                 yield pa.RecordBatch.from_arrays([part.column("doc_id"), part.column("n_bytes"), totals], ["doc_id", "n_bytes", "n_tokens"])
+                for run in new:
+                    if len(run) > SHORT:
+                        del lengths[run]
                 if len(lengths) > REMEMBERED:
                     lengths = {"": 0}
 

@@ -67,6 +67,12 @@ def test_near_copies_odd_rows(spark):
     assert near_dedup.near_duplicate_groups(docs.limit(0)).collect() == []
 
 
+def test_of_two_texts_under_one_id_only_the_near_copy_goes(spark):
+    text = " ".join(f"word{i}" for i in range(60))
+    docs = spark.createDataFrame([(1, text), (2, text + " end"), (2, "another text of its own here")], DOC)
+    assert sorted((r.doc_id, r.text[:7]) for r in near_dedup.drop_near_copies(docs).collect()) == [(1, "word0 w"), (2, "another")]
+
+
 def test_exact_copies(spark):
     rows = [(i, "common") for i in range(300)] + [(500, "a"), (501, "a "), (502, None), (503, ""), (504, "a"), (504, "a"), (None, "b"), (3, "b")]
     docs = spark.createDataFrame(rows, DOC)

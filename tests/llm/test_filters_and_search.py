@@ -37,12 +37,13 @@ def test_toxicity_without_labels_accepts_everything(spark):
     assert toxicity.score_toxicity(docs, model).first().toxicity < 0.1
 
 
-def test_secrets():
+def test_secrets(spark):
     # invented credentials
     text = 'é PassWord = "abcdefghijkl" token:short AKIAABCDEFGHIJKLMN 0123456789abcdef0 pwd: kX9#mQ2$vL7! pwd: password123'
-    found = [(secret_scan.KINDS[k], text[s:e]) for s, k, e in secret_scan.find_secrets(text)]
-    assert found == [("assign", 'PassWord = "abcdefghijkl'), ("access", "AKIAABCDEFGHIJKLMN"), ("hex", "0123456789abcdef0"), ("guess", "kX9#mQ2$vL7!")]
-    assert secret_scan.find_secrets("") == []
+    found = secret_scan.scan_secrets(spark.createDataFrame([(1, text)], "doc_id long, text string")).first().secrets
+    assert [(s.kind, text[s.start:s.end]) for s in found] == [
+        ("assign", 'PassWord = "abcdefghijkl'), ("access", "AKIAABCDEFGHIJKLMN"), ("hex", "0123456789abcdef0"), ("guess", "kX9#mQ2$vL7!")]
+    assert secret_scan.find_spans("") == []
 
 
 def test_guess_cost_orders_values():
@@ -64,6 +65,19 @@ def test_random_letters_are_secrets_and_prose_is_not(spark):
     assert found == {0: [], 1: [], 2: [], 3: ["hqzvkxwjbtrm"], 4: ["hqzvkxwjbtrm"]}
 
 
+def test_rare_words_are_no_secrets_in_a_large_vocabulary(spark):
+    # invented texts: 120,000 commoner words, one that two texts hold, and a random value
+    word = F.translate((F.col("id") % 120_000 + 10**6).cast("string"), "0123456789", "abcdefghij")
+    common = spark.range(480_000).select(F.col("id").alias("doc_id"), word.alias("text"))
+    rare = spark.createDataFrame([(-1, "a zymurgically brewed ale"), (-2, "zymurgically"), (-3, "passphrase: zymurgically"), (-4, "passphrase: hqzvkxwjbtrm")], "doc_id long, text string")
+    found = secret_scan.scan_secrets(common.unionByName(rare)).where("doc_id < 0").collect()
+    assert {r.doc_id: len(r.secrets) for r in found} == {-1: 0, -2: 0, -3: 0, -4: 1}
+
+
+def test_secret_scan_of_no_texts(spark):
+    assert secret_scan.scan_secrets(spark.createDataFrame([], "doc_id long, text string")).collect() == []
+
+
 def test_url_rules_and_model(spark):
     urls = ["http://A.Example.NET/en/1?x", "http://example.net/fr/", "ftp://sub.example.com/de/x#y", "http://b.org/fr/1", "http://net", "nothing", None, "",
             "http://casinopoker.example.com/en/", "http://garden.example.com/en/", "http://notexample.net/en/", "http://x.net?u=http://y.org/fr/"]

@@ -6,6 +6,7 @@ import os
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 from tokenizers import Tokenizer
@@ -89,3 +90,13 @@ def test_mix_odd_rows(spark):
     assert sorted((r.doc_id or 0, r.taken) for r in mixing.mix_plan(docs).collect()) == [(0, 0), (1, 2), (1, 2), (2, 0)]
     assert mixing.mix_plan(docs.limit(0)).collect() == []
     assert {r.text for r in mixing.mixed_documents(docs).collect()} == {"a b"}
+
+
+def test_token_counts_remember_no_long_runs(spark, monkeypatch):
+    held, encode = [], token_counts._encode_lengths
+    monkeypatch.setattr(token_counts, "_encode_lengths", lambda tokenizer, runs, lengths: held.append(sum(map(len, lengths))) or encode(tokenizer, runs, lengths))
+    batches = [pa.RecordBatch.from_pydict({"doc_id": [i], "n_bytes": [0], "text": ["漢" * (5000 + i)]}) for i in range(20)]
+    table = spark.createDataFrame([(1, "a")], "doc_id long, text string")
+    # the operator's function runs here instead of in a task
+    monkeypatch.setattr(type(table), "mapInArrow", lambda self, function, schema: list(function(iter(batches))))
+    assert len(token_counts.count_tokens(table)) == 20 and max(held) == 0
