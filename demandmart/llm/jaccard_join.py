@@ -228,9 +228,10 @@ def _sized(regions: DataFrame) -> DataFrame:
 
 
 def _meeting(keys: DataFrame) -> DataFrame:
-    """Rows of ``keys`` (``node, key``) whose key several nodes hold, with their number and the first of them."""
+    """Rows of ``keys`` (``node, key``) whose key several nodes hold, with their number and the first of
+    them.  These are stored first, which frees the disk that counting them took."""
     holders = keys.groupBy("key").agg(F.count(F.lit(1)).alias("holders"), F.min("node").alias("first")).where("holders > 1")
-    return keys.join(holders, "key")
+    return keys.join(stored(holders, "shared-keys"), "key")
 
 
 def _regions(sets: DataFrame) -> DataFrame:
@@ -256,15 +257,13 @@ def jaccard_components(docs: DataFrame) -> DataFrame:
     named = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     sketches = stored(named.mapInArrow(_sketch, "doc_id long, n_shingles long, print binary, keys array<long>"), "shingle-keys")
     classes = stored(sketches.where("doc_id is not null and print is not null").groupBy("print").agg(
-        F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles"))
+        F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles"), F.first("keys").alias("keys"))
         .withColumn("node", F.monotonically_increasing_id()), "shingle-classes")
 
-    # the class's own row has its keys; a repeated one only makes them look shared
-    keys = sketches.join(classes.select("print", "doc_id", "node"), ["print", "doc_id"]).select("node", F.explode("keys").alias("key"))
     # even the smallest partner shares so many keys
     spare = F.greatest(F.lit(1), F.expr(f"({SIMILAR_PERCENT} * n_shingles + 99) div 100 div 10"))
-    met = _meeting(keys).groupBy("node").agg(F.count(F.lit(1)).alias("met"))
-    some = classes.join(met, "node").where(F.col("met") >= spare)
+    met = _meeting(classes.select("node", F.explode("keys").alias("key"))).groupBy("node").agg(F.count(F.lit(1)).alias("met"))
+    some = stored(classes.drop("keys").join(met, "node").where(F.col("met") >= spare), "classes-with-partners")
     sets = stored(named.join(some, "doc_id").select("node", "print", "text").mapInArrow(_with_sets, "node long, shingles array<long>"), "shingle-sets")
     regions = _sized(sets.join(_regions(sets), "node").withColumnRenamed("component", "region"))
 
