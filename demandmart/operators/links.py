@@ -27,6 +27,15 @@ def _address(run: Column) -> Column:
     return F.when(run.contains(")"), F.substring(run, F.lit(1), length)).otherwise(run)
 
 
+def without_addresses(text: Column) -> Column:
+    """``text`` without the addresses of its links and images."""
+    def rest(part: Column, i: Column) -> Column:
+        address = _address(F.regexp_extract(part, r"^[^ \t\n\r\f\x0B]*", 0))
+        return F.when(i == 0, part).otherwise(F.substring(part, F.length(address) + 1, F.length(part)))
+
+    return F.array_join(F.transform(F.split(text, r"\]\(", -1), rest), "](")
+
+
 def clean_url(url: Column) -> Column:
     """Trim white space, drop the fragment, and lower-case scheme and host."""
     bare = F.regexp_replace(F.trim(url, F.lit(WHITE_SPACE)), "(?s)#.*", "")

@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from demandmart.functions.text import url_slug
 from demandmart.operators import pages as P
+from demandmart.operators.link_rank import link_graph, rank_links
 from demandmart.operators.links import uncovered_links
+from demandmart.operators.page_text import key_phrases, main_texts, page_blocks, version_changes
 from demandmart.operators.search import page_terms, search_pages
 from demandmart.plans.common import materialize
 from demandmart.session import new_work_folder
@@ -126,6 +128,30 @@ def knowledge_base_search_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return search_pages(materialize(spark, pages, "page_terms"), scan_table(spark, data_dir, "kb_questions"))
 
 
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return main_texts(materialize(spark, page_blocks(latest_per_slug(scan_table(spark, data_dir, "raw_pages"))), "page_blocks"))
+
+
+def page_main_text_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each page's own text, without menus, footers and notices that its site repeats."""
+    return page_texts(spark, data_dir).select("slug", "url", "site", "main_text", "blocks_dropped")
+
+
+def page_version_diff_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines that changed on a page between two successive scrapes."""
+    return version_changes(scan_table(spark, data_dir, "raw_pages"))
+
+
+def page_link_rank_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which pages the stored pages lead to most, to decide what to scrape and read first."""
+    return rank_links(*link_graph(scan_table(spark, data_dir, "raw_pages")), store=lambda df, name: materialize(spark, df, name))
+
+
+def source_key_phrases_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The phrases that set each outlet apart from the others."""
+    return key_phrases(materialize(spark, page_texts(spark, data_dir), "page_texts"))
+
+
 def near_duplicate_pages_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Near-duplicate URL pairs; the shingle sets are stored once and feed every later step."""
     shingled = materialize(spark, P.page_shingles(scan_table(spark, data_dir, "raw_pages")), "page_shingles")
