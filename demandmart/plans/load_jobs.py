@@ -10,6 +10,7 @@ from demandmart.schemas import RAW_SERIES
 from demandmart.plans.common import materialize, raw_series
 from demandmart.session import new_work_folder
 from demandmart.sources.api import count_records, decode_errors, decode_payloads, parse_payloads
+from demandmart.sources.retention import VersionedTable
 from demandmart.sources.storage import (
     commit_version,
     new_version_name,
@@ -82,3 +83,24 @@ def merge_payloads_into_series_job(spark: SparkSession, data_dir: str, root: str
                           "version string, inserted long, updated long, unchanged long") \
         .coalesce(1).write.mode("append").parquet(f"{root}/merge_reports")
     return read_current(spark, f"{root}/raw_series", schema=RAW_SERIES)
+
+
+def expire_old_versions_job(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Load the series year by year, each load a new version of the current records, then free the
+    storage of all versions but the newest two; one row per version that was ever stored.
+
+    A load merges the rows of its year into the version before, so no load reads all rows again.
+    How many files and bytes went is stored under ``root``.
+    """
+    root = root or new_work_folder(spark, "yearly_loads")
+    raw, table, rows, current = raw_series(spark, data_dir), VersionedTable(spark, f"{root}/raw_series"), [], None
+    years = raw.groupBy(F.year("_loaded_at").alias("year")).agg(F.max("_loaded_at").alias("through")).orderBy("year").collect()
+    for number, year in enumerate(years, 1):
+        loaded = raw.where(F.year("_loaded_at") == year["year"])
+        current = spark.read.schema(RAW_SERIES).parquet(table.add(current_records(loaded if current is None else current.unionByName(loaded))))
+        rows.append((number, year["through"], current.count()))
+    removed = table.expire()
+    spark.createDataFrame([removed], "files long, bytes long").coalesce(1).write.mode("append").parquet(f"{root}/removals")
+    readable = table.readable()
+    kept = [name in readable for name in table.written]
+    return spark.createDataFrame([(*row, is_kept) for row, is_kept in zip(rows, kept)], "version int, loaded_through timestamp_ntz, row_count long, is_kept boolean")
