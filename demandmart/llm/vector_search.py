@@ -1,6 +1,6 @@
 """Exact top-k search by inner product with a table of pivot distances.
 
-Distances from every vector to a few dozen pivots are computed once.  For a query they bound
+Distances from every vector to a few dozen pivots are computed once and stored with it.  For a query they bound
 each candidate's distance from below (the largest difference over all pivots), and with the
 lengths of both vectors its inner product from above.  Candidates are evaluated in the order of
 their bounds until none left can enter the result.
@@ -9,6 +9,7 @@ their bounds until none left can enter the result.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -31,8 +32,7 @@ def scaled_vectors(vectors: DataFrame) -> DataFrame:
     """``vec_id, vector`` (array of double with whole numbers) and its length ``size``.  Vectors that
     are null, empty or hold null or non-finite components are left out, and so are null ids."""
     good = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < F.lit(float("inf"))))
-    scaled = F.transform("embedding", lambda x: x.cast("double") * SCALE)
-    whole = F.transform(scaled, lambda x: x - F.pmod(x, F.lit(1.0))).alias("v")
+    whole = F.transform("embedding", lambda x: F.floor(x.cast("double") * SCALE).cast("double")).alias("v")
     return (vectors.where(F.col("vec_id").isNotNull() & F.coalesce(good, F.lit(False)) & (F.size("embedding") > 0))
             .select(F.col("vec_id").cast("long").alias("vec_id"), whole)
             .select("vec_id", F.col("v").alias("vector"), F.size("v").alias("size")))
@@ -50,14 +50,26 @@ def _best(scores: np.ndarray, ids: np.ndarray, k: int) -> np.ndarray:
     return np.lexsort((ids, -scores))[:k]
 
 
-def search_block(queries: np.ndarray, query_ids: np.ndarray, table: np.ndarray, ids: np.ndarray,
-                 pivots: np.ndarray, k: int) -> list[tuple[int, int, int]]:
-    """``(query_id, vec_id, score)`` of each query's k best rows of ``table``, its own id excluded."""
-    far = lambda v: np.sqrt(np.maximum((v**2).sum(1)[:, None] + (pivots**2).sum(1) - 2 * (v @ pivots.T), 0))
-    to_pivots, squares, found = far(table), (table**2).sum(1), []
-    for query, own, distances in zip(queries, query_ids, far(queries)):
+def pivot_distances(vector: np.ndarray, pivots: np.ndarray) -> np.ndarray:
+    """Distance of a vector to each pivot."""
+    return np.sqrt(((pivots - vector)**2).sum(1))
+
+
+class Block(NamedTuple):
+    """Vectors of one length with their ids and distances to the pivots."""
+
+    vectors: np.ndarray
+    ids: np.ndarray
+    to_pivots: np.ndarray
+
+
+def search_block(queries: Block, candidates: Block, k: int) -> list[tuple[int, int, int]]:
+    """``(query_id, vec_id, score)`` of each query's k best candidates, its own id excluded."""
+    table, ids, to_pivots = candidates
+    squares, found = (table**2).sum(1), []
+    for query, own, distances in zip(*queries):
         nearest = np.zeros(len(table))
-        for p in range(len(pivots)):
+        for p in range(to_pivots.shape[1]):
             np.maximum(nearest, np.abs(to_pivots[:, p] - distances[p]), out=nearest)
         length = (query**2).sum()
         # rounding is far below this slack
@@ -81,7 +93,7 @@ def _packed(vectors: DataFrame, block_rows: int, name: str) -> DataFrame:
     """Rows gathered into blocks of about ``block_rows`` vectors of one length."""
     counts = vectors.groupBy("size").agg(F.ceil(F.count(F.lit(1)) / block_rows).alias("blocks"))
     return (vectors.join(counts, "size").withColumn("block", F.pmod(F.xxhash64("vec_id", "vector"), F.col("blocks")))
-            .groupBy("size", "block").agg(F.collect_list(F.struct("vec_id", "vector")).alias(name)))
+            .groupBy("size", "block").agg(F.collect_list(F.struct("vec_id", "vector", "to_pivots")).alias(name)))
 
 
 def top_k(vectors: DataFrame, is_query: Column, k: int = 10) -> DataFrame:
@@ -96,21 +108,28 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 10) -> DataFrame:
     pivots = {}
     for row in chosen:
         pivots.setdefault(row["size"], []).append(row["vector"])
+    points = {size: np.array(own, float) for size, own in pivots.items()}
+
+    @F.arrow_udf("array<double>")
+    def to_pivots(vectors: pa.Array) -> pa.Array:
+        return pa.array([pivot_distances(v.values.to_numpy(), points[len(v)]) if len(v) in points else [] for v in vectors], pa.list_(pa.float64()))
+
+    rows = stored(rows.withColumn("to_pivots", to_pivots("vector")), "pivot-table")
     tables = _packed(rows, CANDIDATE_BLOCK, "candidates")
     queries = _packed(rows.where(is_query), QUERY_BLOCK, "queries").withColumnRenamed("block", "query_block")
     pairs = tables.join(queries, "size").repartition("size", "block", "query_block")
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def matrix(rows: pa.ListScalar) -> tuple[np.ndarray, np.ndarray]:
-            ids, vectors = rows.values.field("vec_id").to_numpy(), rows.values.field("vector")
-            return vectors.flatten().to_numpy().reshape(len(ids), -1), ids
+        def block(rows: pa.ListScalar) -> Block:
+            ids = rows.values.field("vec_id").to_numpy()
+            vectors, distances = (rows.values.field(name).flatten().to_numpy().reshape(len(ids), -1) for name in ("vector", "to_pivots"))
+            return Block(vectors, ids, distances)
 
         for batch in batches:
-            for size, candidates, own in zip(batch.column("size").to_pylist(), batch.column("candidates"), batch.column("queries")):
-                points = np.array(pivots.get(size, []), float).reshape(-1, size)
-                found = search_block(*matrix(own), *matrix(candidates), points, k)
+            for candidates, own in zip(batch.column("candidates"), batch.column("queries")):
+                found = search_block(block(own), block(candidates), k)
                 yield pa.RecordBatch.from_arrays([pa.array([f[c] for f in found], pa.int64()) for c in range(3)], ["query_id", "vec_id", "score"])
 
-    found = pairs.select("size", "candidates", "queries").mapInArrow(search, "query_id long, vec_id long, score long")
+    found = pairs.select("candidates", "queries").mapInArrow(search, "query_id long, vec_id long, score long")
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")

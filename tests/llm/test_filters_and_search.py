@@ -128,6 +128,7 @@ def test_top_k_equals_brute_force(spark, monkeypatch):
     pick = np.random.default_rng(1)
     vectors = np.round(pick.normal(size=(400, 6)), 1)
     vectors[50:90] = vectors[50]
+    vectors[100:130, :3] = -1e-20      # rounds down to -1
     rows = [(i, v.tolist()) for i, v in enumerate(vectors)] + [(1000, None), (1100, [1.0, None]), (1200, [float("nan")] * 6), (1300, [1.0, 2.0]), (1400, [])]
     found = vector_search.top_k(spark.createDataFrame(rows, "vec_id long, embedding array<float>"), F.col("vec_id") % 100 == 0, 10).collect()
     whole = np.floor(vectors.astype(np.float32).astype(float) * 1024).astype(int)
@@ -137,3 +138,4 @@ def test_top_k_equals_brute_force(spark, monkeypatch):
         assert [(r.rank, r.vec_id, r.score) for r in sorted(found, key=lambda r: r.rank) if r.query_id == query] == [
             (k + 1, i, int(scores[i])) for k, i in enumerate(best)]
     assert {r.query_id for r in found} == {0, 100, 200, 300}
+    assert vector_search.top_k(spark.createDataFrame([], "vec_id long, embedding array<float>"), F.col("vec_id") % 100 == 0).collect() == []
