@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import calendar
+import datetime as dt
 import itertools
+import re
 from collections import defaultdict
 
 import numpy as np
@@ -14,7 +16,7 @@ from pyspark.sql import functions as F
 
 from demandmart.operators import profiling
 from demandmart.operators.intervals import interval_coverage
-from demandmart.operators.monthly_series import calendar_effects, cut_series, shift_points
+from demandmart.operators.monthly_series import PLAIN_PERIOD, calendar_effects, cut_series, shift_points
 from demandmart.plans import demand_jobs
 from demandmart.plans.common import mart_fact
 
@@ -108,6 +110,25 @@ def test_gap_report_shows_the_smallest_text_of_a_month(spark, turn):
     assert tuple(row) == ("2022-04", "2022-09", 6, 3, 3)
 
 
+def test_order_plan_follows_the_stock_month_by_month(spark, data_dirs):
+    plan = defaultdict(list)
+    for r in demand_jobs.order_plan_job(spark, data_dirs["odd"]).collect():
+        plan[r.region_code, r.category_code].append(r)
+    stock = {}
+    for r in mart_fact(spark, data_dirs["odd"]).where("data_type_code = 'IM' and seasonally_adj = 'no' and sales_millions is not null").orderBy("period").collect():
+        if re.fullmatch(PLAIN_PERIOD.replace("\\z", ""), r.period):
+            stock[r.region_code, r.category_code] = r.sales_millions
+    assert plan and any(series in stock for series in plan)
+    for series, months in plan.items():
+        opening = stock.get(series, 0.0)
+        for r in sorted(months, key=lambda r: r.period):
+            assert r.opening_stock == pytest.approx(opening) and r.order_quantity == pytest.approx(max(0, r.stock_needed - opening))
+            assert r.opening_stock + r.order_quantity >= r.stock_needed * (1 - 1e-12)
+            first = dt.date(int(r.period[:4]), int(r.period[5:]), 1)
+            assert ((first - r.order_open).days, (first - r.order_close).days) == (56, 42)
+            opening = r.opening_stock + r.order_quantity - r.forecast
+
+
 def test_models_of_empty_series(spark):
     none = spark.createDataFrame([], SALES)
     assert shift_points(none).isEmpty() and calendar_effects(none).isEmpty()
