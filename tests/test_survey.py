@@ -3,15 +3,22 @@
 from __future__ import annotations
 
 import itertools
+from collections import defaultdict
 from functools import lru_cache
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from demandmart.operators import survey
+from demandmart.operators.completion import complete_sales, survey_values
 from demandmart.plans import demand_jobs
 
 
+def index_to_text(idx):
+    return f"{(idx - 1) // 12:04d}-{(idx - 1) % 12 + 1:02d}"
+
+
 def test_subtotals_equal_separate_sums(spark, data_dirs):
     rows = {}
     for r in demand_jobs.staged_survey(spark, data_dirs["odd"]).collect():
@@ -70,3 +77,29 @@ def test_similar_seasons(spark, monkeypatch):
 def test_similar_seasons_of_the_stored_survey(spark, data_dirs):
     found = demand_jobs.similar_seasons_job(spark, data_dirs["odd"]).collect()
     assert found and all(r.distance >= 0 and r.match_region.startswith(r.nation) for r in found)
+
+
+@pytest.mark.parametrize("dataset", ["sf0.01", "odd"])
+def test_completed_regions_add_up_and_estimates_beat_last_year(spark, data_dirs, dataset):
+    regional, national = survey_values(demand_jobs.staged_survey(spark, data_dirs[dataset]))
+    totals = {(r.of.nation, r.of.category_code, index_to_text(r.idx)): r.national for r in national.collect()}
+    groups = defaultdict(list)
+    for r in demand_jobs.fill_suppressed_sales_job(spark, data_dirs[dataset]).collect():
+        assert r.sales == r.published if r.published is not None else r.sales >= 0
+        groups[r.nation, r.category_code, r.period].append(r)
+    for key, rows in groups.items():
+        known = sum(r.published or 0 for r in rows)
+        if key in totals and totals[key] >= known and any(r.published is None for r in rows):
+            assert sum(r.sales for r in rows) == pytest.approx(totals[key], rel=1e-6)
+    # hide a twentieth of the published values
+    hidden = regional.where(F.pmod(F.xxhash64("of", "region", "idx"), F.lit(20)) == 0)
+    left = regional.join(hidden.select("of", "region", "idx"), ["of", "region", "idx"], "left_anti")
+    found = {(r.nation, r.region_code, r.category_code, r.period): r.sales for r in complete_sales(left, national).where("published is null").collect()}
+    values = {(r.of.nation, r.region, r.of.category_code, r.idx): r.published for r in regional.collect()}
+    ours, naive = [], []
+    for r in hidden.where("published > 0").collect():
+        before, key = values.get((r.of.nation, r.region, r.of.category_code, r.idx - 12)), (r.of.nation, r.region, r.of.category_code, index_to_text(r.idx))
+        if before is not None and key in found:
+            ours.append(abs(found[key] / r.published - 1))
+            naive.append(abs(before / r.published - 1))
+    assert len(ours) > 50 and np.median(ours) <= np.median(naive)
