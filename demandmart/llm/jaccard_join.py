@@ -35,6 +35,8 @@ from demandmart.llm.rolling import scramble
 #: Two documents are linked if 100 * |intersection| >= 80 * |union|.
 SIMILAR_PERCENT = 80
 REACH = 1 - SIMILAR_PERCENT / 100
+#: So many ids, some tens of MB, are sent to all tasks; for more, the texts move to them.
+SENT_IDS = 1_000_000
 #: Shingles of the largest region that one task joins.
 REGION_SHINGLES = 4_000_000
 #: Pivots of a large region in the first round, and how many times more in each later one.
@@ -264,7 +266,10 @@ def jaccard_components(docs: DataFrame) -> DataFrame:
     spare = F.greatest(F.lit(1), F.expr(f"({SIMILAR_PERCENT} * n_shingles + 99) div 100 div 10"))
     met = _meeting(classes.select("node", F.explode("keys").alias("key"))).groupBy("node").agg(F.count(F.lit(1)).alias("met"))
     some = stored(classes.drop("keys").join(met, "node").where(F.col("met") >= spare), "classes-with-partners")
-    sets = stored(named.join(some, "doc_id").select("node", "print", "text").mapInArrow(_with_sets, "node long, shingles array<long>"), "shingle-sets")
+    wanted = some.select("doc_id", "node", "print")
+    if wanted.count() <= SENT_IDS:
+        wanted = F.broadcast(wanted)
+    sets = stored(named.join(wanted, "doc_id").select("node", "print", "text").mapInArrow(_with_sets, "node long, shingles array<long>"), "shingle-sets")
     regions = _sized(sets.join(_regions(sets), "node").withColumnRenamed("component", "region"))
 
     def joined(some: DataFrame) -> DataFrame:

@@ -36,7 +36,7 @@ def documents():
     return [*rows, (9000, None), (9001, ""), (9002, " \n")]
 
 
-@pytest.mark.parametrize("limits", [{}, {"REGION_SHINGLES": 300, "PIVOTS": 3}, {"REGION_SHINGLES": 4000, "PIVOTS": 8}])
+@pytest.mark.parametrize("limits", [{}, {"REGION_SHINGLES": 300, "PIVOTS": 3}, {"REGION_SHINGLES": 4000, "PIVOTS": 8, "SENT_IDS": 0}])
 def test_components_equal_all_pairs(spark, monkeypatch, documents, limits):
     for name, value in limits.items():
         monkeypatch.setattr(jaccard_join, name, value)
