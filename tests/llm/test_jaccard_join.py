@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -55,6 +56,17 @@ def test_a_large_group_takes_few_pivots(monkeypatch):
     assert len(jaccard_join.region_links(sets)) > 400 and len(passes) < 60
 
 
+def test_joining_a_region_takes_little_memory():
+    pick = np.random.default_rng(2)
+    template = pick.integers(0, 2**62, 400)
+    sets = [np.unique(np.where(pick.random(400) < .01, pick.integers(0, 2**62, 400), template)) for _ in range(2500)]
+    tracemalloc.start()
+    links = jaccard_join.region_links(sets)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert len(links) == len(sets) - 1 and peak < 36 * sum(map(len, sets))
+
+
 def test_repeated_and_null_ids_and_empty_tables(spark):
     text = " ".join(f"word{i}" for i in range(50))
     table = spark.createDataFrame([(1, text), (2, "x y z"), (2, text), (None, text), (3, text + " end"), (3, text + " end")], "doc_id long, text string")
