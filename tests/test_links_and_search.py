@@ -9,6 +9,7 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
+from demandmart.operators import search
 from demandmart.operators.links import clean_url, uncovered_links
 from demandmart.plans import page_jobs
 from demandmart.sources.storage import latest_per_slug
@@ -76,3 +77,14 @@ def test_search_matches_plain_scoring(spark, data_dirs):
         assert expected and got.keys() == expected.keys()
         for key, (slug, url, score) in expected.items():
             assert got[key][:2] == (slug, url) and abs(got[key][2] - score) < 2e-6
+
+
+def test_search_in_small_blocks_finds_the_same_pages(spark, monkeypatch):
+    pages = spark.createDataFrame([(f"p{i:02}", f"http://p/{i}", ["tea", *["cup"] * (i % 4), *["pot"] * (i % 3)]) for i in range(40)], "slug string, url string, terms array<string>")
+    questions = spark.createDataFrame([(1, "cup"), (2, "Pot, cup and tea?"), (3, "none"), (4, None), (5, "tea")], "question_id long, question string")
+    whole = {(r.question_id, r.rank): (r.slug, r.score) for r in search.search_pages(pages, questions).collect()}
+    for name, value in (("PAGE_BLOCK", 7), ("QUESTION_BLOCK", 2), ("ADDED", 5)):
+        monkeypatch.setattr(search, name, value)
+    found = search.search_pages(pages, questions)
+    assert {(r.question_id, r.rank): (r.slug, r.score) for r in found.collect()} == whole
+    assert [whole[5, rank][0] for rank in range(1, 6)] == ["p00", "p12", "p24", "p36", "p04"] and len(whole) == 15
