@@ -100,10 +100,11 @@ def revision_report(staged: DataFrame, key: Sequence[str] = STAGED_RECORD_KEY) -
 
     A record is revised when it was loaded at least twice and its rows carry at least two
     different values, NULL counting as a value.  Rows are first reduced per (record, load)
-    (largest value, NULL lowest), so the per-record aggregate sees one row per load.
+    (largest value, NULL lowest), so the per-record aggregate sees one row per load.  Dealt by
+    record, the rows are shuffled once for both steps.
     """
     v = F.col("sales_millions")
-    per_load = staged.groupBy(*key, "_loaded_at").agg(
+    per_load = staged.select(*key, "_loaded_at", "sales_millions").repartition(*key).groupBy(*key, "_loaded_at").agg(
         F.max(v).alias("v"), F.min(v).alias("_lo"), F.max(v.isNull()).alias("_has_null"),
         F.max(v.isNotNull()).alias("_has_value"),
     )

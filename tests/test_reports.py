@@ -40,6 +40,12 @@ def test_revision_report(spark):
                    "twice in a load": (2, 2.0, 3.0, 0.5)}
 
 
+def test_revision_report_shuffles_rows_once(spark):
+    staged = spark.createDataFrame([], "period string, geo_level string, category_code string, data_type_code string, seasonally_adj string, sales_millions double, _loaded_at timestamp_ntz")
+    plan = profiling.revision_report(staged)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1
+
+
 def test_late_load_report(spark):
     periods = ["2024-01", "2023-12", "2023-02", "0", None, "2023-13"]
     raw = spark.createDataFrame([("1", "no", p, "no", "448", "SM", "US", _loaded(2)) for p in periods]
