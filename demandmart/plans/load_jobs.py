@@ -45,11 +45,16 @@ def load_series_snapshot_job(spark: SparkSession, data_dir: str, root: str | Non
 
 
 def merge_records_with_report(target: DataFrame, source: DataFrame) -> DataFrame:
-    """Upsert result per key with its outcome: 'inserted', 'updated' or 'unchanged'."""
+    """Upsert result per key with its outcome: 'inserted', 'updated' or 'unchanged'.
+
+    ``target`` may hold several loads of a record; its current row is the one that counts.  Records
+    seldom repeat, so rows are dealt by record first and sorted once, not before the shuffle too.
+    """
     both = target.select(*RAW_COLUMNS, F.lit(0).alias("_src")).unionByName(
-        source.select(*RAW_COLUMNS, F.lit(1).alias("_src")))
-    others = [c for c in RAW_COLUMNS if c not in RECORD_KEY]
-    rank = ["_loaded_at", "_src", "cell_value"] + [c for c in others if c not in ("_loaded_at", "cell_value")]
+        source.select(*RAW_COLUMNS, F.lit(1).alias("_src"))).repartition(*RECORD_KEY)
+    rest = [c for c in RAW_COLUMNS if c not in (*RECORD_KEY, "_loaded_at", "cell_value")]
+    others = ["_loaded_at", "cell_value", *rest]
+    rank = ["_loaded_at", "_src", "cell_value", *rest]
     agg = both.groupBy(*RECORD_KEY).agg(
         F.max(F.struct(*rank)).alias("_w"),
         F.max(F.when(F.col("_src") == 0, F.struct(*others))).alias("_t"),
@@ -67,7 +72,7 @@ def merge_payloads_into_series_job(spark: SparkSession, data_dir: str, root: str
     """Upsert the decoded responses into the current raw series, publish the merged table
     as a new version with counts of rows inserted, updated and unchanged, and return it."""
     root = root or new_work_folder(spark, "series_merge")
-    target = current_records(raw_series(spark, data_dir))
+    target = raw_series(spark, data_dir)
     source = decode_payloads(scan_table(spark, data_dir, "api_payloads"))
     merged = merge_records_with_report(target, source)
     version = new_version_name()

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from demandmart.operators.pages import STATUS_EMPTY, STATUS_FAILED, STATUS_LOADED, classify_attempts
-from demandmart.operators.staging import RAW_COLUMNS, current_records
+from demandmart.operators.staging import RAW_COLUMNS
 from demandmart.plans.common import materialize, raw_series
 from demandmart.plans.load_jobs import merge_records_with_report
 from demandmart.plans.mart_jobs import build_mart_version
@@ -65,12 +65,12 @@ def run_series_load(spark: SparkSession, answers: DataFrame, first_series: DataF
     earlier = (known.where(accepted).join(landed.select("payload_id").distinct(), "payload_id", "left_anti")
                .join(landed.select("fetched_at").distinct(), "fetched_at", "left_semi"))
     mart = f"{root}/mart"
-    stored = read_current(spark, mart, "series", RAW_SERIES) if current_version(spark, mart) else current_records(first_series)
+    stored = read_current(spark, mart, "series", RAW_SERIES) if current_version(spark, mart) else first_series
     merged = write_version(merge_records_with_report(stored, decode_payloads(parsed).unionByName(decode_payloads(earlier))), mart, version, "series")
     outcome = F.col("outcome")
     rows = spark.read.parquet(merged).agg(F.count_if(outcome == "inserted").alias("inserted"), F.count_if(outcome == "updated").alias("updated"),
                                           F.count(F.lit(1)).alias("loaded")).first()
-    build_mart_version(spark, spark.read.parquet(merged).select(*RAW_COLUMNS), mart, version=version)
+    build_mart_version(spark, spark.read.parquet(merged).select(*RAW_COLUMNS), mart, version=version, is_current=True)
     requests = landed.agg(F.count(F.lit(1)).alias("sent"), F.count_if(F.col("http_status") >= 400).alias("failed")).first()
     spark.createDataFrame([(version, requests["sent"], requests["failed"], records, rows["inserted"], rows["updated"], rows["loaded"])],
                           SERIES_REPORT).coalesce(1).write.mode("append").parquet(f"{root}/load_reports")

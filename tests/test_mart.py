@@ -64,6 +64,15 @@ def test_merge_prefers_source_at_equal_time(spark):
     assert got == [("2023-01", "0"), ("2023-02", "2"), ("2023-03", "3")]
 
 
+def test_merge_compares_with_the_latest_load_of_the_target(spark):
+    schema = "cell_value string, error_data string, time_slot_id string, seasonally_adj string, category_code string, data_type_code string, geo_level string, _loaded_at timestamp_ntz"
+    first, last = dt.datetime(2024, 1, 1), dt.datetime(2024, 2, 1)
+    row = lambda cell, loaded: (cell, "no", "2023-12", "no", "448", "SM", "US", loaded)
+    target = spark.createDataFrame([row("9", first), row("5", last)], schema)
+    found = [merge_records_with_report(target, spark.createDataFrame([row(cell, last)], schema)).collect() for cell in ("5", "6")]
+    assert [[(r.cell_value, r.outcome) for r in rows] for rows in found] == [[("5", "unchanged")], [("6", "updated")]]
+
+
 def test_growth_default_and_reference_keys(spark):
     rows = [("100", "2023-01", "no", T0), ("110", "2023-01", "yes", T0), ("200", "2023-02", "no", T0),
             ("210", "2023-02", "yes", T0), ("300", "2023-03", "no", T0), ("310", "2023-03", "yes", T0)]
