@@ -1,6 +1,6 @@
-"""Monthly demand forecasting and seasonal adjustment, as Spark aggregates and joins per
-series (a series holds one value per month, so every group is small and the work spreads
-over series).
+"""Monthly demand forecasting and seasonal adjustment, as Spark windows and
+aggregates per series (a series holds one value per month, so every group is small and the work
+spreads over series).
 
 Forecast (robust seasonal naive with growth): the level ``L`` of a series is the median of
 its positive values in the last twelve months, or of all its positive values if that year has
@@ -51,40 +51,40 @@ def seasonal_forecast(fact: DataFrame, series: Sequence[str] = SERIES, horizon:
                       history_end: str | None = None, band: float = 5.0) -> DataFrame:
     """Forecast the ``horizon`` months after each series' last period; series with fewer than
     ``min_values`` non-NULL values are skipped.  Returns (series..., period, forecast)."""
-    keys = ["_series"]
-    vals = monthly_values(_keyed(fact, series), keys, history_end)
-    stats = vals.groupBy(*keys).agg(F.max("idx").alias("last_idx"), F.sum("n_values").alias("n"))
-    stats = stats.where(F.col("n") >= min_values)
-    known = vals.where(F.col("v").isNotNull()).join(stats, keys)
-    positive = F.when(F.col("v") > 0, F.col("v"))
-    last_year = F.when(F.col("idx") > F.col("last_idx") - 12, positive)
-    level = known.groupBy(*keys).agg(F.coalesce(F.median(last_year), F.median(positive), F.lit(0.0)).alias("level"))
-    of_month = Window.partitionBy(*keys, F.pmod(F.col("idx") - 1, F.lit(12)))
-    usual = known.withColumn("usual", F.median(positive).over(of_month)).withColumn("years", F.count(positive).over(of_month))
+    return forecast_months(monthly_values(fact.repartition(*series), series, history_end), series, horizon, min_values, band).drop("yearly_change")
+
+
+def forecast_months(vals: DataFrame, series: Sequence[str] = SERIES, horizon: int = 12, min_values: int = 24, band: float = 5.0) -> DataFrame:
+    """:func:`seasonal_forecast` from :func:`monthly_values`, with ``yearly_change``: the series' median
+    relative difference between a month and the same month a year earlier.  Every step works within
+    a series, so values that are dealt by series already are not shuffled again."""
+    each, of_month = Window.partitionBy(*series), Window.partitionBy(*series, "moy")
+    year_before = each.orderBy("idx").rangeBetween(-12, -12)
+    idx, v, last_idx = F.col("idx"), F.col("v"), F.col("last_idx")
+    known = (vals.withColumn("last_idx", F.max("idx").over(each)).withColumn("n", F.sum("n_values").over(each))
+             .where((F.col("n") >= min_values) & v.isNotNull()).withColumn("moy", F.pmod(idx - 1, F.lit(12))))
+    positive, in_last_year = F.when(v > 0, v), idx > last_idx - 12
+    level = F.coalesce(F.median(F.when(in_last_year, positive)).over(each), F.median(positive).over(each), F.lit(0.0))
+    usual = known.select("*", level.alias("level"), F.median(positive).over(of_month).alias("usual"), F.count(positive).over(of_month).alias("years"))
 
     def near(c: str):
-        return (F.col("v") >= F.col(c) / band) & (F.col("v") <= F.col(c) * band)
-
-    usable = usual.join(level, keys).withColumn(
-        "ok", (F.col("v") > 0) & (near("level") | ((F.col("years") >= 3) & near("usual"))))
-    good = usable.where("ok").select(*keys, "idx", "v", "last_idx")
-    prev = good.select(*keys, (F.col("idx") + 12).alias("idx"), F.col("v").alias("v12"))
-    ratios = good.where(F.col("idx") > F.col("last_idx") - 12).join(prev, keys + ["idx"]).where(F.col("v12") > 0)
-    growth = ratios.groupBy(*keys).agg(F.median(F.col("v") / F.col("v12")).alias("_g"))
-    moy = F.pmod(F.col("idx") - 1, F.lit(12))
-    seasonal = good.where(F.col("idx") <= F.col("last_idx") - 12).groupBy(*keys, moy.alias("moy")).agg(
-        F.median("v").alias("seasonal_base"))
-    targets = stats.join(level, keys).select(*keys, "last_idx", "level",
-                                             F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("h"))
-    targets = targets.withColumn("base_idx", F.col("last_idx") + F.col("h") - 12).withColumn(
-        "moy", F.pmod(F.col("base_idx") - 1, F.lit(12)))
-    base = good.select(*keys, F.col("idx").alias("base_idx"), F.col("v").alias("same_month_last_year"))
-    joined = (targets.join(base, keys + ["base_idx"], "left").join(seasonal, keys + ["moy"], "left")
-              .join(growth, keys, "left"))
-    g = F.coalesce(F.sqrt("_g"), F.lit(1.0))
-    b = F.coalesce(F.col("same_month_last_year"), F.col("seasonal_base"), F.col("level"))
-    return joined.select("_series.*", index_to_period(F.col("last_idx") + F.col("h")).alias("period"),
-                         F.greatest(b * g, F.lit(0.0)).alias("forecast"))
+        return (v >= F.col(c) / band) & (v <= F.col(c) * band)
+
+    usable = (v > 0) & (near("level") | ((F.col("years") >= 3) & near("usual")))
+    good = F.col("good")
+    marked = usual.withColumn("good", F.when(usable, v)).select(
+        "*", F.median(F.when(~in_last_year, good)).over(of_month).alias("seasonal_base"),
+        F.max("good").over(year_before).alias("good_before"), F.max("v").over(year_before).alias("before"))
+    fitted = marked.groupBy(*series).agg(
+        F.max("last_idx").alias("last_idx"), F.max("level").alias("level"), F.median(F.when(in_last_year, good / F.col("good_before"))).alias("_g"),
+        F.median(F.when(F.col("before") > 0, F.abs(v / F.col("before") - 1))).alias("yearly_change"),
+        F.map_from_entries(F.collect_list(F.when(in_last_year & good.isNotNull(), F.struct("idx", "good")))).alias("last_year"),
+        F.map_from_entries(F.collect_set(F.struct("moy", "seasonal_base"))).alias("seasonal"))
+    targets = fitted.select("*", F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("h"))
+    month = last_idx + F.col("h")
+    base = F.coalesce(F.try_element_at("last_year", month - 12), F.try_element_at("seasonal", F.pmod(month - 1, F.lit(12))), F.col("level"))
+    return targets.select(*series, index_to_period(month).alias("period"),
+                          F.greatest(base * F.coalesce(F.sqrt("_g"), F.lit(1.0)), F.lit(0.0)).alias("forecast"), "yearly_change")
 
 
 def seasonal_naive(fact: DataFrame, series: Sequence[str] = SERIES, horizon: int = 12, min_values: int = 24,

@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from demandmart.functions.periods import index_to_period, month_index
-from demandmart.operators.forecasting import SERIES, monthly_values, seasonal_forecast
+from demandmart.functions.periods import index_to_period
+from demandmart.operators.forecasting import SERIES, forecast_months, monthly_values
 
 #: A series' usual yearly change, in which errors are measured, is held between these.
 STEADIEST, WILDEST = 0.01, 1.0
@@ -14,13 +14,9 @@ STEADIEST, WILDEST = 0.01, 1.0
 TAIL = 0.1
 
 
-def _with_spread(forecast: DataFrame, values: DataFrame) -> DataFrame:
-    """Add ``spread``: the median relative difference between a month and the same month a year earlier."""
-    before = values.select("_series", (F.col("idx") + 12).alias("idx"), F.col("v").alias("before"))
-    change = F.least(F.lit(WILDEST), F.greatest(F.lit(STEADIEST), F.median(F.abs(F.col("v") / F.col("before") - 1))))
-    usual = values.join(before.where("before > 0"), ["_series", "idx"]).groupBy("_series").agg(change.alias("spread"))
-    return (forecast.withColumn("_series", F.struct(*SERIES)).join(usual, "_series", "left")
-            .withColumn("spread", F.coalesce("spread", F.lit(WILDEST))))
+def _with_spread(forecast: DataFrame) -> DataFrame:
+    """Add ``spread``: the series' usual yearly change within its bounds."""
+    return forecast.withColumn("spread", F.coalesce(F.least(F.lit(WILDEST), F.greatest(F.lit(STEADIEST), "yearly_change")), F.lit(WILDEST)))
 
 
 def forecast_intervals(fact: DataFrame, history_end: str | None = None) -> DataFrame:
@@ -31,19 +27,15 @@ def forecast_intervals(fact: DataFrame, history_end: str | None = None) -> DataF
     each in units of the series' own yearly change, give two quantiles for all ranges, so a series
     that moves more gets a wider one.
     """
-    keyed = fact.withColumn("_series", F.struct(*SERIES))
-    idx = month_index(F.col("period"), calendar_only=True)
-    if history_end is not None:
-        keyed = keyed.where(idx <= month_index(F.lit(history_end), calendar_only=True))
-    values = monthly_values(keyed, ["_series"]).where("v is not null")
-    ends = keyed.groupBy("_series").agg((F.max(idx) - 12).alias("end"))
-    earlier = keyed.join(ends, "_series").where(idx <= F.col("end")).drop("end")
-    held_out = _with_spread(seasonal_forecast(earlier), values.join(ends, "_series").where("idx <= end").drop("end"))
-    actual = values.select("_series", index_to_period("idx").alias("period"), F.col("v").alias("actual"))
+    values = monthly_values(fact.repartition(*SERIES), SERIES, history_end)
+    split = values.withColumn("end", F.max("idx").over(Window.partitionBy(*SERIES)) - 12)
+    earlier = split.where("idx <= end").drop("end")
+    held_out = _with_spread(forecast_months(earlier)).withColumn("_series", F.struct(*SERIES))
+    actual = split.where("idx > end and v is not null").select(F.struct(*SERIES).alias("_series"), index_to_period("idx").alias("period"), F.col("v").alias("actual"))
     error = (F.col("actual") / F.col("forecast") - 1) / F.col("spread")
     errors = held_out.where("forecast > 0").join(actual, ["_series", "period"]).select(error.alias("error"))
     low, high = errors.agg(F.percentile_approx("error", [TAIL, 1 - TAIL], 10_000)).first()[0] or (0.0, 0.0)
-    future = _with_spread(seasonal_forecast(keyed), values)
+    future = _with_spread(forecast_months(values))
     return future.select(
         *SERIES, "period", "forecast", F.greatest(F.lit(0.0), F.least("forecast", F.col("forecast") * (1 + low * F.col("spread")))).alias("lower"),
         F.greatest("forecast", F.col("forecast") * (1 + high * F.col("spread"))).alias("upper"))

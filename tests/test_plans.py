@@ -7,6 +7,7 @@ import io
 import os
 import tempfile
 
+from demandmart.operators.forecasting import seasonal_forecast
 from demandmart.operators.mart import fact_sales
 from demandmart.operators.quality import run_checks
 from demandmart.operators.staging import current_records, stage_series
@@ -32,6 +33,12 @@ def test_both_growth_lags_share_one_exchange(spark, data_dirs):
     assert ", -1, null)" in p and ", -12, null)" in p
 
 
+def test_forecast_shuffles_the_sales_of_a_series_once(spark):
+    fact = spark.createDataFrame([("US", "448", "2024-01", 1.0)], "region_code string, category_code string, period string, sales_millions double")
+    tree = plan(seasonal_forecast(fact)).split("\n\n")[0]
+    assert tree.count("+- Exchange") == 1 and "Join" not in tree
+
+
 def test_current_records_keep_one_row_per_key_before_the_shuffle(spark, data_dirs):
     p = plan(current_records(scan_table(spark, data_dirs["sf0.001"], "raw_series")))
     assert "WindowGroupLimit" in p and "Partial" in p
