@@ -12,6 +12,7 @@ from demandmart.session import new_work_folder
 from demandmart.sources.api import count_records, decode_errors, decode_payloads, parse_payloads
 from demandmart.sources.retention import VersionedTable
 from demandmart.sources.storage import (
+    bucket_count,
     commit_version,
     new_version_name,
     overwrite_snapshot,
@@ -95,14 +96,16 @@ def expire_old_versions_job(spark: SparkSession, data_dir: str, root: str | None
     storage of all versions but the newest two; one row per version that was ever stored.
 
     A load merges the rows of its year into the version before, so no load reads all rows again.
+    Versions are bucketed by record, so only the rows of the year are shuffled.
     How many files and bytes went is stored under ``root``.
     """
     root = root or new_work_folder(spark, "yearly_loads")
     raw, table, rows, current = raw_series(spark, data_dir), VersionedTable(spark, f"{root}/raw_series"), [], None
-    years = raw.groupBy(F.year("_loaded_at").alias("year")).agg(F.max("_loaded_at").alias("through")).orderBy("year").collect()
+    years = raw.groupBy(F.year("_loaded_at").alias("year")).agg(F.max("_loaded_at").alias("through"), F.count(F.lit(1)).alias("n")).orderBy("year").collect()
+    buckets = bucket_count(spark, sum(year["n"] for year in years))
     for number, year in enumerate(years, 1):
-        loaded = raw.where(F.year("_loaded_at") == year["year"])
-        current = spark.read.schema(RAW_SERIES).parquet(table.add(current_records(loaded if current is None else current.unionByName(loaded))))
+        loaded = raw.where(F.year("_loaded_at") == year["year"]).repartition(buckets, *RECORD_KEY)
+        current = table.add_buckets(current_records(loaded if current is None else current.unionByName(loaded)), buckets, RECORD_KEY)
         rows.append((number, year["through"], current.count()))
     removed = table.expire()
     spark.createDataFrame([removed], "files long, bytes long").coalesce(1).write.mode("append").parquet(f"{root}/removals")

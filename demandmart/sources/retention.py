@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
-from typing import NamedTuple
+from collections.abc import Callable, Sequence
+from typing import NamedTuple, TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from demandmart.sources.storage import COMMITS, _hadoop_path, commit_version, committed_versions, new_version_name, write_version
+from demandmart.sources.storage import COMMITS, _hadoop_path, commit_version, committed_versions, new_version_name, write_buckets, write_version
+
+Written = TypeVar("Written")
 
 
 class Removed(NamedTuple):
@@ -27,11 +30,18 @@ class VersionedTable:
 
     def add(self, df: DataFrame) -> str:
         """Write ``df`` as the next version and let readers see it; returns its path."""
+        return self._add(lambda version: write_version(df, self.root, version))
+
+    def add_buckets(self, df: DataFrame, buckets: int, keys: Sequence[str]) -> DataFrame:
+        """Like :meth:`add`, with the files bucketed by ``keys``; returns the stored rows."""
+        return self._add(lambda version: write_buckets(df, f"{self.root}/{version}", buckets, keys))
+
+    def _add(self, write: Callable[[str], Written]) -> Written:
         version = new_version_name()
         self.written.append(version)
-        path = write_version(df, self.root, version)
+        written = write(version)
         commit_version(self.spark, self.root, version)
-        return path
+        return written
 
     def readable(self) -> set[str]:
         return set(committed_versions(self.spark, self.root))

@@ -10,8 +10,9 @@ import tempfile
 from demandmart.operators.forecasting import seasonal_forecast
 from demandmart.operators.mart import fact_sales
 from demandmart.operators.quality import run_checks
-from demandmart.operators.staging import current_records, stage_series
+from demandmart.operators.staging import RECORD_KEY, current_records, stage_series
 from demandmart.plans import mart_jobs, seasonality_jobs
+from demandmart.sources.storage import write_buckets
 from demandmart.sources.tables import scan_table
 
 
@@ -65,3 +66,12 @@ def test_checks_scan_each_table_once(spark, data_dirs):
     tree = plan(run_checks(tables)).split("\n\n")[0]
     parents = 2  # the dates and categories that the fact refers to
     assert tree.count("Scan parquet") == len(tables) + parents
+
+
+def test_only_new_rows_are_shuffled_to_stored_buckets(spark, data_dirs, tmp_path):
+    raw = scan_table(spark, data_dirs["sf0.001"], "raw_series")
+    stored = write_buckets(current_records(raw), str(tmp_path / "stored"), 4, RECORD_KEY)
+    merged = current_records(stored.unionByName(raw.repartition(4, *RECORD_KEY)))
+    assert plan(merged).split("\n\n")[0].count("Exchange") == 1
+    assert merged.exceptAll(stored).isEmpty() and merged.count() == stored.count() > 0
+    assert not [t for t in spark.catalog.listTables() if t.name.startswith("buckets_")]
