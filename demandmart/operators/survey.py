@@ -72,19 +72,25 @@ def warped_distance(a: np.ndarray, others: np.ndarray) -> np.ndarray:
     return result
 
 
-def least_distance(a: np.ndarray, others: np.ndarray) -> np.ndarray:
-    """No warped distance to ``others`` is smaller: each value of ``a`` meets one of the months around it."""
+def months_around(others: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The smallest and largest value of each season within ``APART`` months of each month; infinite without any."""
     padded = np.pad(others, ((0, 0), (APART, APART)), constant_values=np.nan)
     around = np.lib.stride_tricks.sliding_window_view(padded, 2 * APART + 1, axis=1)
-    low, high = np.where(np.isnan(around), np.inf, around).min(2), np.where(np.isnan(around), -np.inf, around).max(2)
+    return np.where(np.isnan(around), np.inf, around).min(2), np.where(np.isnan(around), -np.inf, around).max(2)
+
+
+def least_distance(a: np.ndarray, others: np.ndarray, around: tuple[np.ndarray, np.ndarray] | None = None) -> np.ndarray:
+    """No warped distance to ``others`` is smaller: each value of ``a`` meets one of the months around it.
+    ``around`` are the :func:`months_around` of ``others``, if known."""
+    low, high = around or months_around(others)
     gap = np.maximum(np.maximum(low - a, a - high), 0)
     return np.where(np.isnan(a) | np.isinf(gap), 0, gap**2).sum(1)
 
 
-def nearest_season(a: np.ndarray, past: np.ndarray, order: np.ndarray) -> tuple[float, int]:
+def nearest_season(a: np.ndarray, past: np.ndarray, order: np.ndarray, around: tuple[np.ndarray, np.ndarray] | None = None) -> tuple[float, int]:
     """The smallest distance and its row of ``past``; ties go to the row first in ``order``.  Only rows
     whose lower bound reaches the best distance so far are compared in full."""
-    bounds, best, row = least_distance(a, past), np.inf, -1
+    bounds, best, row = least_distance(a, past, around), np.inf, -1
     for part in np.array_split(np.argsort(bounds, kind="stable"), max(1, len(past) // 64)):
         part = part[bounds[part] <= best + 1e-12]
         if not len(part):
@@ -110,8 +116,10 @@ def similar_seasons(staged: DataFrame) -> DataFrame:
     course = F.transform(F.sequence(F.lit(0), F.lit(11)), lambda at: F.coalesce(F.try_element_at("months", at) / F.col("mean"), F.lit(float("nan"))))
     seasons = seasons.select("of", "region", "back", course.alias("course"))
 
-    def blocks(some: DataFrame, rows_each: int, name: str) -> DataFrame:
-        counts = some.groupBy("of").agg(F.ceil(F.count(F.lit(1)) / rows_each).alias("blocks"))
+    def block_counts(some: DataFrame, rows_each: int) -> DataFrame:
+        return some.groupBy("of").agg(F.ceil(F.count(F.lit(1)) / rows_each).alias("blocks"))
+
+    def blocks(some: DataFrame, counts: DataFrame, name: str) -> DataFrame:
         return some.join(counts, "of").groupBy("of", F.pmod(F.xxhash64("region", "back"), F.col("blocks")).alias(f"{name}_block")).agg(
             F.collect_list(F.struct("region", "back", "course")).alias(name))
 
@@ -124,15 +132,22 @@ def similar_seasons(staged: DataFrame) -> DataFrame:
         for own, others in zip(current.to_pylist(), past.to_pylist()):
             others.sort(key=lambda s: (s["back"], s["region"].encode()))
             table = np.array([s["course"] for s in others])
-            matches = []
+            order, around, matches = np.arange(len(table)), months_around(table), []
             for season in own:
-                distance, row = nearest_season(np.array(season["course"]), table, np.arange(len(table)))
+                distance, row = nearest_season(np.array(season["course"]), table, order, around)
                 if row >= 0:
                     matches.append({"region": season["region"], "distance": distance, "back": others[row]["back"], "match_region": others[row]["region"]})
             result.append(matches)
         return pa.array(result, kind)
 
-    pairs = blocks(seasons.where("back = 0"), CURRENT_BLOCK, "current").join(blocks(seasons.where("back > 0"), PAST_BLOCK, "past"), "of")
+    # Current seasons are few next to past ones, so they go to each block of those.  Blocks are small but
+    # take long, so they are dealt over a fixed number of tasks that doesn't shrink with their size.
+    tasks = 4 * staged.sparkSession.sparkContext.defaultParallelism
+    latest_ones, past = seasons.where("back = 0"), seasons.where("back > 0")
+    past_counts = block_counts(past, PAST_BLOCK)
+    current = blocks(latest_ones, block_counts(latest_ones, CURRENT_BLOCK), "current").join(past_counts, "of").select(
+        "of", "current", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("past_block"))
+    pairs = current.repartition(tasks, "of", "past_block").join(blocks(past, past_counts, "past").repartition(tasks, "of", "past_block"), ["of", "past_block"])
     best = pairs.select("of", F.inline(nearest("current", "past"))).groupBy("of", "region").agg(F.min(F.struct("distance", "back", "match_region")).alias("m"))
     return best.select("of.nation", F.col("region").alias("region_code"), "of.category_code", "m.match_region",
                        index_to_period(latest - 12 * F.col("m.back")).alias("match_end"), "m.distance")

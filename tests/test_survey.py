@@ -103,3 +103,11 @@ def test_completed_regions_add_up_and_estimates_beat_last_year(spark, data_dirs,
             ours.append(abs(found[key] / r.published - 1))
             naive.append(abs(before / r.published - 1))
     assert len(ours) > 50 and np.median(ours) <= np.median(naive)
+
+
+def test_months_around_are_found_once_per_block(monkeypatch):
+    seasons = np.random.default_rng(5).uniform(.5, 1.5, (40, 12))
+    around = survey.months_around(seasons[10:])
+    expected = [survey.nearest_season(own, seasons[10:], np.arange(30)) for own in seasons[:10]]
+    monkeypatch.setattr(survey, "months_around", None)      # a second search for them would fail
+    assert [survey.nearest_season(own, seasons[10:], np.arange(30), around) for own in seasons[:10]] == expected
