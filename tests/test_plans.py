@@ -52,6 +52,11 @@ def test_slice_filters_reach_the_scan(spark, data_dirs):
     assert "In(category_code" in pushed[0]
 
 
+def test_requests_for_the_same_slice_are_matched_once(spark, data_dirs):
+    tree = plan(seasonality_jobs.slices_per_request_job(spark, data_dirs["sf0.001"])).split("\n\n")[0]
+    assert tree.index("Generate") < tree.index("Join")
+
+
 def test_no_python_evaluation_in_mart_and_dashboard_jobs(spark, data_dirs):
     for job in (mart_jobs.growth_by_calendar_month_job, mart_jobs.fact_sales_reference_keys_job,
                 seasonality_jobs.dashboard_kpis_per_request_job, seasonality_jobs.sales_slice_job):

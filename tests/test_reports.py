@@ -93,6 +93,8 @@ def test_slices_per_request(spark):
         (4, DAY, None, 2023, 2024), (5, DAY, ["448"], 2024, 2023), (6, DAY, ["448"], 2023, None)], FILTER_REQUESTS)
     got = sorted((r.request_id, r.sales_millions) for r in slices_per_request(requests, sales).collect())
     assert got == [(1, 2.0), (2, 1.0), (2, 2.0), (2, 3.0)]
+    same = spark.createDataFrame([(i, ["448"], 2024, 2024) for i in (7, 7, None)], "request_id long, category_codes array<string>, year_min int, year_max int")
+    assert sorted(str(r.request_id) for r in slices_per_request(same, sales).collect()) == ["7", "7", "None"]
 
 
 def test_target_coverage(spark):
