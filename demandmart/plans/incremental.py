@@ -11,6 +11,9 @@ Applying new loads:
    recomputes their growth;
 3. writes these series and the new index, then commits the version.
 
+A load is shuffled by series once: its current records are stored in buckets of whole series,
+from which growth and index are computed where the rows lie.
+
 Older versions keep rows of series that were written again since.  Once such rows outnumber
 the live ones, or the live series are spread over ``MAX_VERSIONS`` versions, the next load
 writes every series anew; readers see no difference.
@@ -32,7 +35,7 @@ from pyspark.sql import types as T
 from demandmart.operators.mart import FACT_COLUMNS, SERIES_KEYS, fact_sales
 from demandmart.operators.staging import RAW_COLUMNS, current_records, stage_series
 from demandmart.schemas import FACT_SALES, RAW_SERIES
-from demandmart.sources.storage import commit_version, current_version, new_version_name
+from demandmart.sources.storage import bucket_count, commit_version, current_version, new_version_name, write_buckets
 
 SERIES_OF_RAW = ("geo_level", "category_code", "data_type_code", "seasonally_adj")
 SERIES_OF_FACT = ("region_code", "category_code", "data_type_code", "seasonally_adj")
@@ -78,9 +81,11 @@ def merge_rows(spark: SparkSession, new_rows: DataFrame, root: str, version: str
     The merge keeps the latest load per record key, so it is idempotent and independent of
     the order rows arrive in."""
     rows = new_rows.select(*RAW_COLUMNS)
-    if rows.isEmpty():
+    n_new = rows.count()
+    if not n_new:
         return None
     index, held = _index(spark, root)
+    buckets = bucket_count(spark, n_new + sum(h["n_rows"] for h in held))
     touched_only = False
     if index is not None:
         old = _live(spark, root, "current", RAW_SERIES, SERIES_OF_RAW, index, held)
@@ -90,8 +95,8 @@ def merge_rows(spark: SparkSession, new_rows: DataFrame, root: str, version: str
             old = _in_series(old, rows.select(*SERIES_OF_RAW).distinct(), SERIES_OF_RAW)
         rows = old.select(*RAW_COLUMNS).unionByName(rows)
     base, mark = f"{root}/{version}", F.lit(version).alias("_version")
-    current_records(rows).select("*", mark).write.mode("overwrite").parquet(f"{base}/current")
-    current = spark.read.parquet(f"{base}/current")
+    merged = current_records(rows.repartition(buckets, *SERIES_OF_RAW)).select("*", mark)
+    current = write_buckets(merged, f"{base}/current", buckets, SERIES_OF_RAW, "overwrite")
     if build_fact:
         fact_sales(stage_series(current), series_keys=SERIES_KEYS).select("*", mark).write.mode("overwrite").parquet(f"{base}/fact")
     series = current.groupBy(*SERIES_OF_RAW).agg(F.count(F.lit(1)).alias("n_rows"), F.max("_loaded_at").alias("last_loaded_at")).select("*", mark)

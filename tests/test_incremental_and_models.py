@@ -59,6 +59,15 @@ def test_only_touched_series_are_written(spark):
                       (None, "2024-01"): None, (None, "2024-02"): 0.0, (None, "2024-03"): 1.0}
 
 
+def test_a_series_is_stored_in_one_file(spark):
+    root = tempfile.mkdtemp(prefix="incr-")
+    load = _load(spark, 1, {(str(c), f"2024-{m:02d}"): "100" for c in range(20) for m in range(1, 13)})
+    version = apply_loads(spark, load, root)
+    files = spark.read.parquet(f"{root}/{version}/current").withColumn("file", F.input_file_name())
+    assert files.select("file").distinct().count() > 1
+    assert files.select("category_code", "file").distinct().count() == 20
+
+
 def test_many_loads_are_gathered_again(spark, monkeypatch):
     monkeypatch.setattr(incremental, "MAX_VERSIONS", 2)
     root = tempfile.mkdtemp(prefix="incr-")
