@@ -25,9 +25,10 @@ def forecast_intervals(fact: DataFrame, history_end: str | None = None) -> DataF
 
     Every series is forecast once more without its last twelve months.  The errors of all series,
     each in units of the series' own yearly change, give two quantiles for all ranges, so a series
-    that moves more gets a wider one.
+    that moves more gets a wider one.  Every step works within a series, so a fact that is stored in
+    buckets of whole series is not shuffled.
     """
-    values = monthly_values(fact.repartition(*SERIES), SERIES, history_end)
+    values = monthly_values(fact, SERIES, history_end)
     split = values.withColumn("end", F.max("idx").over(Window.partitionBy(*SERIES)) - 12)
     earlier = split.where("idx <= end").drop("end")
     held_out = _with_spread(forecast_months(earlier)).withColumn("_series", F.struct(*SERIES))
@@ -45,6 +46,6 @@ def interval_coverage(fact: DataFrame, history_end: str) -> DataFrame:
     """``points, below, above``: of the twelve months after ``history_end``, how many actual values
     there are and which shares lie below and above ranges fitted on what came before."""
     actual = monthly_values(fact.withColumn("_series", F.struct(*SERIES)), ["_series"]).where("v is not null").select("_series", index_to_period("idx").alias("period"), "v")
-    ranges = forecast_intervals(fact, history_end).withColumn("_series", F.struct(*SERIES))
+    ranges = forecast_intervals(fact.repartition(*SERIES), history_end).withColumn("_series", F.struct(*SERIES))
     return ranges.join(actual, ["_series", "period"]).where(F.col("period") > history_end).agg(
         F.count(F.lit(1)).alias("points"), F.avg((F.col("v") < F.col("lower")).cast("int")).alias("below"), F.avg((F.col("v") > F.col("upper")).cast("int")).alias("above"))

@@ -8,6 +8,7 @@ import os
 import tempfile
 
 from demandmart.operators.forecasting import seasonal_forecast
+from demandmart.operators.intervals import forecast_intervals
 from demandmart.operators.mart import fact_sales
 from demandmart.operators.quality import run_checks
 from demandmart.operators.staging import RECORD_KEY, current_records, stage_series
@@ -40,6 +41,12 @@ def test_forecast_shuffles_the_sales_of_a_series_once(spark):
     assert tree.count("+- Exchange") == 1 and "Join" not in tree
 
 
+def test_ranges_of_stored_series_need_no_shuffle(spark, tmp_path):
+    fact = spark.createDataFrame([("US", "448", "2024-01", 1.0)], "region_code string, category_code string, period string, sales_millions double")
+    stored = write_buckets(fact, str(tmp_path / "stored"), 4, ["region_code", "category_code"])
+    assert "Exchange" not in plan(forecast_intervals(stored)).split("\n\n")[0]
+
+
 def test_current_records_keep_one_row_per_key_before_the_shuffle(spark, data_dirs):
     p = plan(current_records(scan_table(spark, data_dirs["sf0.001"], "raw_series")))
     assert "WindowGroupLimit" in p and "Partial" in p
